@@ -1,0 +1,66 @@
+"""The training jobs with a low tree limit, to try out a data folder before a full run.
+
+They use every row, every feature and all other settings of the full jobs, whose own limit is 2,000
+trees. The limit is above the patience, so early stopping can still cut a model short.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.models.boosting import BoostingSettings
+from riskloom.plans import credit_run, training
+
+SHORT = BoostingSettings(max_trees=60)
+_SHORT_RUN = replace(credit_run.DEFAULTS, model=SHORT)
+
+
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job: 15 components, every feature, and the mean of five fold models."""
+    return credit_run.train_and_score(spark, data_dir, settings=_SHORT_RUN)
+
+
+def train_and_score_single_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job with expanded numerics, a fifth of the features, and one hold-out model."""
+    settings = replace(credit_run.SINGLE_MODEL, model=SHORT)
+    return credit_run.train_and_score(spark, data_dir, settings=settings)
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold, out-of-fold and hold-out AUCs of a whole run."""
+    return credit_run.run_metrics(spark, data_dir, settings=_SHORT_RUN)
+
+
+def settings_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole runs with and without components, on all features and on a fifth."""
+    return credit_run.settings_comparison(spark, data_dir, settings=_SHORT_RUN)
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learning curve of one model."""
+    return training.train_boosted_trees(spark, data_dir, settings=SHORT)
+
+
+def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probabilities of one model validated on a 70/20/10 split."""
+    return training.holdout_validation(spark, data_dir, settings=SHORT)
+
+
+def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-fold probabilities of five fold models."""
+    return training.cross_validation(spark, data_dir, settings=SHORT)
+
+
+def export_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of five stored fold models."""
+    return training.export_fold_models(spark, data_dir, settings=SHORT)
+
+
+def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test application's log-odds under a new model, by the source of its features."""
+    return training.explain_trained_model(spark, data_dir, settings=SHORT)
+
+
+def feature_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC of one model per side table, and of one on all features."""
+    return training.feature_source_comparison(spark, data_dir, settings=SHORT)
