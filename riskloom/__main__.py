@@ -30,7 +30,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
-    """Keyword arguments from ``NAME=VALUE``. A dotted name changes one field of default settings."""
+    """Keyword arguments from ``NAME=VALUE``. A dotted name changes one field of the settings."""
     parameters = inspect.signature(job).parameters
     arguments: dict[str, Any] = {}
     for assignment in assignments:
@@ -84,7 +84,8 @@ def _with_field(current: Any, fields: Sequence[str], value: Any) -> Any:
     name, *deeper = fields
     if not dataclasses.is_dataclass(current) or not hasattr(current, name):
         raise ValueError(f"there is no setting {name!r}")
-    return dataclasses.replace(current, **{name: _with_field(getattr(current, name), deeper, value)})
+    changed = _with_field(getattr(current, name), deeper, value)
+    return dataclasses.replace(current, **{name: changed})
 
 
 if __name__ == "__main__":

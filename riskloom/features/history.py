@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.scalars import finite
-from riskloom.functions.sql import array, constants, double, literal, quoted
+from riskloom.functions.sql import array, constants, double, quoted
 from riskloom.operators.columns import require_columns, with_columns
 from riskloom.operators.group_stats import Packed, Stat, group_stats, packed_stats
 from riskloom.operators.levels import Level, as_categories, find_levels, sort_levels
@@ -33,23 +33,20 @@ _GOODS_GAP = "diff_amount_goods_amount_credit"
 MEASURES = (*HISTORY_AMOUNTS, *HISTORY_DAYS, _GOODS_GAP)
 REQUIRED_COLUMNS = (KEY, *CATEGORIES, *HISTORY_AMOUNTS, *HISTORY_DAYS)
 
-# Two contract statuses, then every row.
-SLICES = ("Canceled", "Approved", "All")
+# The slices of the history that are summarised, and the rows in each.
+SLICES = {
+    "Canceled": "name_contract_status = 'Canceled'",
+    "Approved": "name_contract_status = 'Approved'",
+    "All": None,
+}
 
 # The suffix of each statistic in feature names, and the function behind it.
 STATISTICS = {"min": "min", "max": "max", "mean": "mean", "nanmedian": "median", "var": "var"}
 
-
-def _within(slice_name: str, measure: str) -> str:
-    if slice_name == "All":
-        return measure
-    return f"IF(name_contract_status = {literal(slice_name)}, {measure}, NULL)"
-
-
-_COUNT_ROWS = Stat(ROW_COUNT, "count", "1")
+_COUNT_ROWS = Stat(ROW_COUNT, "count")
 _SLICE_STATS = tuple(
-    Stat(f"{PREFIX}{name}_{measure}_{suffix}", function, _within(name, measure))
-    for name in SLICES
+    Stat(f"{PREFIX}{name}_{measure}_{suffix}", function, measure, condition)
+    for name, condition in SLICES.items()
     for measure in MEASURES
     for suffix, function in STATISTICS.items()
 )
@@ -97,7 +94,7 @@ def history_stats(
 
     ``only`` narrows the work to some applications, and ``features`` to some statistics.
     """
-    counts = [level.counted_as(count_column(level)) for level in levels]
+    counts = [Stat(count_column(level), "count", where=level.condition) for level in levels]
     stats = [s for s in [_COUNT_ROWS, *_SLICE_STATS] if features is None or s.name in features]
     return packed_stats(prepare_history(history), [KEY], [*counts, *stats], PREFIX, only)
 

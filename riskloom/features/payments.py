@@ -46,7 +46,7 @@ def _summaries(quantity: str, *functions: str) -> list[Stat]:
 _STATS = (
     *_summaries("amt_payment", "min", "max", "mean", "median"),
     *_summaries("diff_days", "min", "max", "count"),
-    *(Stat(PREFIX + flag, "count", f"IF({on}, 1, NULL)") for flag, on in _FLAG_CONDITIONS.items()),
+    *(Stat(PREFIX + flag, "count", where=on) for flag, on in _FLAG_CONDITIONS.items()),
     *_summaries("ratio_overdue_debt", "mean", "min", "max"),
     *_summaries("overdue_debt", "mean"),
 )

@@ -37,7 +37,7 @@ _TERMS = {
 
 
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per application. Rows that share a key are copies, and collapse before the shuffle."""
+    """One row per application. Rows that share a key are copies, and merge before the shuffle."""
     return require_columns(profiles, [KEY], "client_profile").dropDuplicates([KEY])
 
 

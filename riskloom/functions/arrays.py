@@ -2,6 +2,8 @@
 
 from riskloom.functions.scalars import finite
 
+SUMMARY = ("min", "max", "mean", "median", "var")
+
 
 def array_mean(values: str) -> str:
     """The mean, null for an empty array."""
@@ -15,15 +17,23 @@ def sorted_median(values: str) -> str:
     return f"({lower} / 2 + {upper} / 2)"
 
 
-def array_variance(values: str, sample: bool) -> str:
-    """The sample or population variance: null with too few values, exactly 0 for equal ones."""
-    freedom = f"(size({values}) - {int(sample)})"
+def sorted_summary(values: str) -> str:
+    """The statistics in ``SUMMARY`` of a sorted array, with the sample variance; null if empty."""
+    low, high = f"{values}[0]", f"{values}[size({values}) - 1]"
+    no_spread = f"IF(size({values}) > 1, 0D, NULL)"
+    variance = f"{_central_sum(values, 2)} / (size({values}) - 1)"
     return (
-        f"CASE WHEN {freedom} < 1 THEN NULL WHEN {_constant(values)} THEN 0D"
-        f" ELSE {_central_sum(values, 2)} / {freedom} END"
+        f"CASE WHEN size({values}) = 0 THEN NULL"
+        f" WHEN {low} = {high} THEN array({low}, {low}, {low}, {low}, {no_spread})"
+        f" ELSE array({low}, {high}, {array_mean(values)}, {sorted_median(values)}, {variance}) END"
     )
 
 
+def population_variance(values: str) -> str:
+    """The mean squared deviation: null for an empty array, exactly 0 for equal values."""
+    return f"IF({_constant(values)}, 0D, try_divide({_central_sum(values, 2)}, size({values})))"
+
+
 def array_kurtosis(values: str) -> str:
     """The bias-corrected excess kurtosis: null under four values, 0 for equal ones."""
     n = f"CAST(size({values}) AS DOUBLE)"

@@ -45,7 +45,7 @@ def row_median(values: Sequence[str]) -> str:
 
 def row_variance(values: Sequence[str]) -> str:
     """The population variance, so 0 for a single value."""
-    return _over_present(values, arrays.array_variance("_present", sample=False))
+    return _over_present(values, arrays.population_variance("_present"))
 
 
 def row_kurtosis(values: Sequence[str]) -> str:

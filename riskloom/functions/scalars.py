@@ -54,17 +54,6 @@ def sigmoid(margin: str) -> str:
     return f"1 / (1 + exp(-({margin})))"
 
 
-def round_significant(value: str, digits: int, zero_below: float) -> str:
-    """The value rounded to significant digits, with magnitudes under ``zero_below`` as 0."""
-    shift = f"({digits - 1} - floor(log10(abs({value}))))"
-    scale = f"pow(10, abs({shift}))"
-    return (
-        f"CASE WHEN abs({value}) < {literal(zero_below)} THEN 0D"
-        f" WHEN {shift} >= 0 THEN rint({value} * {scale}) / {scale}"
-        f" ELSE rint({value} / {scale}) * {scale} END"
-    )
-
-
 def magnitude_code(value: str, bits: int) -> str:
     """An integer that never falls as the value rises, in steps of a relative ``2 ** -bits``.
 

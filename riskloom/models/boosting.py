@@ -5,50 +5,24 @@ level of every tree of every fold. Here one pass over the data serves all models
 growth is staggered: each pass starts a tree, adds a level to the unfinished ones and gives the
 oldest its leaves. A split is therefore chosen a few trees early, but leaf values always come from
 the current gradients. One pass finishes one tree per model.
-
-The rows stay where they are, as cached blocks of bytes. Only histograms are shuffled, and only the
-best splits are collected. The loop runs on an RDD because its state is NumPy blocks; the cache is
-always one step from a checkpoint, so a lost executor costs one re-read.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import batched
-from operator import add
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
-from riskloom.models.binning import Bins, Block, fit_bins, pack_blocks
-from riskloom.models.histograms import (
-    Candidate,
-    Split,
-    SymmetricTree,
-    add_trees,
-    best_split,
-    finish_tree,
-    gradients,
-    histograms,
-    leaf_sums,
-)
+from riskloom.models.binning import Bins, fit_bins, pack_blocks
+from riskloom.models.histograms import Split, SymmetricTree
+from riskloom.models.passes import Order, Request, TrainingRows
 from riskloom.models.stopping import Curve, early_stop
-from riskloom.models.trees import MAX_DEPTH, Tree
-from riskloom.operators.auc_series import series_auc
+from riskloom.models.trees import MAX_DEPTH, Node, Tree
 from riskloom.session import run_together
-from riskloom.sources.workspace import checkpoint
-
-_MAX_SHARD_BYTES = 256 * 2**20
-_MAX_FEATURE_GROUPS = 64
-_BATCHES_PER_BLOCK = 8
-_TREES_PER_CACHE = 40
-_LEAVES = -1
 
 
 @dataclass(frozen=True)
@@ -116,129 +90,138 @@ def fit_boosters(
         lambda: _class_sizes(frame, label, part),
         lambda: fit_bins(frame.where(F.expr(part).isin(*train_parts)), columns, settings.bins),
     )
-    models = [_Model.start(trial, columns, classes) for trial in trials]
-    blocks = pack_blocks(frame, columns, bins, settings.bins, label, part)
-    data = _TrainingData(blocks, bins, int(classes.sum()), settings)
+    boosters = [_Booster(trial, columns, classes, settings) for trial in trials]
+    rows = TrainingRows(
+        pack_blocks(frame, columns, bins, settings.bins, label, part),
+        is_text=np.array([feature.levels is not None for feature in bins], bool),
+        n_rows=int(classes.sum()),
+        shard_rows=settings.shard_rows,
+    )
     try:
-        while active := [model for model in models if model.horizon(settings)]:
-            _grow(data, active, max(model.horizon(settings) for model in active))
-            _measure(data, active, track_train_auc)
+        while active := [booster for booster in boosters if booster.trees_wanted()]:
+            count = max(booster.trees_wanted() for booster in active)
+            _grow(rows, boosters, active, count, settings)
+            _measure(rows, active, count, track_train_auc)
     finally:
-        data.release()
-    return [model.result(bins, settings) for model in models]
-
-
-class _Order(NamedTuple):
-    """What one pass needs to know about one model."""
-
-    train_parts: Sequence[int]
-    offset: float
-    new_trees: Sequence[SymmetricTree]
-    growing: Sequence[tuple[Sequence[Split], np.ndarray | None]]
+        rows.release()
+    return [booster.result(bins) for booster in boosters]
 
 
-@dataclass
-class _Model:
-    """A model in training: finished trees, unfinished ones with the oldest first, and its curves."""
+class _Booster:
+    """A model in training: its finished trees, its unfinished ones by age, and its curves."""
 
-    trial: Trial
-    features: np.ndarray
-    prior: float
-    trees: list[SymmetricTree] = field(default_factory=list)
-    growing: list[list[Split | None]] = field(default_factory=list)
-    valid_auc: list[float | None] = field(default_factory=list)
-    train_auc: list[float | None] = field(default_factory=list)
-
-    @classmethod
-    def start(cls, trial: Trial, columns: Sequence[str], classes: np.ndarray) -> "_Model":
+    def __init__(
+        self, trial: Trial, columns: Sequence[str], classes: np.ndarray, settings: BoostingSettings
+    ):
         negatives, positives = classes[list(trial.train_parts)].sum(axis=0)
         if negatives + positives == 0:
             raise ValueError("there are no rows to train on")
-        features = np.array(sorted(map(columns.index, trial.columns)), np.intp)
-        return cls(trial, features, math.log((positives + 0.5) / (negatives + 0.5)))
-
-    @property
-    def offset(self) -> float:
-        """The prior log-odds, until the first tree has taken them into its leaves."""
-        return 0.0 if self.trees else self.prior
-
-    def horizon(self, settings: BoostingSettings) -> int:
-        """The number of trees at which it could next stop, or 0 if it has stopped."""
-        best = max(early_stop(self.valid_auc, settings.patience).best, 1)
-        needed = min(best + settings.patience, settings.max_trees)
-        return needed if needed > len(self.valid_auc) else 0
-
-    def order(self, cached_trees: int, settings: BoostingSettings) -> _Order:
+        self.trial = trial
+        self.settings = settings
+        self.features = np.array(sorted(map(columns.index, trial.columns)), np.intp)
+        # The prior log-odds, until the first tree has taken them into its leaves.
+        self.start = math.log((positives + 0.5) / (negatives + 0.5))
+        self.trees: list[SymmetricTree] = []
+        self.covers: list[np.ndarray] = []
+        self.growing: list[list[Split | None]] = []
+        self.valid_auc: list[float | None] = []
+        self.train_auc: list[float | None] = []
+
+    def trees_wanted(self) -> int:
+        """How many more trees it needs before it could stop; 0 once it has."""
+        best = max(early_stop(self.valid_auc, self.settings.patience).best, 1)
+        needed = min(best + self.settings.patience, self.settings.max_trees)
+        return max(needed - len(self.valid_auc), 0)
+
+    def order(self, active: bool) -> Order:
         """Start another tree, and ask for the next level of every unfinished one."""
-        if len(self.trees) + len(self.growing) < settings.max_trees:
+        if not active:
+            self.growing.clear()
+        elif len(self.trees) + len(self.growing) < self.settings.max_trees:
             self.growing.append([])
-        requests = []
-        for number, levels in enumerate(self.growing, len(self.trees)):
-            draw = np.random.default_rng(
-                [settings.seed % 2**64, self.trial.valid_part, number, len(levels)]
-            )
-            count = math.ceil(settings.feature_fraction * len(self.features))
-            candidates = np.sort(draw.choice(self.features, count, replace=False))
-            complete = len(levels) == settings.depth
-            requests.append((list(filter(None, levels)), None if complete else candidates))
-        return _Order(self.trial.train_parts, self.offset, self.trees[cached_trees:], requests)
-
-    def advance(self, answers: Sequence[list], settings: BoostingSettings) -> None:
+        requests = [self._request(*entry) for entry in enumerate(self.growing, len(self.trees))]
+        return self.trial.train_parts, self.start, list(self.trees), requests
+
+    def advance(self, answers: Sequence[list]) -> None:
         """Take in the results of a pass, one list per unfinished tree."""
         for levels, found in zip(list(self.growing), answers):
-            if len(levels) < settings.depth:
-                best = max(filter(None, found), key=_preference, default=None)
-                levels.append(best and best.split)
+            if len(levels) == self.settings.depth:
+                self._finish(self.growing.pop(0), *found[0])
             else:
-                splits = list(filter(None, self.growing.pop(0)))
-                self.trees.append(
-                    finish_tree(splits, found[0], settings.learning_rate, settings.l2, self.offset)
-                )
-
-    def result(self, bins: Sequence[Bins], settings: BoostingSettings) -> Fit:
-        best, reached = early_stop(self.valid_auc, settings.patience)
-        trees = [Tree(n, tree.to_nodes(bins)) for n, tree in enumerate(self.trees[:best], 1)]
+                ranked = sorted((-gain, split) for gain, split in filter(None, found))
+                levels.append(ranked[0][1] if ranked else None)
+
+    def result(self, bins: Sequence[Bins]) -> Fit:
+        """The trees up to the best one, in the features' own values."""
+        best, reached = early_stop(self.valid_auc, self.settings.patience)
+        trees = []
+        for (splits, values), covers in zip(self.trees[:best], self.covers):
+            rules = [bins[feature].split(left_bins) for feature, left_bins in splits]
+            trees.append(Tree(len(trees) + 1, _nodes(rules, values, covers)))
         return Fit(trees, self.valid_auc[:reached], self.train_auc[:reached])
 
-
-class _TrainingData:
-    """The binned rows, laid out as shards of rows by slices of features.
-
-    A large table fills the cluster with shards alone. A small one would spend its time shuffling
-    histograms, so it gets fewer shards, and the idle cores each take a slice of the features.
-    """
-
-    def __init__(
-        self, blocks: DataFrame, bins: Sequence[Bins], n_rows: int, settings: BoostingSettings
-    ):
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        self.n_shards = max(
-            min(math.ceil(n_rows / settings.shard_rows), cores),
-            math.ceil(n_rows * len(bins) / _MAX_SHARD_BYTES),
-        )
-        self.n_groups = min(cores, _MAX_FEATURE_GROUPS)
-        self.n_slices = min(max(cores // self.n_shards, 1), self.n_groups)
-        self.blocks = checkpoint(blocks)
-        self.is_text = np.array([feature.levels is not None for feature in bins], bool)
-        self.n_rows = n_rows
-        self.settings = settings
-        self._cached: list[RDD] = []
-
-    def cache(self, forests: Sequence[Sequence[SymmetricTree]]) -> RDD:
-        """Tiles of (slice, block, margins under each forest), replacing those cached before."""
-        self.release()
-        stored = self.blocks.rdd
-        shards = stored.coalesce(self.n_shards, shuffle=stored.getNumPartitions() < self.n_shards)
-        slices = [
-            shards.mapPartitions(partial(_tiles, number, len(self.is_text), forests))
-            for number in range(self.n_slices)
-        ]
-        self._cached.append(stored.context.union(slices).persist(StorageLevel.MEMORY_AND_DISK))
-        return self._cached[-1]
-
-    def release(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+    def _request(self, tree_number: int, levels: Sequence[Split | None]) -> Request:
+        splits = list(filter(None, levels))
+        if len(levels) == self.settings.depth:
+            return splits, None
+        seed = [self.settings.seed % 2**64, self.trial.valid_part, tree_number, len(levels)]
+        count = math.ceil(self.settings.feature_fraction * len(self.features))
+        return splits, np.sort(np.random.default_rng(seed).choice(self.features, count, False))
+
+    def _finish(
+        self, levels: list, residual: np.ndarray, curvature: np.ndarray, covers: np.ndarray
+    ) -> None:
+        """Give each leaf its damped Newton step. An empty branch takes its sibling's values."""
+        splits = list(filter(None, levels))
+        step = residual / (curvature + self.settings.l2)
+        values = self.start + self.settings.learning_rate * step
+        for level in reversed(range(len(splits))):
+            branches = values.reshape(2**level, 2, -1)
+            empty = covers.reshape(branches.shape).sum(axis=2, keepdims=True) == 0
+            values = np.where(empty, branches[:, ::-1], branches).ravel()
+        self.trees.append((splits, values))
+        self.covers.append(covers)
+        self.start = 0.0
+
+
+def _grow(
+    rows: TrainingRows,
+    boosters: Sequence[_Booster],
+    active: Sequence[_Booster],
+    count: int,
+    settings: BoostingSettings,
+) -> None:
+    """Run passes until the active models, which advance in step, have ``count`` more trees."""
+    target = len(active[0].trees) + count
+    while len(active[0].trees) < target:
+        orders = [booster.order(booster in active) for booster in boosters]
+        for booster, answers in zip(boosters, rows.answer(orders, settings.bins, settings.l2)):
+            booster.advance(answers)
+
+
+def _measure(rows: TrainingRows, active: Sequence[_Booster], count: int, on_train: bool) -> None:
+    """Extend the curves by the exact AUC after each of the last ``count`` trees."""
+    watched = [(each.trees, [each.trial.valid_part], each.valid_auc) for each in active]
+    if on_train:
+        watched += [(each.trees, each.trial.train_parts, each.train_auc) for each in active]
+    measured = rows.staged_auc([(trees, parts) for trees, parts, _ in watched], count)
+    for (*_, curve), values in zip(watched, measured):
+        curve.extend(values)
+
+
+def _nodes(
+    rules: Sequence[Node], values: np.ndarray, covers: np.ndarray, at: int = 0
+) -> list[Node]:
+    """A symmetric tree as nodes from index ``at``, without branches that no training row took."""
+    if not rules:
+        return [Node(leaf_value=float(values[0]), cover=int(covers[0]))]
+    right, left = zip(values.reshape(2, -1), covers.reshape(2, -1))
+    if not (left[1].any() and right[1].any()):
+        return _nodes(rules[1:], *(left if left[1].any() else right), at)
+    left_nodes = _nodes(rules[1:], *left, at + 1)
+    right_at = at + 1 + len(left_nodes)
+    split = rules[0]._replace(left_node=at + 1, right_node=right_at, cover=int(covers.sum()))
+    return [split, *left_nodes, *_nodes(rules[1:], *right, right_at)]
 
 
 def _class_sizes(frame: DataFrame, label: str, part: str) -> np.ndarray:
@@ -251,107 +234,3 @@ def _class_sizes(frame: DataFrame, label: str, part: str) -> np.ndarray:
             raise ValueError(f"{label} must be 0 or 1, but is not in {count} rows")
         sizes[number, value] = count
     return sizes
-
-
-def _preference(candidate: Candidate) -> tuple[float, int]:
-    return candidate.gain, -candidate.split.feature
-
-
-def _tiles(
-    slice_number: int, n_features: int, forests: Sequence[Sequence[SymmetricTree]], rows: Iterable
-) -> Iterator[tuple[int, tuple, list[np.ndarray]]]:
-    for some in batched(rows, _BATCHES_PER_BLOCK):
-        block = Block.unpack([row.block for row in some], n_features)
-        start = np.zeros(len(block.labels))
-        yield slice_number, tuple(block), [add_trees(block, start, trees) for trees in forests]
-
-
-def _grow(data: _TrainingData, models: Sequence[_Model], n_trees: int) -> None:
-    """Run passes until the models, which advance in step, have ``n_trees`` trees each."""
-    tiles, cached_trees = None, 0
-    while (finished := len(models[0].trees)) < n_trees:
-        if tiles is None or finished - cached_trees >= _TREES_PER_CACHE:
-            tiles, cached_trees = data.cache([list(model.trees) for model in models]), finished
-        orders = [model.order(cached_trees, data.settings) for model in models]
-        work = _Pass(
-            orders, data.is_text, data.n_groups, data.n_slices, data.settings.bins, data.settings.l2
-        )
-        sums = tiles.mapPartitions(work.sum_tiles)
-        if data.n_shards > 1:
-            sums = sums.reduceByKey(add, work.n_reducers(tiles.context.defaultParallelism))
-        answers = [[[] for _ in order.growing] for order in orders]
-        for (model_no, tree_no, _), answer in sums.map(work.answer).collect():
-            answers[model_no][tree_no].append(answer)
-        for model, own in zip(models, answers):
-            model.advance(own, data.settings)
-
-
-class _Pass(NamedTuple):
-    """The task side of one pass. Sums are keyed by model, unfinished tree and group of features."""
-
-    orders: Sequence[_Order]
-    is_text: np.ndarray
-    n_groups: int
-    n_slices: int
-    n_bins: int
-    l2: float
-
-    def n_reducers(self, cores: int) -> int:
-        return min(cores, self.n_groups * sum(len(order.growing) for order in self.orders))
-
-    def sum_tiles(self, tiles: Iterable[tuple]) -> Iterable[tuple[tuple, np.ndarray]]:
-        totals: dict[tuple, np.ndarray] = {}
-        for slice_number, block, margins in tiles:
-            for key, sums in self._sum_block(slice_number, Block(*block), margins):
-                totals[key] = totals[key] + sums if key in totals else sums
-        return totals.items()
-
-    def answer(self, item: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray | Candidate | None]:
-        key, sums = item
-        model_no, tree_no, group = key
-        if group == _LEAVES:
-            return item
-        features = self.orders[model_no].growing[tree_no][1][group :: self.n_groups]
-        return key, best_split(sums, features, self.is_text[features], self.l2)
-
-    def _sum_block(
-        self, slice_number: int, block: Block, cached: Sequence[np.ndarray]
-    ) -> Iterator[tuple[tuple, np.ndarray]]:
-        for model_no, order in enumerate(self.orders):
-            margins = add_trees(block, cached[model_no] + order.offset, order.new_trees)
-            weights = gradients(block, margins, order.train_parts)
-            for tree_no, (splits, candidates) in enumerate(order.growing):
-                if candidates is None:
-                    if slice_number == model_no % self.n_slices:
-                        yield (model_no, tree_no, _LEAVES), leaf_sums(block, weights, splits)
-                    continue
-                groups = np.arange(len(candidates)) % self.n_groups
-                mine = groups % self.n_slices == slice_number
-                sums = histograms(block, weights, splits, candidates[mine], self.n_bins + 1)
-                for group in np.unique(groups[mine]).tolist():
-                    yield (model_no, tree_no, group), sums[groups[mine] == group]
-
-
-def _measure(data: _TrainingData, models: Sequence[_Model], track_train_auc: bool) -> None:
-    """Extend the models' curves by the exact AUC after each tree that they do not cover yet."""
-    watched = [(model, [model.trial.valid_part], model.valid_auc) for model in models]
-    if track_train_auc:
-        watched += [(model, model.trial.train_parts, model.train_auc) for model in models]
-    forests = [(model.trees, parts) for model, parts, _ in watched]
-    n_features, done = len(data.is_text), len(models[0].valid_auc)
-    new = len(models[0].trees) - done
-
-    def margins_so_far(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for some in batched(batch.column(0), _BATCHES_PER_BLOCK):
-            whole = Block.unpack([value.as_buffer() for value in some], n_features)
-            for place, (trees, parts) in enumerate(forests):
-                block = Block(*(values.compress(np.isin(whole.parts, parts), -1) for values in whole))
-                margins = add_trees(block, np.zeros(len(block.labels)), trees[:done])
-                for step, tree in enumerate(trees[done:]):
-                    margins = add_trees(block, margins, [tree])
-                    yield place * new + step, margins, block.labels
-
-    measured = series_auc(data.blocks, margins_so_far, len(watched) * new, data.n_rows)
-    auc = dict(measured.select("series", "auc").collect())
-    for place, (_, _, curve) in enumerate(watched):
-        curve.extend(auc.get(place * new + step) for step in range(new))

@@ -129,7 +129,8 @@ def score_models(
     """
     entries, start = [], 0
     for name, ensemble in models.items():
-        scores = {ENSEMBLE_FOLD: _mean_probability(f"slice(_margins, {start + 1}, {len(ensemble)})")}
+        own_margins = f"slice(_margins, {start + 1}, {len(ensemble)})"
+        scores = {ENSEMBLE_FOLD: _mean_probability(own_margins)}
         if each_fold:
             scores |= {f: sigmoid(f"_margins[{start + n}]") for n, f in enumerate(ensemble)}
         entries += [
@@ -141,5 +142,10 @@ def score_models(
     return scored.selectExpr(*quoted(keep), f"inline({array(entries)})")
 
 
+def probabilities(margins: str) -> str:
+    """The expression that turns an array of log-odds into probabilities."""
+    return f"transform({margins}, _margin -> {sigmoid('_margin')})"
+
+
 def _mean_probability(margins: str) -> str:
-    return array_mean(f"transform({margins}, _margin -> {sigmoid('_margin')})")
+    return array_mean(probabilities(margins))

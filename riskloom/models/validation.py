@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import sigmoid
-from riskloom.functions.sql import quote, quoted
+from riskloom.functions.sql import quoted
 from riskloom.models.boosting import BoostingSettings, Fit, Trial, fit_boosters
 from riskloom.models.scoring import PROBABILITY, fold_margins, with_probability
 from riskloom.models.trees import Ensemble
@@ -79,7 +79,7 @@ def validate_on_holdout(
     def validated(ensemble: Ensemble) -> Validation:
         scored = with_probability(split, ensemble).select(*quoted([key, label]), SPLIT, PROBABILITY)
         evidence = scored.where(f"{SPLIT} != 'train'").selectExpr(
-            f"concat({SPLIT}, '_auc') AS metric", "'0' AS step", quote(key), quote(label), PROBABILITY
+            f"concat({SPLIT}, '_auc') AS metric", "'0' AS step", *quoted([key, label]), PROBABILITY
         )
         return Validation(ensemble, scored, evidence)
 

@@ -5,14 +5,14 @@ scores where it computes them and ships one packed tally per series and range of
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import constants
+from riskloom.functions.sql import constants, quoted
 from riskloom.operators.auc import auc_of_ranges
 
 # From a batch of rows: for each series its number, and the scores and 0/1 labels of its rows.
@@ -56,6 +56,30 @@ def series_auc(
     return auc_of_ranges(ranges, ["series"])
 
 
+def column_auc(frame: DataFrame, label: str, columns: Sequence[str], digits: int = 9) -> DataFrame:
+    """The AUC of each column of a stored table over its non-null rows; ``series`` is its place.
+
+    Values are compared at some significant digits, and magnitudes under ``10 ** -digits`` count as
+    0, so that rounding noise in computed features does not break ties.
+    """
+
+    def each_column(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        *values, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        for series, scores in enumerate(values):
+            present = np.isfinite(scores)
+            yield series, _round_significant(scores[present].astype(float), digits), labels[present]
+
+    rows = frame.selectExpr(*quoted([*columns, label]))
+    return series_auc(rows, each_column, len(columns), rows.count())
+
+
+def _round_significant(values: np.ndarray, digits: int) -> np.ndarray:
+    smallest = 10.0**-digits
+    shift = digits - 1 - np.floor(np.log10(np.abs(values).clip(min=smallest)))
+    up, down = 10 ** shift.clip(min=0), 10 ** (-shift).clip(min=0)
+    return np.where(np.abs(values) < smallest, 0.0, np.rint(values * up / down) / up * down)
+
+
 def _range_cuts(frame: DataFrame, scorer: SeriesScorer, n_ranges: int) -> dict[int, np.ndarray]:
     """Bounds that give each series ranges of similar size. They affect balance, not the result."""
 

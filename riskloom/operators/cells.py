@@ -20,10 +20,14 @@ def explode_values(frame: DataFrame, values: Sequence[str], keep: Sequence[str]
     return packed.selectExpr(*quoted(keep), f"{generator}(_values) AS (slot, value)")
 
 
+def finite_cells(frame: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``explode_values`` of doubles, without nulls, NaN and infinities."""
+    return explode_values(frame, values, keep).where("abs(value) < double('inf')")
+
+
 def number_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of numeric columns as doubles; ``slot`` is the column's place."""
-    values = [double(quote(column)) for column in columns]
-    return explode_values(frame, values, keep).where("abs(value) < double('inf')")
+    return finite_cells(frame, [double(quote(column)) for column in columns], keep)
 
 
 def feature_of_slot(columns: Sequence[str]) -> str:

@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import arrays
+from riskloom.functions.arrays import SUMMARY, sorted_summary
 from riskloom.functions.scalars import finite
 from riskloom.functions.sql import array, quote, quoted
-from riskloom.operators.cells import explode_values
+from riskloom.operators.cells import finite_cells
 from riskloom.operators.joins import hot_keys
 from riskloom.operators.medians import approx_medians, exact_medians
 
@@ -28,25 +28,19 @@ _AGGREGATES = {
     "mean": finite("avg({0})"),
     "var": "IF(min({0}) = max({0}) AND count({0}) > 1, 0D, " + finite("var_samp({0})") + ")",
 }
-_OF_SORTED = {
-    "min": "_sorted[0]",
-    "max": "_sorted[size(_sorted) - 1]",
-    "mean": arrays.array_mean("_sorted"),
-    "var": arrays.array_variance("_sorted", sample=True),
-    "median": arrays.sorted_median("_sorted"),
-}
 
 
 class Stat(NamedTuple):
     """An output column: the count, min, max, mean, median or sample var of a SQL expression.
 
-    Nulls are skipped, so a conditional expression gives a statistic of a slice of the rows. All
-    but ``count`` take finite doubles.
+    It covers the non-null values in the rows that meet ``where``. All but ``count`` take finite
+    doubles.
     """
 
     name: str
     function: str
-    value: str
+    value: str = "1"
+    where: str | None = None
 
 
 class Packed(NamedTuple):
@@ -85,12 +79,12 @@ def packed_stats(
     rows: DataFrame,
     keys: Sequence[str],
     stats: Sequence[Stat],
-    tag: str = "",
+    tag: str = "_",
     only: DataFrame | None = None,
     exact: bool = True,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> Packed:
-    """``group_stats`` in columns whose names start with ``tag``, for the keys in ``only`` or all."""
+    """``group_stats`` in columns whose names start with ``tag``, for all keys or ``only`` some."""
     keys = list(keys)
     layout = _Layout(stats, tag)
     rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in quoted(keys)))
@@ -98,7 +92,7 @@ def packed_stats(
     def wanted(frame: DataFrame) -> DataFrame:
         return frame if only is None else frame.join(only.select(*keys), keys, "left_semi")
 
-    if not layout.sorted_values:
+    if not layout.slices:
         table = wanted(_aggregate(rows, keys, layout.mergeable_aggregates()))
     elif (hot := hot_keys(rows, keys, max_group_rows)) is None:
         table = _small_groups(wanted(rows), keys, layout)
@@ -110,32 +104,44 @@ def packed_stats(
     return Packed(table, {stat.name: layout.place_of(stat) for stat in stats})
 
 
+class _Slice(NamedTuple):
+    """The values whose medians are wanted under one condition, and the column that sums them up."""
+
+    column: str
+    where: str | None
+    values: list[str]
+
+
 class _Layout:
     """Where each statistic sits: in the summary of a sorted value, the counts, or the others."""
 
     def __init__(self, stats: Sequence[Stat], tag: str):
-        self.sorted_values = list(dict.fromkeys(s.value for s in stats if s.function == "median"))
-        self.summaries = f"{tag}summaries"
-        self._mergeable = {
-            f"{tag}counts": [s for s in stats if s.function == "count"],
-            f"{tag}others": [
-                s for s in stats if s.function != "count" and s.value not in self.sorted_values
-            ],
-        }
+        medians = list(dict.fromkeys((s.where, s.value) for s in stats if s.function == "median"))
+        self.slices = [
+            _Slice(f"{tag}slice_{number}", where, [value for on, value in medians if on == where])
+            for number, where in enumerate(dict.fromkeys(on for on, _ in medians))
+        ]
+        counts = [s for s in stats if s.function == "count"]
+        others = [s for s in stats if s.function != "count" and (s.where, s.value) not in medians]
+        mergeable = {f"{tag}counts": counts, f"{tag}others": others}
+        self.mergeable = {column: members for column, members in mergeable.items() if members}
 
     def mergeable_aggregates(self) -> list[str]:
-        return [
-            f"{array(_AGGREGATES[s.function].format(s.value) for s in stats)} AS {column}"
-            for column, stats in self._mergeable.items()
-            if stats
-        ]
+        def aggregate(stat: Stat) -> str:
+            return _AGGREGATES[stat.function].format(_only_where(stat.where, stat.value))
+
+        return [f"{array(map(aggregate, own))} AS {name}" for name, own in self.mergeable.items()]
 
     def place_of(self, stat: Stat) -> str:
-        for column, stats in self._mergeable.items():
-            if stat in stats:
-                return f"{column}[{stats.index(stat)}]"
-        slot, place = self.sorted_values.index(stat.value), list(_OF_SORTED).index(stat.function)
-        return f"{self.summaries}[{slot}][{place}]"
+        for column, members in self.mergeable.items():
+            if stat in members:
+                return f"{column}[{members.index(stat)}]"
+        column, _, values = next(part for part in self.slices if part.where == stat.where)
+        return f"{column}[{values.index(stat.value)}][{SUMMARY.index(stat.function)}]"
+
+
+def _only_where(condition: str | None, value: str) -> str:
+    return value if condition is None else f"IF({condition}, {value}, NULL)"
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
@@ -145,26 +151,37 @@ def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str])
 
 
 def _small_groups(rows: DataFrame, keys: Sequence[str], layout: _Layout) -> DataFrame:
-    lists = array(f"sort_array(collect_list({value}))" for value in layout.sorted_values)
-    summary = f"IF(size(_sorted) = 0, NULL, {array(_OF_SORTED.values())})"
-    summaries = f"transform({lists}, _sorted -> {summary}) AS {layout.summaries}"
+    gathered, summaries = [], []
+    for column, where, values in layout.slices:
+        if len(values) == 1:
+            member, lists = values[0], f"array({column})"
+        else:
+            member = f"struct({', '.join(f'{v} AS v{n}' for n, v in enumerate(values))})"
+            fields = array(f"{column}.v{n}" for n in range(len(values)))
+            lists = f"transform({fields}, _values -> array_compact(_values))"
+        in_order = f"transform({lists}, _values -> sort_array(_values))"
+        summary = f"transform({in_order}, _sorted -> {sorted_summary('_sorted')})"
+        gathered.append(f"collect_list({_only_where(where, member)}) AS {column}")
+        summaries.append(f"IF(size({column}) = 0, NULL, {summary}) AS {column}")
     # Raw rows are narrower than hundreds of partial aggregates, so they are shuffled as they are.
-    return _aggregate(rows.repartition(*keys), keys, [*layout.mergeable_aggregates(), summaries])
+    grouped = _aggregate(rows.repartition(*keys), keys, [*layout.mergeable_aggregates(), *gathered])
+    return grouped.selectExpr(*quoted(keys), *layout.mergeable, *summaries)
 
 
 def _hot_groups(
     rows: DataFrame, keys: list[str], layout: _Layout, n_keys: int, exact: bool
 ) -> DataFrame:
-    n_slots = len(layout.sorted_values)
-    cells = explode_values(rows, layout.sorted_values, keys).where("value IS NOT NULL")
-    moments = [f"{_AGGREGATES[f].format('value')} AS {f}" for f in _OF_SORTED if f != "median"]
+    slots, summaries = [], []
+    for column, where, values in layout.slices:
+        own = f"sequence({len(slots)}, {len(slots) + len(values) - 1})"
+        summaries.append(f"transform({own}, _slot -> try_element_at(_by_slot, _slot)) AS {column}")
+        slots += [_only_where(where, value) for value in values]
+    cells = finite_cells(rows, slots, keys)
+    moments = [f"{_AGGREGATES[f].format('value')} AS {f}" for f in SUMMARY if f != "median"]
     if exact:
-        per_slot = exact_medians(cells, [*keys, "slot"], n_keys * n_slots, moments)
+        per_slot = exact_medians(cells, [*keys, "slot"], n_keys * len(slots), moments)
     else:
         per_slot = approx_medians(cells, [*keys, "slot"], moments)
-    by_slot = f"map_from_entries(collect_list(struct(slot, {array(_OF_SORTED)}))) AS _by_slot"
-    in_order = f"transform(sequence(0, {n_slots - 1}), _slot -> try_element_at(_by_slot, _slot))"
-    summaries = _aggregate(per_slot, keys, [by_slot]).selectExpr(
-        *quoted(keys), f"{in_order} AS {layout.summaries}"
-    )
-    return _aggregate(rows, keys, layout.mergeable_aggregates()).join(summaries, keys, "left")
+    by_slot = f"map_from_entries(collect_list(struct(slot, {array(SUMMARY)}))) AS _by_slot"
+    per_key = _aggregate(per_slot, keys, [by_slot]).selectExpr(*quoted(keys), *summaries)
+    return _aggregate(rows, keys, layout.mergeable_aggregates()).join(per_key, keys, "left")

@@ -28,7 +28,7 @@ class HotKeys(NamedTuple):
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> HotKeys | None:
-    """The keys that hold over ``max_rows`` rows, from a pre-aggregated count; ``None`` if none do."""
+    """The keys with over ``max_rows`` rows, from a pre-aggregated count; ``None`` if none has."""
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     return _measured(counts.where(f"_rows > {max_rows}"))
 
@@ -36,7 +36,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> HotKeys | N
 def rows_of_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_key_rows: int = MAX_KEY_ROWS
 ) -> DataFrame:
-    """The rows whose key is in ``wanted``. Those of a hot key are filtered in place, not shuffled."""
+    """The rows whose key is in ``wanted``. Those of a hot key are filtered where they lie."""
     keys = list(keys)
     rows = rows.dropna(subset=keys)
     hot = hot_keys(rows, keys, max_key_rows)

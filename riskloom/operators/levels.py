@@ -10,7 +10,6 @@ from riskloom.functions.sql import literal, quote
 from riskloom.operators.bounded import collect_at_most, local_table
 from riskloom.operators.cells import explode_values
 from riskloom.operators.columns import column_name, number_columns, with_columns
-from riskloom.operators.group_stats import Stat
 
 MISSING_LEVEL = "MISSING"
 MAX_LEVELS = 10_000
@@ -28,13 +27,14 @@ class Level(NamedTuple):
         return f"{self.column}_{column_name(self.value)}"
 
     @property
-    def indicator(self) -> str:
-        """The expression that is 1 in the rows at this level, else 0."""
-        return f"IF({quote(self.column)} = {literal(self.value)}, 1, 0)"
+    def condition(self) -> str:
+        """The expression that is true in the rows at this level."""
+        return f"{quote(self.column)} = {literal(self.value)}"
 
-    def counted_as(self, name: str) -> Stat:
-        """The statistic that counts the rows at this level."""
-        return Stat(name, "count", f"IF({quote(self.column)} = {literal(self.value)}, 1, NULL)")
+    @property
+    def indicator(self) -> str:
+        """The expression that is 1 in those rows, else 0."""
+        return f"IF({self.condition}, 1, 0)"
 
 
 def as_categories(

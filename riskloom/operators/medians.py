@@ -36,7 +36,8 @@ def exact_medians(
     """
     keys = list(keys)
     bracket = f"percentile_approx(value, {constants(_BRACKET)}, {SKETCH_ACCURACY}) AS _bracket"
-    sketched = checkpoint(cells.groupBy(*keys).agg(*map(F.expr, [*also, "count(*) AS _n", bracket])))
+    aggregates = map(F.expr, [*also, "count(*) AS _n", bracket])
+    sketched = checkpoint(cells.groupBy(*keys).agg(*aggregates))
     brackets = broadcast_if_small(
         sketched.select(*keys, "_n", "_bracket"), max_groups * _BRACKET_ROW_BYTES
     )
@@ -50,7 +51,8 @@ def exact_medians(
         .agg(F.expr("count(*) AS _rows"))
     )
     median = " + ".join(
-        f"min(IF(_rank >= {place}, value, NULL)) / 2" for place in ("(_n + 1) DIV 2", "_n DIV 2 + 1")
+        f"min(IF(_rank >= {place}, value, NULL)) / 2"
+        for place in ("(_n + 1) DIV 2", "_n DIV 2 + 1")
     )
     checked = f"IF(abs({median}) < double('inf'), {median}, raise_error('median outside bracket'))"
     ranked = running_total(counts, keys, ["value"], "_rows", "_rank")

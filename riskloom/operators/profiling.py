@@ -45,13 +45,13 @@ def column_cardinality(frame: DataFrame) -> DataFrame:
     cells = frame.selectExpr(
         f"inline({array(_typed_cell(slot, field) for slot, field in enumerate(frame.schema))})"
     )
-    distinct = cells.where("whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL").distinct()
+    distinct = cells.dropna("all", subset=["whole", "fraction", "text"]).distinct()
     every_column = local_table(
         frame.sparkSession, [(slot, 0) for slot in range(len(frame.columns))], "slot int, n int"
     )
     return (
         distinct.selectExpr("slot", "1 AS n")
-        .union(every_column.coalesce(1))
+        .union(every_column)
         .groupBy("slot")
         .agg(F.sum("n").alias("n_distinct"))
         .selectExpr(_column_name(frame), "n_distinct")
@@ -64,7 +64,7 @@ def approx_column_cardinality(frame: DataFrame, precision: int = 14) -> DataFram
     A count under ``2 ** precision`` is exact. Above it the standard error is ``2 ** (-precision /
     2)``, which is 0.8% by default.
     """
-    counts = array(distinct_estimate(field, precision) for field in frame.schema)
+    counts = array(_distinct_estimate(field, precision) for field in frame.schema)
     return (
         frame.selectExpr(f"{counts} AS counts")
         .selectExpr("posexplode_outer(counts) AS (slot, n_distinct)")
@@ -72,14 +72,16 @@ def approx_column_cardinality(frame: DataFrame, precision: int = 14) -> DataFram
     )
 
 
-def distinct_estimate(field: T.StructField, precision: int) -> str:
+def _distinct_estimate(field: T.StructField, precision: int) -> str:
     """The aggregate that counts a column's distinct values, exactly up to ``2 ** precision``."""
     value = _comparable(field)
     hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
     return f"theta_sketch_estimate(theta_sketch_agg({hashed}, {precision}))"
 
 
-def key_audit(key: str, sides: Mapping[str, DataFrame], spines: Mapping[str, DataFrame]) -> DataFrame:
+def key_audit(
+    key: str, sides: Mapping[str, DataFrame], spines: Mapping[str, DataFrame]
+) -> DataFrame:
     """One row per side table: null, repeated, heavy and orphaned keys, and unmatched spine rows.
 
     All tables are counted by key in one pre-aggregated shuffle, so there is no join to skew.

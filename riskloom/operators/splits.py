@@ -38,13 +38,14 @@ def stratified_split(
     seed: int,
     names: tuple[str, str] = ("train", "holdout"),
 ) -> DataFrame:
-    """Add ``split_name``. The first part has ``floor(share * N)`` rows and keeps the class shares."""
+    """Add ``split_name``. The first part has ``floor(share * N)`` rows, in the classes' shares."""
 
     def sizes(classes: Mapping[Any, int]) -> dict[Any, list[int]]:
         first = apportion(share_of(sum(classes.values()), share), classes)
         return {value: [first[value], rows - first[value]] for value, rows in classes.items()}
 
-    part = _part_number(frame, key, random_draw(key, seed, f"stratified {share}"), quote(label), sizes)
+    draw = random_draw(key, seed, f"stratified {share}")
+    part = _part_number(frame, key, draw, quote(label), sizes)
     return with_columns(frame, {SPLIT: f"{constants(names)}[{part}]"})
 
 

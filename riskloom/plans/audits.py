@@ -50,5 +50,5 @@ def _for_each_input(
     spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     tables = zip(INPUT_TABLES, DataFolder(spark, data_dir).tables(*INPUT_TABLES))
-    described = (describe(table).selectExpr(f"'{name}' AS table_name", "*") for name, table in tables)
+    described = (describe(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables)
     return reduce(DataFrame.union, described)

@@ -10,7 +10,8 @@ _COLUMNS = [
     (table, column, number, _KINDS.get(data_type, data_type))
     for table, kind in INPUT_TABLES.items()
     for number, (column, data_type) in enumerate(
-        (FILE_SCHEMAS[kind] | ({"received_at": "timestamp"} if table in _STAMPED else {})).items(), 1
+        (FILE_SCHEMAS[kind] | ({"received_at": "timestamp"} if table in _STAMPED else {})).items(),
+        start=1,
     )
 ]
 

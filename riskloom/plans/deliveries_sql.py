@@ -65,7 +65,9 @@ split_lines AS MATERIALIZED (
 ),
 {",".join(map(_parsed, FILE_SCHEMAS))}
 """
-_ALL_VERDICTS = " UNION ALL ".join(f"SELECT file_name, verdict FROM {k}_lines" for k in FILE_SCHEMAS)
+_ALL_VERDICTS = " UNION ALL ".join(
+    f"SELECT file_name, verdict FROM {kind}_lines" for kind in FILE_SCHEMAS
+)
 
 VERDICT_COUNTS = f"""
 WITH {_LINES}

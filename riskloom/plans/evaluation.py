@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.profile import clean_profiles
-from riskloom.functions.scalars import round_significant
 from riskloom.functions.sql import constants
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.classifier import FINAL
@@ -15,6 +14,7 @@ from riskloom.models.selection import PRESETS
 from riskloom.models.stopping import early_stop, staged_auc
 from riskloom.models.trees import load_models, trees_table
 from riskloom.operators.auc import approx_roc_auc, roc_auc
+from riskloom.operators.auc_series import column_auc
 from riskloom.operators.bounded import local_table
 from riskloom.operators.cells import feature_of_slot, number_cells
 from riskloom.operators.joins import lookup_join
@@ -47,10 +47,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = labelled_features(DataFolder(spark, data_dir))
     columns = numeric_features(table)
-    scores = number_cells(table, columns, [LABEL]).selectExpr(
-        LABEL, "slot", f"{round_significant('value', 9, zero_below=1e-9)} AS score"
-    )
-    measured = roc_auc(scores, LABEL, "score", ["slot"])
+    measured = column_auc(table, LABEL, columns).withColumnRenamed("series", "slot")
     return measured.selectExpr(f"{feature_of_slot(columns)} AS feature", *_FIGURES)
 
 
@@ -102,7 +99,9 @@ def early_stopping_curve(
             for count, (tree, auc) in enumerate(zip(folds[name, fold], curve), 1)
         ]
     write_table(trees_table(spark, cut), output_folder(spark, output_dir), "stopped_model_trees")
-    schema = "model_name string, fold int, tree_no int, auc double, reached boolean, is_best boolean"
+    schema = (
+        "model_name string, fold int, tree_no int, auc double, reached boolean, is_best boolean"
+    )
     return local_table(spark, rows, schema)
 
 

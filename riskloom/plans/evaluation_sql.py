@@ -7,8 +7,10 @@ from riskloom.plans.scoring_sql import SCORES
 
 def _auc(rows: str, groups: str, also: str = "") -> str:
     return f"""
-    SELECT {groups}, count(score) AS n_scored, count(score) FILTER (target = 1) AS n_defaults, {also}
-        (sum(mid_rank) FILTER (target = 1 AND score IS NOT NULL) - n_defaults * (n_defaults + 1) / 2)
+    SELECT {groups}, count(score) AS n_scored, count(score) FILTER (target = 1) AS n_defaults,
+        {also}
+        (sum(mid_rank) FILTER (target = 1 AND score IS NOT NULL)
+            - n_defaults * (n_defaults + 1) / 2)
             / nullif(n_defaults * (n_scored - n_defaults), 0) AS auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY {groups} ORDER BY score NULLS LAST)
@@ -66,7 +68,8 @@ records AS (
     WINDOW trees AS (PARTITION BY model_name, fold ORDER BY tree_no)
 ),
 bests AS (
-    SELECT *, max(step) FILTER (is_record) OVER (PARTITION BY model_name, fold ORDER BY step) AS best
+    SELECT *,
+        max(step) FILTER (is_record) OVER (PARTITION BY model_name, fold ORDER BY step) AS best
     FROM records
 ),
 stops AS (

@@ -23,7 +23,8 @@ def shap_values(spark: SparkSession, data_dir: str, model: str = SELECTOR) -> Da
     """Each used feature's exact contribution to each test application's log-odds."""
     data = DataFolder(spark, data_dir)
     ensemble = stored_model(data, model)
-    cells = shapley.shapley_cells(model_features(data.test, data.sides, [ensemble]), ensemble, [KEY])
+    table = model_features(data.test, data.sides, [ensemble])
+    cells = shapley.shapley_cells(table, ensemble, [KEY])
     return cells.withColumn("base_value", F.lit(shapley.base_value(ensemble)))
 
 
@@ -100,7 +101,9 @@ def _shapley_ranking(data: DataFolder) -> Ranking:
     return rank_features(features, scores)
 
 
-def _shuffle_each(data: DataFolder, metric: permutation.Metric, seed: int) -> permutation.Importance:
+def _shuffle_each(
+    data: DataFolder, metric: permutation.Metric, seed: int
+) -> permutation.Importance:
     ensemble = stored_model(data, SELECTOR)
     table = model_features(data.train, data.sides, [ensemble])
     return permutation.permutation_importance(table, ensemble, KEY, LABEL, seed, metric)

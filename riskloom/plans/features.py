@@ -53,6 +53,12 @@ def instalment_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(KEY, LOAN_KEY, "num_instalment", *payments.MARKS)
 
 
+def history_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier application with its categories as they are counted: text, gaps as MISSING."""
+    rows = DataFolder(spark, data_dir).table("applications_history")
+    return history.prepare_history(rows).select(KEY, LOAN_KEY, *history.CATEGORIES)
+
+
 def history_level_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -171,7 +171,7 @@ row_levels AS (
 ),
 levels AS (
     SELECT list(
-        {{category_no: category_no, level: level, feature: format('ah_{{}}_{{}}_count', category, level)}}
+        struct_pack(category_no, level, feature := concat_ws('_', 'ah', category, level, 'count'))
         ORDER BY category_no, level = 'MISSING', level
     ) AS ordered
     FROM (SELECT DISTINCT category, category_no, level FROM row_levels)
@@ -184,7 +184,8 @@ level_counts AS (
         FROM (SELECT application_number, (SELECT ordered FROM levels) AS ordered FROM history_sizes)
     )
     LEFT JOIN (
-        SELECT application_number, category_no, level, count(*) AS n_rows FROM row_levels GROUP BY ALL
+        SELECT application_number, category_no, level, count(*) AS n_rows
+        FROM row_levels GROUP BY ALL
     ) USING (application_number, category_no, level)
 )
 """
@@ -238,7 +239,9 @@ bare_cells AS (
     SELECT application_number, 5,
         1000 * list_position(['Canceled', 'Approved', 'All'], slice_name)
             + 10 * list_position([{each("'{0}'", _MEASURES)}], measure) + unnest(range(5)),
-        concat_ws('_', 'ah', slice_name, measure, unnest(['min', 'max', 'mean', 'nanmedian', 'var'])),
+        concat_ws(
+            '_', 'ah', slice_name, measure, unnest(['min', 'max', 'mean', 'nanmedian', 'var'])
+        ),
         NULL, unnest([min_value, max_value, mean_value, nanmedian_value, var_value])
     FROM ({history_by_slice("SELECT application_number FROM applications")})
 ),
@@ -278,6 +281,13 @@ SELECT application_number, prev_application_number, num_instalment, diff_days, d
 FROM marked
 """
 
+HISTORY_CATEGORIES = f"""
+WITH {STORED_INPUTS}, {HISTORY}
+SELECT application_number, prev_application_number,
+    {each("coalesce({0}::VARCHAR, 'MISSING') AS {0}", CATEGORIES)}
+FROM history
+"""
+
 HISTORY_LEVEL_COUNTS = f"""
 WITH {STORED_INPUTS}, {HISTORY}
 SELECT application_number, feature, n_rows FROM level_counts

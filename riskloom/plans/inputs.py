@@ -33,6 +33,6 @@ def model_features(
 
 
 def stored_model(data: DataFolder, name: str, model_path: str | None = None) -> Ensemble:
-    """A model from the table of trees at ``model_path``, by default the folder's ``model_trees``."""
+    """A model from the trees at ``model_path``, by default from the folder's ``model_trees``."""
     table = data.spark.read.parquet(model_path) if model_path else data.table("model_trees")
     return load_model(table, name)

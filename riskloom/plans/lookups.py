@@ -1,5 +1,7 @@
 """Jobs that enrich one table from another."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.profile import distinct_profiles
@@ -20,30 +22,24 @@ def payments_with_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application with the terms of its region and product; a missing key is a value too."""
-    data = DataFolder(spark, data_dir)
-    joined = lookup_join(
-        _with_region(data), data.table("region_terms"), _TERM_KEYS, match_nulls=True, max_key_rows=None
-    )
-    return joined.drop("amount_credit")
+    return _with_terms(DataFolder(spark, data_dir)).drop("amount_credit")
 
 
 def over_limit_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose credit exceeds the limit for their region and product."""
-    data = DataFolder(spark, data_dir)
-    return lookup_join(
-        _with_region(data),
-        data.table("region_terms"),
-        _TERM_KEYS,
-        match_nulls=True,
-        transform=_over_limit,
-        max_key_rows=None,
-    )
+    return _with_terms(DataFolder(spark, data_dir), transform=_over_limit)
 
 
-def _with_region(data: DataFolder) -> DataFrame:
-    profiles = distinct_profiles(data.table("client_profile"))
-    joined = data.applications.join(profiles, KEY, "left")
-    return joined.select(DATASET, KEY, *_TERM_KEYS, "amount_credit")
+def _with_terms(
+    data: DataFolder, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    profiles, terms = data.tables("client_profile", "region_terms")
+    located = data.applications.join(distinct_profiles(profiles), KEY, "left")
+    rows = located.select(DATASET, KEY, *_TERM_KEYS, "amount_credit")
+    # Spark broadcasts the terms while their files are small, and splits skewed partitions beyond.
+    return lookup_join(
+        rows, terms, _TERM_KEYS, match_nulls=True, transform=transform, max_key_rows=None
+    )
 
 
 def _over_limit(joined: DataFrame) -> DataFrame:

@@ -6,13 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.table import (
-    build_features,
-    features_of,
-    levels_of,
-    train_rows,
-    unlabelled_rows,
-)
+from riskloom.features.table import features_of, levels_of, train_rows, unlabelled_rows
 from riskloom.functions.sql import constants
 from riskloom.operators.bounded import local_table
 from riskloom.operators.cells import to_cells
@@ -36,13 +30,12 @@ from riskloom.transforms.stage import save_stage
 
 def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature is categorical or numeric, judged on the labelled applications."""
-    data = DataFolder(spark, data_dir)
-    table = build_features(data.train, data.sides)
+    table = labelled_features(DataFolder(spark, data_dir))
     columns = features_of(table)
     kinds = FeatureKinds(columns).fit(table)
     rows = [
-        (feature_name(c), number, "numeric" if c in kinds.numeric else "categorical", kinds.filled[c])
-        for number, c in enumerate(columns, 1)
+        (feature_name(column), number, kinds.kind_of(column), kinds.filled[column])
+        for number, column in enumerate(columns, 1)
     ]
     return local_table(spark, rows, "feature string, feature_no int, kind string, n_filled bigint")
 
@@ -50,7 +43,7 @@ def feature_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix_pca(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 15
 ) -> DataFrame:
-    """Fit the default transform on train, store the matrix of both datasets, return its components."""
+    """Fit the default transform on train and store the whole matrix; return its components."""
     table = all_features(DataFolder(spark, data_dir))
     model, stored = _store_matrix(table, components, output_folder(spark, output_dir))
     return stored.selectExpr(DATASET, KEY, *model.derived.outputs)

@@ -83,7 +83,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill gaps in earlier applications' amounts with exact training medians; stores the medians."""
+    """Fill gaps in the history's amounts with exact training medians; stores the medians."""
     data = DataFolder(spark, data_dir)
     history = data.table("applications_history").select(KEY, LOAN_KEY, *HISTORY_AMOUNTS)
     model = Imputer(HISTORY_AMOUNTS, "median").fit(rows_of_keys(history, data.train, [KEY]))

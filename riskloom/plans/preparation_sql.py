@@ -22,7 +22,8 @@ _COMMONEST = """coalesce(p.{0}, (
 _STANDARDISED = """(p.{0} - (SELECT avg({0}) FROM fitted)) / (
     SELECT CASE WHEN min({0}) = max({0}) THEN 1 ELSE stddev_pop({0}) END FROM fitted
 ) AS {0}"""
-_MEAN_FILLED = f"guarantor_salary total_salary amount_annuity days_on_last_job own_car_age {RATINGS}"
+_MEAN_FILLED = f"""guarantor_salary total_salary amount_annuity days_on_last_job own_car_age
+    {RATINGS}"""
 _SCALED = """flag_consent guarantor_salary total_salary amount_credit amount_annuity age
     days_on_last_job region_population"""
 

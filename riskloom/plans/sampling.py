@@ -31,7 +31,8 @@ def kfold_assign(
 def permute_column(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Shuffle the second outside rating across all profiles and leave the rest in place."""
     rating = "external_scoring_rating_2"
-    profiles = DataFolder(spark, data_dir).table("client_profile").select(KEY, "total_salary", rating)
+    data = DataFolder(spark, data_dir)
+    profiles = data.table("client_profile").select(KEY, "total_salary", rating)
     shuffled = splits.with_donors(checkpoint(distinct_profiles(profiles)), KEY, [KEY, rating], seed)
     return shuffled.selectExpr(
         *profiles.columns, f"donor.{KEY} AS donor_number", f"donor.{rating} AS shuffled_rating"

@@ -15,7 +15,7 @@ walk AS (
     UNION ALL
     SELECT application_number, tree_id,
         CASE WHEN coalesce(
-            coalesce(number_value, CASE WHEN section IS NULL AND has_history THEN 0 END) <= threshold,
+            CASE WHEN section IS NULL AND has_history THEN 0 ELSE number_value END <= threshold,
             list_contains(left_levels, text_value),
             missing_left
         ) THEN left_node ELSE right_node END
@@ -57,6 +57,15 @@ SELECT application_number, model_name, probability, (probability > 0.5)::INT AS
 FROM mean_scores SEMI JOIN test_applications USING (application_number)
 """
 
+FOLD_SCORE_SPREAD = f"""
+WITH RECURSIVE {STORED_INPUTS}, {SCORES}
+SELECT application_number, avg(probability) AS mean_probability,
+    min(probability) AS min_probability, max(probability) AS max_probability,
+    arg_max(probability, fold) AS last_fold_probability
+FROM fold_scores SEMI JOIN test_applications USING (application_number)
+WHERE model_name = 'final' GROUP BY ALL
+"""
+
 PORTFOLIO_EXPECTED_LOSS = f"""
 WITH RECURSIVE {STORED_INPUTS}, {SCORES}
 SELECT name_contract_type, region_code, count(*) AS n_applications,

@@ -1,18 +1,19 @@
 """The training jobs with a low tree limit, to try out a data folder before a full run.
 
-They use every row, every feature and all other settings of the full jobs, whose own limit is 2,000
-trees. The limit is above the patience, so early stopping can still cut a model short.
+They use every row, every feature and all other settings of the full jobs, whose own limits are
+2,000 trees for a model and 1,000 for the helper that ranks features. The limit here is above the
+patience, so early stopping can still cut a model short.
 """
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.boosting import BoostingSettings
 from riskloom.plans import credit_run, training
 
-SHORT = BoostingSettings(max_trees=60)
-_SHORT_RUN = replace(credit_run.DEFAULTS, model=SHORT)
+MAX_TREES = 60
+SHORT = replace(training.DEFAULTS, max_trees=MAX_TREES)
+_SHORT_RUN = credit_run.DEFAULTS.with_tree_limit(MAX_TREES)
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score_single_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job with expanded numerics, a fifth of the features, and one hold-out model."""
-    settings = replace(credit_run.SINGLE_MODEL, model=SHORT)
+    settings = credit_run.SINGLE_MODEL.with_tree_limit(MAX_TREES)
     return credit_run.train_and_score(spark, data_dir, settings=settings)
 
 

@@ -18,7 +18,7 @@ def write_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def write_predictions(predictions: DataFrame, output_dir: str) -> DataFrame:
-    """Store probabilities as CSV headed ``APPLICATION_NUMBER,TARGET`` and return the stored rows."""
+    """Store probabilities as CSV headed ``APPLICATION_NUMBER,TARGET``; return the stored rows."""
     path = f"{output_dir}/predictions.csv"
     rows = predictions.select(KEY, LABEL)
     rows.toDF(KEY.upper(), LABEL.upper()).write.mode("overwrite").csv(path, header=True)

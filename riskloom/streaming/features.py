@@ -18,13 +18,17 @@ from riskloom.sources.schemas import KEY
 from riskloom.streaming.runner import start_batches
 
 
-def follow_payments(stream: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def follow_payments(
+    stream: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the 16 payment features of every applicant current."""
     rows = stream.select(*payments.REQUIRED_COLUMNS)
     return _follow(rows, payments.payment_stats, output_dir, interval)
 
 
-def follow_history(stream: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def follow_history(
+    stream: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the row count and the 195 history statistics of every applicant current."""
     rows = stream.select(*history.REQUIRED_COLUMNS)
     return _follow(rows, history.history_stats, output_dir, interval)

@@ -26,7 +26,9 @@ def overdue_by_period(payments: DataFrame, period_days: int = PERIOD_DAYS) -> Da
     )
 
 
-def follow_overdue(stream: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def follow_overdue(
+    stream: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert the totals of every period that a batch changes.
 
     There is no watermark, since a payment may arrive years late. The state is one row per period.

@@ -26,7 +26,8 @@ def start_batches(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to ``handle``: every ``interval``, or without one until the input is used up."""
+    """Hand each batch to ``handle``: every ``interval``, or without one until caught up."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.trigger(**trigger)
     return writer.option("checkpointLocation", f"{output_dir}/offsets").start()

@@ -13,7 +13,7 @@ from riskloom.transforms.stage import Learner, Stage
 
 @dataclass(eq=False)
 class CorrelationFilterModel(Stage):
-    """Drops the columns whose ``strongest`` coefficient is above the threshold, keeping the order."""
+    """Drops the columns whose ``strongest`` coefficient is above the threshold."""
 
     strongest: Mapping[str, float]
     threshold: float

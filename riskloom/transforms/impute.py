@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Real
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,11 @@ class ImputerModel(Stage):
     def values_table(self, spark: SparkSession) -> DataFrame:
         """The fitted value of each column, as text or as a number."""
         rows = [
-            (column, None, float(value)) if isinstance(value, int | float) else (column, value, None)
+            (column, None, float(value)) if isinstance(value, Real) else (column, value, None)
             for column, value in self.values.items()
         ]
-        return local_table(spark, rows, "column_name string, text_value string, number_value double")
+        schema = "column_name string, text_value string, number_value double"
+        return local_table(spark, rows, schema)
 
 
 @dataclass(eq=False)

@@ -4,19 +4,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import finite
-from riskloom.functions.sql import array, double, quote
+from riskloom.functions.sql import double, quote
+from riskloom.operators.cells import finite_cells, number_cells
 from riskloom.operators.columns import number_columns, require_columns, with_columns
 from riskloom.operators.levels import category_texts
-from riskloom.operators.profiling import FEW_VALUES, distinct_estimate
+from riskloom.operators.profiling import FEW_VALUES
 from riskloom.transforms.stage import Learner, Stage
 
 MISSING_TEXT = "Missing"
 
-# A sketch of 16 entries is the smallest that still counts up to ten exactly.
-_SKETCH_PRECISION = 4
-
 
 @dataclass(eq=False)
 class FeatureKindsModel(Stage):
@@ -27,6 +26,10 @@ class FeatureKindsModel(Stage):
     filled: Mapping[str, int]
     missing: str = MISSING_TEXT
 
+    def kind_of(self, column: str) -> str:
+        """``numeric`` or ``categorical``."""
+        return "numeric" if column in self.numeric else "categorical"
+
     def _transform(self, frame: DataFrame) -> DataFrame:
         require_columns(frame, [*self.categorical, *self.numeric], "the feature table")
         numbers = {column: finite(double(quote(column))) for column in self.numeric}
@@ -41,12 +44,22 @@ class FeatureKinds(Learner):
     missing: str = MISSING_TEXT
 
     def _fit(self, frame: DataFrame) -> FeatureKindsModel:
-        stored_as_number = set(number_columns(frame))
-        numbers = [column for column in self.columns if column in stored_as_number]
-        distinct, filled = frame.selectExpr(
-            array(distinct_estimate(frame.schema[c], _SKETCH_PRECISION) for c in numbers) + " AS d",
-            array(f"count({quote(column)})" for column in self.columns) + " AS f",
-        ).collect()[0]
-        numeric = [column for column, count in zip(numbers, distinct) if count >= FEW_VALUES]
-        categorical = [column for column in self.columns if column not in numeric]
-        return FeatureKindsModel(categorical, numeric, dict(zip(self.columns, filled)), self.missing)
+        """Each value sets one of 64 bits. Ten set bits prove ten distinct values, without a shuffle
+        of the values; only the few columns that set fewer are then counted exactly."""
+        numbers = set(number_columns(frame))
+        values = [
+            double(quote(column)) if column in numbers else f"nvl2({quote(column)}, 0D, NULL)"
+            for column in self.columns
+        ]
+        bits = "bit_count(bit_or(shiftleft(1L, int(xxhash64(value + 0D) & 63))))"
+        screened = finite_cells(frame, values).groupBy("slot").agg(F.count("*"), F.expr(bits))
+        filled, distinct = dict.fromkeys(self.columns, 0), dict.fromkeys(self.columns, 0)
+        for slot, n_filled, at_least in screened.collect():
+            filled[self.columns[slot]], distinct[self.columns[slot]] = n_filled, at_least
+
+        if unsure := [c for c in self.columns if c in numbers and distinct[c] < FEW_VALUES]:
+            counted = number_cells(frame, unsure).distinct().groupBy("slot").count()
+            distinct |= {unsure[slot]: count for slot, count in counted.collect()}
+        numeric = [column for column in self.columns if distinct[column] >= FEW_VALUES]
+        categorical = [column for column in self.columns if distinct[column] < FEW_VALUES]
+        return FeatureKindsModel(categorical, numeric, filled, self.missing)

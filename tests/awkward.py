@@ -1,4 +1,4 @@
-"""Awkward rows for every table. All of them, the broken CSV lines too, are made up for the tests."""
+"""Awkward rows for every table. All of them, broken CSV lines too, are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path

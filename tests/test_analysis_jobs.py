@@ -68,7 +68,7 @@ def test_axes_fitted_on_train_are_replayed_on_test(spark, data_dir, feature_rows
     np.testing.assert_allclose([row[2:] for row in rows], (inputs - train.mean(0)) @ axes.T, 1e-6)
 
 
-def test_the_scaled_chain_matches_numpy_and_can_be_reloaded(spark, data_dir, feature_rows, tmp_path):
+def test_the_scaled_chain_matches_numpy_and_reloads(spark, data_dir, feature_rows, tmp_path):
     result = preparation.scaled_pca_features(spark, data_dir, str(tmp_path))
     chain = PipelineModel.load(str(tmp_path / "chain"))
     profiles = clean_profiles(spark.read.parquet(f"{data_dir}/client_profile.parquet"))
@@ -76,7 +76,8 @@ def test_the_scaled_chain_matches_numpy_and_can_be_reloaded(spark, data_dir, fea
     assert_same_rows(chain.transform(profiles).select(*result.columns), result)
 
     given = by_key(profiles.select(KEY, *profiles.columns[-16:]))
-    values, is_train = np.array([*given.values()], float), [k in feature_rows["train"] for k in given]
+    values = np.array([*given.values()], float)
+    is_train = [key in feature_rows["train"] for key in given]
     centred = np.nan_to_num(values - np.nanmean(values[is_train], axis=0))
     scaled = centred / centred[is_train].std(axis=0)
     scores = by_key(result)
@@ -121,13 +122,15 @@ def test_the_narrowed_table_follows_the_ranking(spark, data_dir, feature_rows, s
     assert len(cells) == 20 * len(feature_rows["test"])
     for key, feature, rank, text, number in cells:
         assert ranking[rank - 1].feature == feature
-        assert (number if text is None else text) == pytest.approx(feature_rows["test"][key][feature])
+        value = number if text is None else text
+        assert value == pytest.approx(feature_rows["test"][key][feature])
 
 
 def test_shuffling_jobs(spark, data_dir, duck, feature_rows, selector):
     labelled = dict(duck.sql(f"SELECT {KEY}, target FROM train_applications").fetchall())
     labels = np.array(list(labelled.values()))
-    scores = np.array([plain_trees.probability(selector, feature_rows["train"][k]) for k in labelled])
+    train = feature_rows["train"]
+    scores = np.array([plain_trees.probability(selector, train[key]) for key in labelled])
 
     rows = explanation.permutation_importance(spark, data_dir).collect()
     assert len(rows) == len(feature_rows["train"][1])
@@ -141,10 +144,12 @@ def test_shuffling_jobs(spark, data_dir, duck, feature_rows, selector):
 
 
 def test_estimated_medians_are_exact_for_ordinary_applicants(spark, data_dir, duck):
-    paid = """SELECT application_number, count(amount) AS n_values, median(amount) AS amt_payment_median
-        FROM (SELECT *, CASE WHEN isfinite(amt_payment) THEN amt_payment END AS amount FROM payments)
+    paid = """
+        SELECT application_number, count(amount) AS n_values, median(amount) AS amt_payment_median
+        FROM (SELECT *, if(isfinite(amt_payment), amt_payment, NULL) AS amount FROM payments)
         WHERE application_number IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(features.approx_payment_medians(spark, data_dir), duck.sql(paid).to_arrow_table())
+    expected = duck.sql(paid).to_arrow_table()
+    assert_same_rows(features.approx_payment_medians(spark, data_dir), expected)
 
     estimates = {row[0]: row for row in features.approx_history_medians(spark, data_dir).collect()}
     exact = duck.sql(streams_sql.HISTORY_STATS).fetchall()
@@ -158,7 +163,8 @@ def test_sketched_fill_values_lie_at_the_middle(spark, data_dir, feature_rows, n
     fills = by_key(matrices.approx_impute_median(spark, data_dir, str(tmp_path)))
     assert list(fills) == numeric
     for feature, (n, n_gaps, value) in fills.items():
-        values = sorted(r[feature] for r in feature_rows["train"].values() if r[feature] is not None)
+        column = (row[feature] for row in feature_rows["train"].values())
+        values = sorted(value for value in column if value is not None)
         low, high = values[max(1, math.floor(0.499 * n)) - 1], values[math.floor(0.501 * n)]
         assert (n, n_gaps) == (len(values), 153 - len(values))
         assert value == pytest.approx(np.clip(value, low, high))

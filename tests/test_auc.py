@@ -3,7 +3,7 @@ import pytest
 
 from riskloom.models.stopping import early_stop
 from riskloom.operators.auc import approx_roc_auc, roc_auc
-from riskloom.operators.auc_series import series_auc
+from riskloom.operators.auc_series import column_auc, series_auc
 from tests.support import INF, NAN, by_key, pairwise_auc, table
 
 SCHEMA = "name string, label int, score double"
@@ -71,11 +71,25 @@ def test_series_auc_does_not_depend_on_its_ranges(scored, cases, max_range_rows)
     labels, scores = cases
     measured = series_auc(scored.where("name = 'smooth'"), three_series, 3, 600, max_range_rows)
     assert dict(measured.select("series", "auc").collect()) == pytest.approx(
-        {0: pairwise_auc(labels, scores["smooth"]), 1: pairwise_auc(labels, scores["tied"]), 2: 0.5},
+        {
+            0: pairwise_auc(labels, scores["smooth"]),
+            1: pairwise_auc(labels, scores["tied"]),
+            2: 0.5,
+        },
         abs=1e-12,
     )
 
 
+def test_columns_are_compared_at_nine_significant_digits(spark):
+    rows = [
+        (1, 0.1 + 0.2, 123456789012.0, -9.9999999996, 1e-10, 1.00000001, None),
+        (0, 0.3, 123456789000.0, -10.0, -0.0, 1.0, 1.0),
+    ]
+    frame = table(spark, rows, ", ".join(["label int", *(f"{name} double" for name in "abcdef")]))
+    measured = sorted(column_auc(frame, "label", list("abcdef")).collect())
+    assert [row.auc for row in measured] == [0.5, 0.5, 0.5, 0.5, 1, None]
+
+
 @pytest.mark.parametrize(
     ("curve", "stop"),
     [

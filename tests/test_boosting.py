@@ -6,6 +6,7 @@ import pytest
 from riskloom.models.binning import fit_bins
 from riskloom.models.boosting import BoostingSettings, Trial, fit_boosters
 from riskloom.models.classifier import BoostedClassifier, BoostedClassifierModel
+from riskloom.models.passes import TrainingRows
 from riskloom.models.selection import FeatureSelector, kept_count, rank_features
 from riskloom.models.validation import metrics_table, validate_on_holdout
 from tests import plain_trees
@@ -64,7 +65,8 @@ def test_the_curves_are_those_of_the_exported_trees(fit, rows):
         some = [row for row in rows if row["id"] % 3 in parts]
         for count in range(1, len(fit.trees) + 1):
             margins = [round(plain_trees.margin(fit.trees[:count], row), 12) for row in some]
-            assert curve[count - 1] == pytest.approx(pairwise_auc([r["label"] for r in some], margins))
+            expected = pairwise_auc([row["label"] for row in some], margins)
+            assert curve[count - 1] == pytest.approx(expected)
 
 
 def test_every_leaf_is_a_penalised_newton_step_on_its_own_rows(fit, rows):
@@ -93,7 +95,8 @@ def test_the_first_split_is_the_best_of_all_thresholds(frame, rows):
 
     def gain(rule):
         feature, threshold, missing_left = rule
-        left = np.array([missing_left if r[feature] is None else r[feature] <= threshold for r in rows])
+        values = np.array([row[feature] for row in rows], float)
+        left = np.where(np.isnan(values), missing_left, values <= threshold)
         sides = (labels[left], labels[~left])
         return sum((side - p).sum() ** 2 / (len(side) * p * (1 - p) + stump.l2) for side in sides)
 
@@ -115,6 +118,18 @@ def test_the_model_is_identical_however_the_rows_are_sharded(frame, fit, shard_r
     assert fits[1] == fit
 
 
+def test_losing_the_cached_rows_changes_nothing(frame, fit, monkeypatch):
+    answer = TrainingRows.answer
+
+    def forgetful(self, orders, *arguments):
+        if len(orders[0][2]) % 4 == 3:
+            self.release()
+        return answer(self, orders, *arguments)
+
+    monkeypatch.setattr(TrainingRows, "answer", forgetful)
+    assert fit_boosters(frame, "label", "id % 3", [TRIAL], SETTINGS, True) == [fit]
+
+
 def test_training_stops_when_patience_runs_out(frame):
     settings = replace(SETTINGS, max_trees=2000, patience=3)
     (fit,) = fit_boosters(frame, "label", "id % 3", [TRIAL._replace(columns=["noise"])], settings)
@@ -185,7 +200,8 @@ def test_selectors_keep_the_planted_signals(frame, method):
 
 
 def test_an_unlimited_permutation_selector_keeps_the_original_order(frame):
-    selector = FeatureSelector("id", "label", "permutation", settings=replace(SETTINGS, max_trees=2))
+    settings = replace(SETTINGS, max_trees=2)
+    selector = FeatureSelector("id", "label", "permutation", settings=settings)
     assert selector.fit(frame).kept == FEATURES
 
 

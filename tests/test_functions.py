@@ -56,7 +56,8 @@ def test_row_statistics_of_no_columns(spark):
 
 def test_undefined_arithmetic_is_null(spark):
     expansions = [f("a") for f in (scalars.square_root, scalars.log2, scalars.square)]
-    results = evaluate(spark, [(4,), (0,), (-1,), (2.0**600,)], *expansions, scalars.ratio("8", "a"))
+    rows = [(4,), (0,), (-1,), (2.0**600,)]
+    results = evaluate(spark, rows, *expansions, scalars.ratio("8", "a"))
     assert results[:3] == [(2, 2, 16, 2), (0, None, 0, None), (None, None, 1, -8)]
     assert results[3][2] is None
     assert evaluate(spark, [(NAN,), (INF,), (-INF,)], scalars.finite("a")) == [(None,)] * 3
@@ -69,12 +70,6 @@ def test_magnitude_codes_follow_the_order_of_values(spark):
     assert len(set(codes)) == len(values) - 1
 
 
-def test_rounding_to_significant_digits(spark):
-    values = [0.1 + 0.2, 123456789012.0, -9.9999999996, 1e-10, 0.0]
-    rounded = evaluate(spark, [(v,) for v in values], scalars.round_significant("a", 9, 1e-9))
-    assert rounded == [(0.3,), (123456789000.0,), (-10.0,), (0.0,), (0.0,)]
-
-
 def test_constants_and_names_survive_the_parser(spark):
     values = [HOSTILE_TEXT, "", "a b", "--", None, True, -3, 2**63 - 1, -1e-7, 5e-324, -INF]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

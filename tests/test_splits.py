@@ -28,7 +28,13 @@ def test_stratified_sizes_are_exact(spark, size, positives, train):
 
 @pytest.mark.parametrize(
     ("size", "expected"),
-    [(105, (73, 22, 10)), (90, (63, 18, 9)), (3, (2, 1, 0)), (0, (0, 0, 0)), (50_001, (35_000, 10_001, 5_000))],
+    [
+        (105, (73, 22, 10)),
+        (90, (63, 18, 9)),
+        (3, (2, 1, 0)),
+        (0, (0, 0, 0)),
+        (50_001, (35_000, 10_001, 5_000)),
+    ],
 )
 def test_holdout_sizes_are_exact(spark, size, expected):
     counts = sizes(splits.holdout_split(labelled(spark, size), "id", seed=1), "split_name")

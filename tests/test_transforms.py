@@ -46,7 +46,8 @@ def test_imputer_fills_only_gaps(spark, strategy, value):
 
 def test_the_most_frequent_value_keeps_its_type_and_digits(spark):
     rows = [("\U0001f600", 2**53 + 1), ("￮", 2**53 + 1), (None, 2**53)]
-    model = Imputer(["text", "big"], "most_frequent").fit(table(spark, rows, "text string, big long"))
+    frame = table(spark, rows, "text string, big long")
+    model = Imputer(["text", "big"], "most_frequent").fit(frame)
     assert model.values == {"text": "￮", "big": 2**53 + 1}
 
 
@@ -70,10 +71,12 @@ def test_label_codes_follow_code_points_however_they_are_looked_up(
 
 
 def test_one_hot_columns_tell_levels_apart_by_case(mixed):
-    encoded = OneHotEncoder(["text"]).fit(mixed.where("id < 4")).transform(mixed.select("id", "text"))
+    texts = mixed.select("id", "text")
+    encoded = OneHotEncoder(["text"]).fit(texts.where("id < 4")).transform(texts)
     assert encoded.columns[2:] == ["text_^B", "text_a", "text_b", "text_^M^I^S^S^I^N^G"]
     rows = by_key(encoded.drop("text"))
-    assert (rows[0], rows[2], rows[3], rows[4]) == ((0, 0, 1, 0), (0, 0, 0, 1), (1, 0, 0, 0), (0,) * 4)
+    assert (rows[0], rows[2], rows[3]) == ((0, 0, 1, 0), (0, 0, 0, 1), (1, 0, 0, 0))
+    assert rows[4] == (0, 0, 0, 0)
 
 
 def test_too_many_levels_are_an_error_and_not_a_cut(mixed):
