@@ -23,6 +23,13 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES else frame
 
 
+def is_small(frame: DataFrame, max_rows: int = 10_000) -> bool:
+    """Whether a table may be broadcast. A long one is not read to its end to find out."""
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(frame.columns)}"
+    sizes = collect_at_most(frame.selectExpr(row_bytes), max_rows)
+    return sizes is not None and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

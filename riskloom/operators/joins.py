@@ -1,19 +1,22 @@
 """Lookups into side tables, and the key checks that keep them balanced."""
 
+import heapq
 from collections.abc import Callable, Sequence
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal, quote, quoted
-from riskloom.operators.bounded import collect_at_most, local_table
+from riskloom.functions.sql import quote, quoted
+from riskloom.operators.bounded import collect_at_most, is_small, local_table
 from riskloom.operators.columns import columns_except, require_columns
 from riskloom.sources.workspace import checkpoint
 
 MAX_KEY_ROWS = 100_000
 MAX_BROADCAST_KEYS = 200_000
-MAX_PUSHED_KEYS = 500
+MAX_PUSHED_RANGES = 64
+_KEY_CELLS = 4_096
 
 
 class HotKeys(NamedTuple):
@@ -48,17 +51,21 @@ def rows_of_keys(
 
 
 def key_filter(wanted: DataFrame, key: str) -> str:
-    """A predicate that every wanted key meets, for files sorted by key to skip pages with.
+    """A few ranges that cover the wanted integer keys, for key-sorted files to skip pages by.
 
-    It lists the keys if they are few, and otherwise gives their range. It only prunes a scan: the
-    exact restriction is the caller's join.
+    The ranges leave out the widest gaps between the keys. They only prune a scan: the exact
+    restriction is the caller's join.
     """
-    keys = wanted.select(key).dropna()
-    few = collect_at_most(keys.distinct(), MAX_PUSHED_KEYS)
-    if few is None:
-        low, high = keys.agg(F.min(key), F.max(key)).first()
-        return f"{quote(key)} >= {literal(low)} AND {quote(key)} <= {literal(high)}"
-    return f"{quote(key)} IN ({', '.join(literal(row[0]) for row in few)})" if few else "false"
+    column, keys = quote(key), wanted.select(key).dropna()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return "false"
+    cell = F.expr(f"{column} DIV {(high - low) // _KEY_CELLS + 1}")
+    spans = sorted(row[1:] for row in keys.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = ((before[1], after[0]) for before, after in pairwise(spans))
+    widest = heapq.nlargest(MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ranges = batched(sorted([low, *chain(*widest), high]), 2)
+    return " OR ".join(f"({column} >= {first} AND {column} <= {last})" for first, last in ranges)
 
 
 def lookup_join(
@@ -67,14 +74,13 @@ def lookup_join(
     keys: Sequence[str],
     match_nulls: bool = False,
     transform: Callable[[DataFrame], DataFrame] | None = None,
-    max_key_rows: int | None = MAX_KEY_ROWS,
+    max_key_rows: int = MAX_KEY_ROWS,
 ) -> DataFrame:
     """Left-join a side table, then apply the caller's ``transform``, if any, to the result.
 
     Repeated keys multiply rows. Other columns that both tables have get the suffixes ``_x`` and
-    ``_y``. With ``match_nulls`` a null key is a value like any other. A key with over
-    ``max_key_rows`` rows on either side is salted; ``None`` skips that check and leaves skew to
-    adaptive execution, which suits a side table that Spark finds small enough to broadcast.
+    ``_y``. With ``match_nulls`` a null key is a value like any other. A side table that measures
+    small is broadcast. Otherwise keys with over ``max_key_rows`` rows on either side are salted.
     """
     require_columns(frame, keys, "the table to enrich")
     require_columns(side, keys, "the side table")
@@ -85,8 +91,8 @@ def lookup_join(
     if not match_nulls:
         right = right.where(" AND ".join(f"{key} IS NOT NULL" for key in quoted(keys)))
     output = quoted([*left.columns, *columns_except(right, *keys)])
-    if max_key_rows is None:
-        joined = _left_join(left, right, keys)
+    if is_small(right):
+        joined = _left_join(left, F.broadcast(right), keys)
     else:
         joined = _salted_left_join(left, right, keys, max_key_rows)
     result = joined.select(*output)

@@ -17,7 +17,6 @@ from riskloom.operators.auc import approx_roc_auc, roc_auc
 from riskloom.operators.auc_series import column_auc
 from riskloom.operators.bounded import local_table
 from riskloom.operators.cells import feature_of_slot, number_cells
-from riskloom.operators.joins import lookup_join
 from riskloom.plans.inputs import labelled_features, model_features, stored_model
 from riskloom.plans.matrices import numeric_features
 from riskloom.sources.schemas import KEY, LABEL, RATINGS
@@ -74,11 +73,14 @@ def model_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
             "cp_region_code AS region_code", LABEL, PROBABILITY
         )
     )
-    segment = ["region_code"]
-    means = scored.groupBy(*segment).agg(F.avg(PROBABILITY).alias("mean_probability"))
-    measured = roc_auc(scored, LABEL, PROBABILITY, segment)
-    both = lookup_join(measured, means, segment, match_nulls=True, max_key_rows=None)
-    return both.selectExpr(*segment, *_FIGURES[:2], "mean_probability", "auc")
+    means = scored.groupBy(F.expr("region_code AS region")).agg(
+        F.avg(PROBABILITY).alias("mean_probability")
+    )
+    return (
+        roc_auc(scored, LABEL, PROBABILITY, ["region_code"])
+        .join(means, F.expr("region_code <=> region"))
+        .selectExpr("region_code", *_FIGURES[:2], "mean_probability", "auc")
+    )
 
 
 def early_stopping_curve(

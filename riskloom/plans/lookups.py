@@ -36,10 +36,7 @@ def _with_terms(
     profiles, terms = data.tables("client_profile", "region_terms")
     located = data.applications.join(distinct_profiles(profiles), KEY, "left")
     rows = located.select(DATASET, KEY, *_TERM_KEYS, "amount_credit")
-    # Spark broadcasts the terms while their files are small, and splits skewed partitions beyond.
-    return lookup_join(
-        rows, terms, _TERM_KEYS, match_nulls=True, transform=transform, max_key_rows=None
-    )
+    return lookup_join(rows, terms, _TERM_KEYS, match_nulls=True, transform=transform)
 
 
 def _over_limit(joined: DataFrame) -> DataFrame:

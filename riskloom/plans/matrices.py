@@ -147,6 +147,6 @@ def _store_matrix(
         spark,
         lambda: write_table(model.transform(table), output_dir, "model_matrix"),
         lambda: write_table(levels_table(spark, levels_of(table)), output_dir, "levels"),
-        lambda: save_stage(model, output_dir, "transform"),
+        lambda: save_stage(spark, model, output_dir, "transform"),
     )
     return model, stored

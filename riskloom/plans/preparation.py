@@ -105,7 +105,7 @@ def scaled_pca_features(
         PrincipalComponents(columns, components, fill_value=0.0),
     ]
     chain = Pipeline(stages=stages).fit(checkpoint(profiles.join(data.train, KEY, "left_semi")))
-    save_stage(chain, output_folder(spark, output_dir), "chain")
+    save_stage(spark, chain, output_folder(spark, output_dir), "chain")
     return chain.transform(profiles).selectExpr(KEY, *chain.stages[-1].outputs)
 
 

@@ -1,5 +1,6 @@
 """The shared folder that holds checkpoints, and outputs for which no location was given."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -7,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _FIRST_USE = threading.Lock()
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|(metadata|stages)$")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, on any file system that Spark can read."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path itself if it is free or holds an earlier output; anything else is never replaced."""
+    found = _statuses(spark, path)
+    names = (entry.getPath().getName() for entry in _statuses(spark, f"{path}/*"))
+    if found and (found[0].isFile() or not all(map(_WRITTEN_BY_SPARK.match, names))):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    return path
+
+
+def _statuses(spark: SparkSession, pattern: str) -> list:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return list(file_system.globStatus(path) or [])

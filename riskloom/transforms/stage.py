@@ -9,9 +9,10 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.bounded import local_table
+from riskloom.sources.workspace import replaceable
 
 
 class Learner(Estimator):
@@ -44,9 +45,9 @@ class Stage(Transformer, MLWritable, MLReadable):
         return cls(**state)
 
 
-def save_stage(stage: MLWritable, output_dir: str, name: str) -> None:
+def save_stage(spark: SparkSession, stage: MLWritable, output_dir: str, name: str) -> None:
     """Save a fitted stage or chain inside a job's output location; a rerun replaces it."""
-    stage.write().overwrite().save(f"{output_dir}/{name}")
+    stage.write().overwrite().save(replaceable(spark, f"{output_dir}/{name}"))
 
 
 class _StageWriter(MLWriter):

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from riskloom.features.profile import clean_profiles
 from riskloom.models.trees import load_model, used_features
 from riskloom.operators import profiling
+from riskloom.operators.columns import feature_name
 from riskloom.plans import (
     audits,
     audits_sql,
@@ -21,6 +22,7 @@ from riskloom.plans import (
     preparation,
     streams_sql,
 )
+from riskloom.session import run_together
 from riskloom.sources.schemas import KEY
 from tests import plain_trees
 from tests.support import assert_same_rows, by_key, pairwise_auc
@@ -85,6 +87,28 @@ def test_the_scaled_chain_matches_numpy_and_reloads(spark, data_dir, feature_row
     np.testing.assert_allclose([scores[key] for key in given], expected, atol=1e-9)
 
 
+def test_stored_tables_agree_with_what_their_jobs_return(spark, data_dir, tmp_path):
+    cells, decisions, curve = run_together(
+        spark,
+        lambda: matrices.model_matrix_expanded(spark, data_dir, str(tmp_path)).where(f"{KEY} = 3"),
+        lambda: matrices.drop_correlated(spark, data_dir, str(tmp_path)).collect(),
+        lambda: evaluation.early_stopping_curve(spark, data_dir, str(tmp_path)).collect(),
+    )
+    matrix, reduced, trees = (
+        spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        for name in ("model_matrix", "reduced_features", "stopped_model_trees")
+    )
+    row = dict(zip(map(feature_name, matrix.columns), matrix.where(f"{KEY} = 3").first()))
+    for _, feature, text, number, *expanded in cells.collect():
+        assert row[feature] in ([number, str(number)] if text is None else [text])
+        assert [row.get(f"{feature}_{suffix}") for suffix in ("sqrt", "log2", "square")] == expanded
+
+    kept = [decision.feature for decision in decisions if not decision.dropped]
+    assert [feature_name(column) for column in reduced.columns[3:]] == kept
+    last_trees = trees.groupBy("model_name", "fold").max("tree_no").collect()
+    assert sorted(map(tuple, last_trees)) == [point[:3] for point in curve if point.is_best]
+
+
 def test_shapley_values_of_the_stored_model(spark, data_dir, feature_rows, selector):
     rows = explanation.shap_values(spark, data_dir).collect()
     values = {key: {} for key in feature_rows["test"]}
