@@ -4,7 +4,6 @@ Spark's CSV reader repairs broken quoting and accepts numbers such as ``15d``. A
 be judged line by line instead, so these rules are stated as regular expressions.
 """
 
-from riskloom.functions.scalars import finite
 from riskloom.functions.sql import literal
 
 # The spellings of a missing value.
@@ -39,9 +38,3 @@ def fits(field: str, data_type: str) -> str:
         return f"({field} RLIKE {literal(_NUMBER)})"
     in_range = f"({field} IS NULL OR try_cast({field} AS {data_type}) IS NOT NULL)"
     return f"({field} RLIKE {literal(_INTEGER)} AND {in_range})"
-
-
-def typed(field: str, data_type: str) -> str:
-    """The value of a field that fits its type. Infinities load as null."""
-    value = f"try_cast({field} AS {data_type})"
-    return finite(value) if data_type == "double" else value

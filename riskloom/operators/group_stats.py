@@ -135,9 +135,9 @@ class _Layout:
     def place_of(self, stat: Stat) -> str:
         for column, members in self.mergeable.items():
             if stat in members:
-                return f"{column}[{members.index(stat)}]"
+                return f"get({column}, {members.index(stat)})"
         column, _, values = next(part for part in self.slices if part.where == stat.where)
-        return f"{column}[{values.index(stat.value)}][{SUMMARY.index(stat.function)}]"
+        return f"get(get({column}, {values.index(stat.value)}), {SUMMARY.index(stat.function)})"
 
 
 def _only_where(condition: str | None, value: str) -> str:

@@ -1,18 +1,21 @@
 """Running totals and ranks over a whole table, without a window that holds it all.
 
-Rows are cut into ordered buckets. Each bucket is totalled on its own and shifted by the sum of the
-buckets before it, so the only window that spans a group runs over one row per bucket.
+Rows are cut into ordered buckets. Each bucket is counted on its own and shifted by the total of the
+buckets before it.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, quote
+from riskloom.operators.bounded import local_table
 from riskloom.sources.workspace import checkpoint
 
-_DRAW_BUCKET_BITS = 16
+_BUCKET_BITS = 12
+DRAW_BUCKETS = 2**_BUCKET_BITS
 
 
 def random_draw(key: str, seed: int, purpose: str) -> str:
@@ -20,19 +23,25 @@ def random_draw(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64({literal(f'{purpose}:{seed}')}, {quote(key)})"
 
 
-def draw_bucket(draw: str, bits: int) -> str:
-    """One of ``2 ** bits`` equally likely, ordered ranges of draws."""
-    return f"shiftright({draw}, {64 - bits})"
+def draw_bucket(draw: str) -> str:
+    """One of ``DRAW_BUCKETS`` equally likely, ordered ranges of draws."""
+    return f"shiftright({draw}, {64 - _BUCKET_BITS})"
 
 
 def random_rank(frame: DataFrame, key: str, seed: int, purpose: str, name: str) -> DataFrame:
     """Number the rows from 1 in a random order that depends only on the unique key and the seed."""
     draw = random_draw(key, seed, purpose)
-    bucket = draw_bucket(draw, _DRAW_BUCKET_BITS)
-    drawn = frame.selectExpr("*", f"{draw} AS _draw", f"{bucket} AS _bucket")
-    # One row per bucket, so at most 65,536 whatever the size of the table.
-    offsets = F.broadcast(_offsets(drawn, [], "1"))
-    return _add_total(drawn, offsets, [], ["_draw", key], "1", name).drop("_draw")
+    drawn = frame.selectExpr("*", f"{draw} AS _draw", f"{draw_bucket(draw)} AS _bucket")
+    # At most DRAW_BUCKETS rows, whatever the size of the table.
+    sizes = dict(sorted(drawn.groupBy("_bucket").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = local_table(frame.sparkSession, starts, "_bucket bigint, _offset bigint")
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_draw", key))
+    return (
+        drawn.join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, F.col("_offset") + place)
+        .drop("_draw", "_bucket", "_offset")
+    )
 
 
 def running_total(
@@ -42,24 +51,10 @@ def running_total(
     ranged = frame.repartitionByRange(*groups, *order)
     # Range bounds are sampled, so they are fixed in a checkpoint before two branches use them.
     bucketed = checkpoint(ranged.withColumn("_bucket", F.spark_partition_id()))
-    return _add_total(bucketed, _offsets(bucketed, groups, weight), groups, order, weight, name)
-
-
-def _offsets(bucketed: DataFrame, groups: Sequence[str], weight: str) -> DataFrame:
-    totals = bucketed.groupBy(*groups, "_bucket").agg(F.expr(f"sum({weight}) AS _total"))
-    so_far = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_bucket"))
-    return totals.select(*groups, "_bucket", (so_far - F.col("_total")).alias("_offset"))
-
-
-def _add_total(
-    bucketed: DataFrame,
-    offsets: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    weight: str,
-    name: str,
-) -> DataFrame:
     bucket = [*groups, "_bucket"]
+    totals = bucketed.groupBy(*bucket).agg(F.expr(f"sum({weight}) AS _total"))
+    so_far = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    offsets = totals.select(*bucket, (so_far - F.col("_total")).alias("_offset"))
     within = Window.partitionBy(*bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(F.expr(weight)).over(within)
     return bucketed.join(offsets, bucket).withColumn(name, total).drop("_bucket", "_offset")

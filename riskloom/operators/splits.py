@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import constants, literal, quote, quoted
 from riskloom.operators.bounded import collect_at_most
 from riskloom.operators.columns import with_columns
-from riskloom.operators.ranking import draw_bucket, random_draw, random_rank
+from riskloom.operators.ranking import DRAW_BUCKETS, draw_bucket, random_draw, random_rank
 
 SPLIT = "split_name"
 FOLD = "fold"
 
-_BUCKET_BITS = 12
 _MAX_STRATA = 100
 
 # From the number of rows in each stratum to the sizes of that stratum's parts, in order.
@@ -106,14 +105,17 @@ def apportion(seats: int, sizes: Mapping[Any, int]) -> dict[Any, int]:
 def _unstratified(
     frame: DataFrame, key: str, draw: str, sizes: Callable[[int], Sequence[int]]
 ) -> str:
-    return _part_number(frame, key, draw, "0", lambda all_: {s: sizes(n) for s, n in all_.items()})
+    def of_whole(totals: Mapping[Any, int]) -> dict[Any, Sequence[int]]:
+        return {stratum: sizes(total) for stratum, total in totals.items()}
+
+    return _part_number(frame, key, draw, "0", of_whole)
 
 
 def _part_number(frame: DataFrame, key: str, draw: str, stratum: str, sizes: _Sizes) -> str:
     """The expression for a row's part, from 0: the number of cuts that come before it."""
     draws = frame.selectExpr(
         f"{stratum} AS _stratum",
-        f"{draw_bucket(draw, _BUCKET_BITS)} AS _bucket",
+        f"{draw_bucket(draw)} AS _bucket",
         f"{draw} AS _draw",
         f"{quote(key)} AS _key",
     )
@@ -139,7 +141,7 @@ def _part_number(frame: DataFrame, key: str, draw: str, stratum: str, sizes: _Si
 
 def _bucket_sizes(draws: DataFrame) -> dict[Any, dict[int, int]]:
     counts = draws.groupBy("_stratum", "_bucket").count()
-    rows = collect_at_most(counts, _MAX_STRATA * 2**_BUCKET_BITS)
+    rows = collect_at_most(counts, _MAX_STRATA * DRAW_BUCKETS)
     histograms: dict[Any, dict[int, int]] = defaultdict(dict)
     for value, bucket, size in rows or []:
         histograms[value][bucket] = size

@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.table import build_features, features_of
+from riskloom.features.table import features_of
 from riskloom.operators import profiling
+from riskloom.plans.inputs import all_features
 from riskloom.sources.schemas import DATASET, KEY
 from riskloom.sources.tables import INPUT_TABLES, DataFolder
 
@@ -41,8 +42,7 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature in train and in test: fill counts, ranges, means and unseen categories."""
-    data = DataFolder(spark, data_dir)
-    table = build_features(data.applications, data.sides)
+    table = all_features(DataFolder(spark, data_dir))
     return profiling.compare_datasets(table, features_of(table), DATASET, ["train", "test"])
 
 

@@ -27,9 +27,9 @@ walk AS (
 ),
 margins AS MATERIALIZED (
     SELECT application_number, model_name, fold, tree_no,
-        (sum(leaf_value::DECIMAL(38, 24)) OVER (
+        sum(leaf_value) OVER (
             PARTITION BY application_number, model_name, fold ORDER BY tree_no
-        ))::DOUBLE AS margin
+        ) AS margin
     FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN model_trees USING (tree_id)
     WHERE feature IS NULL
 ),

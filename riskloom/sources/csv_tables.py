@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import csv_fields
 from riskloom.functions.sql import array, literal, quote, quoted
-from riskloom.operators.columns import lowercase_columns, with_columns
+from riskloom.operators.columns import lowercase_columns, scrub_non_finite, with_columns
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -24,8 +24,8 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
         fields = text.selectExpr(f"posexplode({array(quoted(unknown))}) AS (slot, field)")
         for row in infer_types(fields, ["slot"]).collect():
             known[unknown[row.slot]] = row.inferred_type
-    numeric = {column: kind for column, kind in known.items() if kind != "string"}
-    return with_columns(text, {c: _checked(c, kind) for c, kind in numeric.items()})
+    numbers = {column: _checked(column, kind) for column, kind in known.items() if kind != "string"}
+    return scrub_non_finite(with_columns(text, numbers))
 
 
 def infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,5 +47,5 @@ def infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
 def _checked(column: str, data_type: str) -> str:
     field = quote(column)
     complaint = f"concat({literal(f'{column} is not a {data_type}: ')}, {field})"
-    value = csv_fields.typed(field, data_type)
+    value = f"try_cast({field} AS {data_type})"
     return f"IF(NOT {csv_fields.fits(field, data_type)}, raise_error({complaint}), {value})"
