@@ -19,7 +19,7 @@ from riskloom.functions.sql import quote
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
     """The frame itself, or an error that names every absent column."""
     present = set(frame.columns)
-    absent = [column for column in columns if column not in present]
+    absent = [column for column in dict.fromkeys(columns) if column not in present]
     if absent:
         raise ValueError(f"{table} lacks the required columns: {', '.join(absent)}")
     return frame

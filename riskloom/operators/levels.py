@@ -1,4 +1,4 @@
-"""The levels of category columns, as indicators per row or as counts per key."""
+"""Category columns and their levels."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple

@@ -10,13 +10,18 @@ from riskloom.functions.sql import array, literal, quote, quoted
 from riskloom.operators.columns import lowercase_columns, scrub_non_finite, with_columns
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+) -> DataFrame:
     """Read CSV with a header: names in lower case, and every spelling of "missing" as null.
 
     Columns absent from ``types`` are inferred in one extra pass. A field that does not fit its
-    declared type is an error; use ``sources.deliveries`` to set bad lines aside instead.
+    declared type is an error; use ``sources.deliveries`` to set bad lines aside instead. With
+    ``multiline`` a quoted field may span lines, but a file can no longer be read in parallel.
     """
-    raw = lowercase_columns(spark.read.csv(path, header=True, escape='"', enforceSchema=False))
+    raw = lowercase_columns(
+        spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multiline)
+    )
     text = with_columns(raw, {c: csv_fields.null_if_token(quote(c)) for c in raw.columns})
     known = {column: kind for column, kind in (types or {}).items() if column in text.columns}
     unknown = [column for column in text.columns if column not in known]

@@ -38,14 +38,16 @@ class FeatureKindsModel(Stage):
 
 @dataclass(eq=False)
 class FeatureKinds(Learner):
-    """A feature is categorical if it is text or has fewer than ten distinct values."""
+    """A feature is categorical if it is text or has fewer than ten distinct values.
+
+    In a first pass each value sets one of 64 bits. Ten set bits prove ten distinct values without a
+    shuffle of them, so only the few columns that set fewer are then counted exactly.
+    """
 
     columns: Sequence[str]
     missing: str = MISSING_TEXT
 
     def _fit(self, frame: DataFrame) -> FeatureKindsModel:
-        """Each value sets one of 64 bits. Ten set bits prove ten distinct values, without a shuffle
-        of the values; only the few columns that set fewer are then counted exactly."""
         numbers = set(number_columns(frame))
         values = [
             double(quote(column)) if column in numbers else f"nvl2({quote(column)}, 0D, NULL)"
