@@ -1,6 +1,6 @@
 """Statistics of an array of doubles that holds no nulls. One that overflows is null."""
 
-from riskloom.functions.scalars import finite
+from riskloom.functions.scalars import finite, settled_mean
 
 SUMMARY = ("min", "max", "mean", "median", "var")
 
@@ -21,11 +21,13 @@ def sorted_summary(values: str) -> str:
     """The statistics in ``SUMMARY`` of a sorted array, with the sample variance; null if empty."""
     low, high = f"{values}[0]", f"{values}[size({values}) - 1]"
     no_spread = f"IF(size({values}) > 1, 0D, NULL)"
+    settled = settled_mean(f"_total / size({values})", low, high)
+    mean = f"aggregate({values}, 0D, (_sum, _x) -> _sum + _x, _total -> {settled})"
     variance = f"{_central_sum(values, 2)} / (size({values}) - 1)"
     return (
         f"CASE WHEN size({values}) = 0 THEN NULL"
         f" WHEN {low} = {high} THEN array({low}, {low}, {low}, {low}, {no_spread})"
-        f" ELSE array({low}, {high}, {array_mean(values)}, {sorted_median(values)}, {variance}) END"
+        f" ELSE array({low}, {high}, {mean}, {sorted_median(values)}, {variance}) END"
     )
 
 

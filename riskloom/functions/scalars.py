@@ -7,6 +7,7 @@ from riskloom.functions.sql import double, literal
 
 _LARGEST = literal(sys.float_info.max)
 _SMALLEST = literal(math.ulp(0.0))
+_RESIDUE = 1e-15
 
 
 def finite(value: str) -> str:
@@ -29,6 +30,16 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"try_divide({numerator}, {denominator})"
 
 
+def settled_mean(mean: str, low: str, high: str) -> str:
+    """A mean of values between ``low`` and ``high``: exactly 0 if they cancel, null on overflow.
+
+    Cancelling values leave a residue whose sign depends on the order of the rows, and a logarithm
+    or a tree split would turn that noise into a feature.
+    """
+    residue = f"abs({mean}) <= {literal(_RESIDUE)} * greatest(-({low}), {high})"
+    return f"IF({residue}, 0D, {finite(mean)})"
+
+
 def number_as_text(value: str) -> str:
     """A number as a category: ``1.0`` whatever its storage type, and null unless finite."""
     return f"CAST({finite(double(value))} + 0D AS STRING)"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import SUMMARY, sorted_summary
-from riskloom.functions.scalars import finite
+from riskloom.functions.scalars import finite, settled_mean
 from riskloom.functions.sql import array, quote, quoted
 from riskloom.operators.cells import finite_cells
 from riskloom.operators.joins import hot_keys
@@ -25,7 +25,7 @@ _AGGREGATES = {
     "count": "count({0})",
     "min": "min({0})",
     "max": "max({0})",
-    "mean": finite("avg({0})"),
+    "mean": settled_mean("avg({0})", "min({0})", "max({0})"),
     "var": "IF(min({0}) = max({0}) AND count({0}) > 1, 0D, " + finite("var_samp({0})") + ")",
 }
 

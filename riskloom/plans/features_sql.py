@@ -11,6 +11,10 @@ def each(template: str, names: str) -> str:
     return ", ".join(template.format(name) for name in names.split())
 
 
+def _mean(value: str) -> str:
+    return f"if(abs(avg({value})) <= 1e-15 * max(abs({value})), 0, avg({value}))"
+
+
 RATINGS = "external_scoring_rating_1 external_scoring_rating_2 external_scoring_rating_3"
 REQUESTS = " ".join(f"amt_req_credit_bureau_{period}" for period in range(1, 7))
 PROFILE_TEXTS = "region_code education_level family_status occupation"
@@ -66,7 +70,7 @@ _PAYMENT_STATS = {
     "diff_days_max": "max(diff_days)",
     "diff_days_count": "count(diff_days)",
     **{flag: f"sum({flag})::BIGINT" for flag in FLAGS.split()},
-    "ratio_overdue_debt_mean": "avg(ratio_overdue_debt)",
+    "ratio_overdue_debt_mean": _mean("ratio_overdue_debt"),
     "ratio_overdue_debt_min": "min(ratio_overdue_debt)",
     "ratio_overdue_debt_max": "max(ratio_overdue_debt)",
     "overdue_debt_mean": "avg(overdue_debt)",
@@ -155,7 +159,7 @@ measured AS (
 ),
 slice_stats AS (
     SELECT application_number, slice_name, measure, min(value) AS min_value,
-        max(value) AS max_value, avg(value) AS mean_value, median(value) AS nanmedian_value,
+        max(value) AS max_value, {_mean("value")} AS mean_value, median(value) AS nanmedian_value,
         var_samp(value) AS var_value
     FROM (
         SELECT *, 'All' AS slice_name FROM measured
@@ -303,7 +307,7 @@ FROM (SELECT *, (SELECT ordered FROM levels) AS ordered FROM history)
 HISTORY_STATS_BY_PORTFOLIO = f"""
 WITH {STORED_INPUTS}, {HISTORY}
 SELECT application_number, name_portfolio, measure, min(value) AS min_value,
-    max(value) AS max_value, avg(value) AS mean_value, median(value) AS median_value,
+    max(value) AS max_value, {_mean("value")} AS mean_value, median(value) AS median_value,
     var_samp(value) AS var_value
 FROM measured WHERE name_portfolio IS NOT NULL GROUP BY ALL
 """

@@ -1,5 +1,6 @@
 import statistics
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -88,6 +89,14 @@ def test_only_the_wanted_keys_are_summarised(spark, frame, rows, wanted):
     assert_matches(result, {key: brute_force(rows)[key] for key in wanted})
 
 
+def test_values_that_cancel_have_a_mean_of_zero_in_any_order(spark):
+    orders = permutations([-1.0, 0.6405278563332857, 0.35947214366671437])
+    rows = [(key, value, value) for key, order in enumerate(orders) for value in order]
+    frame = table(spark, [*rows, (9, 1e-20, 1e-20), (9, 0.0, 0.0)], "key int, x double, y double")
+    means = by_key(group_stats(frame, ["key"], STATS).select("key", "x_mean", "y_mean"))
+    assert means == {**dict.fromkeys(range(6), (0, 0)), 9: (5e-21, 5e-21)}
+
+
 def test_a_sketched_median_is_within_its_rank_error(frame, rows):
     stats = [Stat("median", "median", "x")]
     medians = by_key(group_stats(frame, ["key"], stats, exact=False, max_group_rows=100))
