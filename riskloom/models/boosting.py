@@ -40,7 +40,7 @@ class BoostingSettings:
     l2: float = 20.0
     patience: int = 50
     seed: int = 44452
-    feature_fraction: float = 0.3
+    feature_fraction: float = 0.2
     shard_rows: int = 32_768
 
     def __post_init__(self) -> None:
