@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
 from riskloom.models.binning import fit_bins
 from riskloom.models.boosting import BoostingSettings, Trial, fit_boosters
@@ -9,6 +10,7 @@ from riskloom.models.classifier import BoostedClassifier, BoostedClassifierModel
 from riskloom.models.passes import TrainingRows
 from riskloom.models.selection import FeatureSelector, kept_count, rank_features
 from riskloom.models.validation import metrics_table, validate_on_holdout
+from riskloom.transforms.impute import Imputer
 from tests import plain_trees
 from tests.support import assert_same_rows, by_key, pairwise_auc, table
 
@@ -210,6 +212,19 @@ def test_features_without_a_score_can_be_dropped(frame):
     assert set(selector.fit(frame).kept).isdisjoint({"constant", "empty"})
 
 
+def test_imputing_selecting_and_training_chain_into_one_saved_model(frame, tmp_path):
+    few_trees = replace(SETTINGS, max_trees=3)
+    stages = [
+        Imputer(["gappy"], "median"),
+        FeatureSelector("id", "label", count=2, settings=few_trees),
+        BoostedClassifier("id", "label", few_trees, folds=1),
+    ]
+    Pipeline(stages=stages).fit(frame).save(str(tmp_path / "chain"))
+    scored = PipelineModel.load(str(tmp_path / "chain")).transform(frame.drop("label"))
+    assert len(scored.columns) == 5
+    assert scored.where("prediction = int(probability > 0.5)").count() == 1500
+
+
 def test_limits_and_ties():
     assert kept_count(20, share=0.2) == 7
     assert kept_count(20, share=0.2, at_least=0) == 4
