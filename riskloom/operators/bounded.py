@@ -23,10 +23,14 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= MAX_BROADCAST_BYTES else frame
 
 
+def measured_bytes(frame: DataFrame) -> int:
+    """The size of a stored table, from all its rows. It is 0 only for an empty one."""
+    return frame.selectExpr(f"coalesce(sum({_row_bytes(frame)}), 0)").first()[0]
+
+
 def is_small(frame: DataFrame, max_rows: int = 10_000) -> bool:
     """Whether a table may be broadcast. A long one is not read to its end to find out."""
-    row_bytes = f"octet_length(string(struct(*))) + {8 * len(frame.columns)}"
-    sizes = collect_at_most(frame.selectExpr(row_bytes), max_rows)
+    sizes = collect_at_most(frame.selectExpr(_row_bytes(frame)), max_rows)
     return sizes is not None and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
 
 
@@ -38,3 +42,7 @@ def local_table(
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def _row_bytes(frame: DataFrame) -> str:
+    return f"octet_length(string(struct(*))) + {8 * len(frame.columns)}"

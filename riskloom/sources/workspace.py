@@ -36,6 +36,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each later pass reads only what it needs.
+
+    The folder is new, and is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, on any file system that Spark can read."""
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
@@ -51,6 +64,10 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
 
 def _statuses(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _hadoop_path(spark, pattern)
     return list(file_system.globStatus(path) or [])
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
