@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bit_planes import bits_of, close_pairs
 from riskloom.llm.components import connected_components, unite
-from riskloom.llm.skew import attach, measured_bytes, with_group_value
+from riskloom.llm.skew import attach, with_group_value
 from riskloom.llm.texts import column, map_slices, text_of
-from riskloom.operators.bounded import broadcast_if_small
+from riskloom.operators.bounded import broadcast_if_small, measured_bytes
 from riskloom.sources.workspace import checkpoint
 
 SEED = 42

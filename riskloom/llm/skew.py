@@ -37,12 +37,6 @@ def with_group_value(frame: DataFrame, key: str, spread: str, aggregate: Column)
     return _join_salted(salted, groups, [key])
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """An upper estimate of a table's size in memory, from all its rows."""
-    row_bytes = f"octet_length(string(struct(*))) + {16 * (len(frame.columns) + 1)}"
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
 def _salted(frame: DataFrame, spread: str) -> DataFrame:
     n_salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return frame.withColumn(_SALT, F.pmod(F.xxhash64(spread), F.lit(n_salts)).cast("int"))

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.skew import attach, measured_bytes
+from riskloom.llm.skew import attach
 from riskloom.llm.texts import column, text_of
 from riskloom.llm.warc.source import read_warc, write_warc
+from riskloom.operators.bounded import measured_bytes
 from riskloom.sources.workspace import checkpoint, matching_paths
 
 # The standard's name for a revisit that found the same payload.
