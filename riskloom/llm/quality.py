@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,7 @@ BOILERPLATE_PHRASES = (
     "lorem ipsum",
 )
 
+_MULTIPLIER = 6364136223846793005
 _ASSESSMENT = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, base_failed boolean, n_navigation_lines long, n_punctuation_lines long,
     n_boilerplate_lines long, lost_share double, kept boolean, cleaned_text string"""
@@ -204,20 +207,18 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
 def _repeated_words(words: Ragged, window: int) -> np.ndarray:
     """Per text, the words covered by a window that occurs in it more than once.
 
-    Windows are numbered exactly, by doubling: equal pairs of numbers of shorter windows get one number.
+    Windows are screened by a hash, and the few that share one are compared word by word.
     """
     if len(words.values) < window:
         return np.zeros(len(words), np.int64)
     owners = words.owners()
-    # With a word numbered anew in each text, no window that spans two texts can occur twice.
-    numbers, width = _number_pairs(owners, words.values), 1
-    while width < window:
-        step = min(width, window - width)
-        numbers, width = _number_pairs(numbers[:-step], numbers[step:]), width + step
-    starts = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+    windows = sliding_window_view(words.values, window)
+    hashes = owners[: len(windows)]
+    for word in windows.T:
+        hashes = hashes * _MULTIPLIER + word
+    in_one_text = owners[: len(windows)] == owners[window - 1 :]
+    starts = np.flatnonzero(pd.Index(hashes).duplicated(keep=False) & in_one_text)
+    suspects = pd.DataFrame(np.column_stack([owners[starts], windows[starts]]))
+    starts = starts[suspects.duplicated(keep=False).to_numpy()]
     newly_covered = np.minimum(np.diff(starts, append=len(owners)), window)
     return np.bincount(owners[starts], newly_covered, len(words)).astype(np.int64)
-
-
-def _number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return pa.array(left.astype(np.int64) << 32 | right).dictionary_encode().indices.to_numpy()
