@@ -33,6 +33,7 @@ SHARED_DISCOUNT = 0.75
 _SHARED_LEVELS = (1, 2, 3)
 _SPELLING, _WORDS = SPELLING_ORDER, 0
 _ALPHABET_SIZE = 256
+_LOWEST_LOG = -300
 _MULTIPLIER = np.int64(-0x61C8864680B583EB)
 _IS_SEPARATOR = (np.arange(256) < 128) & ~np.isin(
     np.arange(256), list((string.ascii_letters + string.digits).encode())
@@ -80,10 +81,10 @@ class ClassModels:
         """
         numbers, spellings = _words_of(texts)
         logs = self.spelling_log_likelihoods(spellings)
-        logs -= np.minimum(logs.max(axis=1, keepdims=True) + 300, 0)
+        logs -= np.minimum(logs.max(axis=1, keepdims=True) - _LOWEST_LOG, 0)
         keys = Ragged(_word_keys(spellings)[numbers.values], numbers.offsets)
         before = _previous(keys)
-        spelled = np.exp(logs).take(numbers.values, axis=0)
+        spelled = np.exp(logs.clip(min=2 * _LOWEST_LOG)).take(numbers.values, axis=0)
         return Ragged(self.words.interpolate(before, _extend(before, keys.values), spelled), keys.offsets)
 
     def spelling_log_likelihoods(self, spellings: list[str]) -> np.ndarray:

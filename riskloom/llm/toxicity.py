@@ -30,16 +30,18 @@ class ToxicitySettings:
     """``max_per_class`` bounds the labelled documents of each class that the models are fitted on.
 
     Counts up to ``discount`` are left wholly to the shared backoff. Even a toxic text is mostly
-    ordinary words, so each class mixes the two sets of counts: ``toxic_weight`` and
-    ``ordinary_weight`` are the shares that they take from the toxic one. Their ratio is the most
-    that a single word can say. ``prior_words`` of no evidence steady the mean of a short text.
+    ordinary words, and small differences between the models reflect topic and language. So both
+    classes start from the ordinary likelihood of a word, and add ``toxic_weight`` or
+    ``ordinary_weight`` of what the toxic likelihood has beyond ``margin`` times that. The ratio of
+    the weights is the most that one word can say. ``prior_words`` steady the mean of a short text.
     """
 
     max_per_class: int = 3000
     discount: float = 2.0
+    margin: float = 5.0
     toxic_weight: float = 0.02
-    ordinary_weight: float = 0.001
-    prior_words: int = 20
+    ordinary_weight: float = 0.004
+    prior_words: int = 40
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each non-null text is toxic."""
-        return _logistic(self.slope * evidence(texts, self.classes, self.settings) + self.intercept)
+        strength = _strength(evidence(texts, self.classes, self.settings))
+        return _logistic(self.slope * strength + self.intercept)
 
 
 def fit_toxicity(
@@ -91,7 +94,7 @@ def fit_toxicity(
     everywhere = sum(1 << 2 * k for k in range(_FOLDS + 1))
     membership = f"shiftleft({everywhere}L - shiftleft(1L, 2 * int(fold)), label) AS classes"
     models = fit_class_models(sample.selectExpr("text", membership), 2 * _FOLDS + 2, settings.discount)
-    slope, intercept = _fit_curve(*_held_out_evidence(sample, models, settings), class_sizes)
+    slope, intercept = _fit_curve(*_held_out_strength(sample, models, settings), class_sizes)
     return ToxicityModel(_without_fold(models, _FOLDS), settings, slope, intercept)
 
 
@@ -116,11 +119,10 @@ def evidence(texts: pa.Array, classes: ClassModels, settings: ToxicitySettings)
     """The length-normalised toxic log-likelihood of each text, less its ordinary one."""
     words = classes.likelihoods(texts)
     from_ordinary, from_toxic = words.values.T
-    toxic, ordinary = (
-        from_ordinary + weight * (from_toxic - from_ordinary)
-        for weight in (settings.toxic_weight, settings.ordinary_weight)
-    )
-    totals = np.bincount(words.owners(), np.log(toxic / ordinary), len(words))
+    excess = np.maximum(from_toxic - settings.margin * from_ordinary, 0)
+    toxic = np.log(from_ordinary + settings.toxic_weight * excess)
+    ordinary = np.log(from_ordinary + settings.ordinary_weight * excess)
+    totals = np.bincount(words.owners(), toxic - ordinary, len(words))
     return totals / np.maximum(words.lengths + settings.prior_words, 1)
 
 
@@ -133,7 +135,7 @@ def _without_fold(models: ClassModels, fold: int) -> ClassModels:
     return models.select([2 * fold, 2 * fold + 1])
 
 
-def _held_out_evidence(
+def _held_out_strength(
     sample: DataFrame, models: ClassModels, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
     shared = share(sample.sparkSession, models)
@@ -149,7 +151,7 @@ def _held_out_evidence(
     weighed = sample.mapInArrow(weigh, "evidence double, label int").toArrow()
     ordered = weighed.sort_by([("evidence", "ascending"), ("label", "ascending")])
     shared.destroy()
-    return ordered["evidence"].to_numpy(), ordered["label"].to_numpy()
+    return _strength(ordered["evidence"].to_numpy()), ordered["label"].to_numpy()
 
 
 def _fit_curve(values: np.ndarray, labels: np.ndarray, class_sizes: list[int]) -> tuple[float, float]:
@@ -175,5 +177,10 @@ def _fit_curve(values: np.ndarray, labels: np.ndarray, class_sizes: list[int]) -
     return float(curve[0] / scale), float(curve[1])
 
 
+def _strength(evidence: np.ndarray) -> np.ndarray:
+    """A signed square root, so that blatant texts do not flatten the curve for the faint ones."""
+    return np.sign(evidence) * np.sqrt(np.abs(evidence))
+
+
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
