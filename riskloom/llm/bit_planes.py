@@ -1,8 +1,8 @@
 """Hamming distances between 64-bit fingerprints, 64 at a time.
 
-A block of 64 fingerprints is stored vertically: word ``b`` holds bit ``b`` of each, one per lane. One
-XOR then compares a bit of a probe with the whole block. The differences are summed in counters that
-are stored the same way, and a block is abandoned once all its lanes have passed the radius.
+A block of 64 fingerprints is stored vertically: word ``b`` holds bit ``b`` of each, one per lane.
+One XOR then compares a bit of a probe with the whole block. The differences are summed in counters
+that are stored the same way, and a block is abandoned once all its lanes have passed the radius.
 """
 
 from collections.abc import Iterator, Sequence

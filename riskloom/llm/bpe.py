@@ -2,10 +2,11 @@
 
 The symbols of a pre-token form a linked list. A segment tree over it holds ``(rank, position)`` of
 every adjacent pair, so its root is the leftmost merge of the lowest rank. A merge changes three
-leaves, each in logarithmic time, until the root holds no merge. Pre-tokens of similar length do this
-side by side in NumPy.
+leaves, each in logarithmic time, until the root holds no merge. Pre-tokens of similar length do
+this side by side in NumPy.
 
-Ids are stored as binary, four little-endian bytes each, which a data loader maps straight to an array.
+Ids are stored as binary, four little-endian bytes each, which a data loader maps straight to an
+array.
 """
 
 import numpy as np

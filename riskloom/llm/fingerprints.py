@@ -1,9 +1,10 @@
 """Document fingerprints from content-defined chunks, and how much of one text another contains.
 
-A gear hash rolls over the text, and a chunk ends where it is small. That depends on the last sixteen
-bytes only, so an edit moves no boundary beyond the next few chunks. The chunking is normalised (Xia et
-al., 2016): a boundary is harder to meet before the target size and easier after it, which keeps chunks
-near that size. A fingerprint is the set of a text's chunk digests, each weighted by its length.
+A gear hash rolls over the text, and a chunk ends where it is small. That depends on the last
+sixteen bytes only, so an edit moves no boundary beyond the next few chunks. The chunking is
+normalised (Xia et al., 2016): a boundary is harder to meet before the target size and easier after
+it, which keeps chunks near that size. A fingerprint is the set of a text's chunk digests, each
+weighted by its length.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ _DIGEST_MASK = 2**63 - 1 - _LENGTH_MASK
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunk sizes in bytes. With ``fold``, the case of A to Z and the spacing make no difference."""
+    """Chunk sizes in bytes. With ``fold``, spacing and the case of A to Z do not matter."""
 
     minimum: int = 16
     target: int = 32

@@ -117,7 +117,7 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
 ) -> DataFrame:
-    """Count the bytes and tokens of every document, and mark those of more than ``limit`` tokens."""
+    """Count the bytes and tokens of every document, and mark those over ``limit`` tokens."""
     path = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
     n_bytes = F.octet_length(text_of("text")).cast("long")
     counted = count_tokens(_documents(spark, data_dir).withColumn("n_bytes", n_bytes), path)

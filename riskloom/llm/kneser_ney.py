@@ -1,12 +1,12 @@
 """Interpolated Kneser-Ney models of several classes of text, counted by Spark in one go.
 
 A class predicts a word from the word before it. It backs off to spelling the word, a character at a
-time, from the word's beginning so far. That in turn backs off to character trigrams whose counts all
-classes share. So an expression that a class has hardly seen is equally likely in each, and a new
-form of a known word inherits the likelihood of its stem.
+time, from the word's beginning so far. That in turn backs off to character trigrams whose counts
+all classes share. So an expression that a class has hardly seen is equally likely in each, and a
+new form of a known word inherits the likelihood of its stem.
 
-Every count is a continuation count: the number of different contexts in which something occurs. Copies
-of a document, shared passages and words repeated for filler therefore count once.
+Every count is a continuation count: the number of different contexts in which something occurs.
+Copies of a document, shared passages and words repeated for filler therefore count once.
 """
 
 import string
@@ -85,7 +85,9 @@ class ClassModels:
         keys = Ragged(_word_keys(spellings)[numbers.values], numbers.offsets)
         before = _previous(keys)
         spelled = np.exp(logs.clip(min=2 * _LOWEST_LOG)).take(numbers.values, axis=0)
-        return Ragged(self.words.interpolate(before, _extend(before, keys.values), spelled), keys.offsets)
+        return Ragged(
+            self.words.interpolate(before, _extend(before, keys.values), spelled), keys.offsets
+        )
 
     def spelling_log_likelihoods(self, spellings: list[str]) -> np.ndarray:
         """The log-likelihood of spelling each word and then ending it, under every class."""
@@ -104,14 +106,18 @@ def fit_class_models(samples: DataFrame, n_classes: int, discount: float) -> Cla
     than ``MAX_SHARED_BYTES`` are an error.
     """
     names = [f"n{k}" for k in range(n_classes)]
-    pairs = samples.mapInArrow(_word_trigrams, "first long, context long, gram long, word string, classes long")
+    pairs = samples.mapInArrow(
+        _word_trigrams, "first long, context long, gram long, word string, classes long"
+    )
     in_any = F.bit_or("classes").alias("classes")
     tallies = [F.sum(F.getbit("classes", F.lit(k))).alias(name) for k, name in enumerate(names)]
     trigrams = pairs.groupBy("first", "context", "gram", "word").agg(in_any)
     bigrams = checkpoint(trigrams.groupBy("context", "gram", "word").agg(in_any, *tallies))
     words = bigrams.groupBy("word").agg(*tallies)
 
-    keys = [f"{part}{order}" for order in (*_SHARED_LEVELS, _SPELLING) for part in ("context", "gram")]
+    keys = [
+        f"{part}{order}" for order in (*_SHARED_LEVELS, _SPELLING) for part in ("context", "gram")
+    ]
     spelled = words.mapInArrow(_spelled_out, ", ".join(f"{c} long" for c in (*keys, *names)))
     characters = checkpoint(spelled.groupBy(keys).agg(*(F.sum(n).alias(n) for n in names)))
 
@@ -119,7 +125,9 @@ def fit_class_models(samples: DataFrame, n_classes: int, discount: float) -> Cla
         chosen = rows.select(F.lit(order), f"context{suffix}", f"gram{suffix}", *counts)
         return chosen.toDF("level", "context", "gram", *names)
 
-    counted = level(_WORDS, bigrams, "", names).union(level(_SPELLING, characters, _SPELLING, names))
+    counted = level(_WORDS, bigrams, "", names).union(
+        level(_SPELLING, characters, _SPELLING, names)
+    )
     for order in reversed(_SHARED_LEVELS):
         characters = characters.groupBy(keys[: 2 * order]).count()
         counted = counted.union(level(order, characters, order, ["count"] * n_classes))
@@ -135,7 +143,9 @@ def _collect_levels(counted: DataFrame, names: Sequence[str], discount: Column)
     discounted = F.array(*(F.greatest(F.col(n) - discount, F.lit(0)) for n in names))
     grams = counted.where(matters).select("level", F.lit(False), "gram", discounted)
     sums = F.array(*map(F.sum, names), *(F.sum(F.least(n, discount)) for n in names))
-    contexts = counted.groupBy("level", "context").agg(sums.alias("sums"), F.max(matters).alias("any"))
+    contexts = counted.groupBy("level", "context").agg(
+        sums.alias("sums"), F.max(matters).alias("any")
+    )
     both = grams.union(contexts.where("any").select("level", F.lit(True), "context", "sums"))
     entries = both.toDF("level", "is_context", "key", "values")
     entries = checkpoint(entries.withColumn("values", F.col("values").cast("array<float>")))
@@ -154,7 +164,9 @@ def _collect_levels(counted: DataFrame, names: Sequence[str], discount: Column)
         totals, freed = np.hsplit(values, 2)
         # A context that a class never saw hands everything to the lower order.
         unseen = totals == 0
-        levels[order] = Level(*part(order, False, len(names)), known, totals + unseen, freed + unseen)
+        levels[order] = Level(
+            *part(order, False, len(names)), known, totals + unseen, freed + unseen
+        )
     return levels
 
 

@@ -1,13 +1,14 @@
 """Hierarchical packing of documents into training sequences of several lengths.
 
-Documents are dealt by hash into shards of a few megabytes, which mixes the sources and spreads every
-group of copies. That is the only shuffle. Each shard is tokenised and packed on its own:
+Documents are dealt by hash into shards of a few megabytes, which mixes the sources and spreads
+every group of copies. That is the only shuffle. Each shard is tokenised and packed on its own:
 
 1. A document goes to the shortest tier of window sizes that holds it. One that is longer than every
    window fills whole windows, and its remainder is routed likewise.
 2. Tiers are packed from the longest down, first-fit decreasing.
 3. The gap that a window's own tier leaves is filled with whole documents from shorter tiers, and
-   what still remains with the head of the shortest document. So only a shard's last window has room.
+   what still remains with the head of the shortest document. So only a shard's last window has
+   room.
 4. Windows of one tier and of similar attention cost form a step, dealt evenly to the replicas.
 """
 
@@ -115,7 +116,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``piece_lengths`` that mask its attention."""
+    """One row per sequence: its ``token_ids``, and the ``piece_lengths`` that mask attention."""
     keys = ["sequence_id", "window", "step_id", "replica"]
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     # A group holds at most one window's worth of tokens.

@@ -26,7 +26,8 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 class Recogniser:
     """One kind of personal data. A text in which ``trigger`` is not found cannot hold any.
 
-    A confirmed span starts at ``score``. The context words are alternatives of a regular expression.
+    A confirmed span starts at ``score``. The context words are alternatives of a regular
+    expression.
     """
 
     kind: str
@@ -83,7 +84,8 @@ CERTAIN_KINDS = (
     Recogniser(
         kind="email",
         trigger="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+        r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         confirm=_needs_no_check,
         score=0.9,
         supporting_words="e-?mail|mailto|contact|write to|courriel|correo",
@@ -141,7 +143,8 @@ CONTEXTUAL_KINDS = (
     Recogniser(
         kind="local_phone",
         trigger="[0-9]",
-        pattern=r"(?=[(2-9])(?<![0-9A-Za-z+(])(?<![0-9][ .-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])"
+        pattern=r"(?=[(2-9])(?<![0-9A-Za-z+(])(?<![0-9][ .-])"
+        r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])"
         r"[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])",
         confirm=_has_phone_length,
         score=0.4,
@@ -160,9 +163,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans``: an array of ``(kind, start, end, score)`` that score at least ``threshold``.
 
-    Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then as
-    their recognisers are. Those of one kind are the leftmost matches that do not overlap, less those
-    that fail their check; different kinds may overlap. A null or empty text has an empty array.
+    Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
+    as their recognisers are. Those of one kind are the leftmost matches that do not overlap, less
+    those that fail their check; different kinds may overlap. A null or empty text has an empty
+    array.
     """
     spans = _let(text_of(text_col), lambda text: _spans(text, recognisers, threshold))
     return with_fields(docs, F.struct(spans.alias("spans")))
@@ -194,7 +198,9 @@ def _spans(text: Column, recognisers: Sequence[Recogniser], threshold: float) ->
     found = _joined([F.when(text.rlike(t), _joined(kinds)) for t, kinds in by_trigger.items()])
     accepted = F.sort_array(F.filter(found, lambda span: span["score"] >= threshold))
     fields = ("kind", "start", "end", "score")
-    return F.transform(accepted, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    return F.transform(
+        accepted, lambda span: F.struct(*(span[name].alias(name) for name in fields))
+    )
 
 
 def _proposals(text: Column, recogniser: Recogniser, order: int) -> Column:
@@ -243,7 +249,9 @@ def _masked(text: Column, spans: Column) -> Column:
     def rebuild(wide: Column, reached: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
             # Without a byte order mark of our own, the decoder would swallow one in the text.
-            marked = F.concat(F.lit(_UTF32_MARK), F.substring(wide, start * 4 + 1, (end - start) * 4))
+            marked = F.concat(
+                F.lit(_UTF32_MARK), F.substring(wide, start * 4 + 1, (end - start) * 4)
+            )
             return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, n: Column) -> Column:
@@ -264,7 +272,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def widen(partial: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
         return F.transform(
-            partial, lambda value, n: combine(value, F.coalesce(F.get(partial, n - reach), F.lit(0)))
+            partial, lambda value, n: combine(
+                value, F.coalesce(F.get(partial, n - reach), F.lit(0))
+            )
         )
 
     def scan(items: Column) -> Column:

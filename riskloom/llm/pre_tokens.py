@@ -67,7 +67,9 @@ def pre_tokenize(texts: pa.Array, vocabulary: Vocabulary) -> PreTokens:
     order = np.concatenate([np.flatnonzero(kind) for kind in (is_special, is_word, is_mixed)])
     alone = Ragged(np.array(specials, np.int32), np.arange(len(specials) + 1))
     return PreTokens(
-        texts=Ragged(np.argsort(order)[numbered.indices.to_numpy()], np.searchsorted(cuts, raw.offsets)),
+        texts=Ragged(
+            np.argsort(order)[numbered.indices.to_numpy()], np.searchsorted(cuts, raw.offsets)
+        ),
         fragment_bounds=offsets_of([1] * (len(specials) + len(words)) + list(map(len, mixed))),
         symbols=Ragged.stack([alone, Ragged(ids, spelled.offsets)]),
     )
@@ -77,7 +79,9 @@ def _special_spans(raw: Ragged, vocabulary: Vocabulary) -> list[tuple[int, int]]
     longest_first = sorted((t.encode() for t in vocabulary.special_ids), key=len, reverse=True)
     pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
     texts = pairwise(raw.offsets.tolist())
-    return [found.span() for start, end in texts for found in pattern.finditer(raw.values, start, end)]
+    return [
+        found.span() for start, end in texts for found in pattern.finditer(raw.values, start, end)
+    ]
 
 
 def _fragment_cuts(raw: Ragged, special_spans: list[tuple[int, int]]) -> np.ndarray:

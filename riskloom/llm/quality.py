@@ -83,9 +83,9 @@ def assess_quality(
     """Add each document's measures, its ``cleaned_text`` and the verdict ``kept``.
 
     Words are parted by ASCII white space and lines by line feeds. Measured on the text as it came:
-    ``n_words``, ``word_chars`` (their code points), ``n_symbols``, ``n_dup_lines`` (lines with a word
-    that equal an earlier one) and ``n_repeat_words`` (words in a window that occurs twice or more).
-    ``base_failed`` marks too few words or too much repetition, so also a null or empty text.
+    ``n_words``, ``word_chars`` (their code points), ``n_symbols``, ``n_dup_lines`` (lines with a
+    word that equal an earlier one) and ``n_repeat_words`` (words in a window that occurs twice or
+    more). ``base_failed`` marks too few words or too much repetition, so also a null or empty text.
 
     A line is removed by the first of these rules that it fails, and counted in ``n_<rule>_lines``:
 
@@ -157,7 +157,9 @@ class _Lines:
 def _is_navigation(lines: _Lines, rules: QualityRules) -> np.ndarray:
     n_dividers = lines.count(DIVIDER)
     is_menu = (n_dividers >= 2) & (n_dividers > rules.max_divider_share * lines.n_words)
-    return is_menu | matches(lines.texts, rf"(?i)^[^\pL\pN]*({'|'.join(NAVIGATION_LABELS)})[^\pL\pN]*$")
+    return is_menu | matches(
+        lines.texts, rf"(?i)^[^\pL\pN]*({'|'.join(NAVIGATION_LABELS)})[^\pL\pN]*$"
+    )
 
 
 def _is_badly_punctuated(lines: _Lines, rules: QualityRules) -> np.ndarray:
@@ -184,7 +186,9 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
     lines = _Lines(texts)
     n_words, word_chars = lines.per_text(lines.n_words), lines.per_text(lines.n_chars)
     n_repeated = _repeated_words(lines.words.regroup(lines.bounds), rules.repeat_window)
-    base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
+    base_failed = (n_words < rules.min_words) | (
+        100 * n_repeated > rules.max_repeat_percent * n_words
+    )
     fields = {
         "n_words": n_words,
         "word_chars": word_chars,

@@ -31,9 +31,9 @@ _BUCKET = ("mask", "key")
 def simhash(text_col: str, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a text, as a signed number.
 
-    Words are parted by ASCII white space and have A to Z in lower case. A bit is set if over half of
-    the shingles, repeats included, set it in their XXH64. A text of fewer words is one shingle; one
-    that is null or has no words has the fingerprint 0.
+    Words are parted by ASCII white space and have A to Z in lower case. A bit is set if over half
+    of the shingles, repeats included, set it in their XXH64. A text of fewer words is one shingle;
+    one that is null or has no words has the fingerprint 0.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -87,7 +87,9 @@ def drop_near_duplicates(
     """
     doc_id = column(id_col)
     identity = F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(column(text_col)).alias("text")
+        doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(
+            column(text_col)
+        ).alias("text")
     )
     keyed = docs.select(identity.alias("identity"), column(text_col).alias("text"))
     groups = near_duplicate_groups(keyed, "identity", "text", shingle_words, radius)
@@ -139,7 +141,9 @@ def _small_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> Dat
         per_mask = dict(crowded.groupBy("mask").count().collect())
         if not per_mask:
             return reduce(DataFrame.unionByName, settled, keyed)
-        sized = checkpoint(attach(keyed, crowded, _BUCKET, "fingerprint", 64 * sum(per_mask.values())))
+        sized = checkpoint(
+            attach(keyed, crowded, _BUCKET, "fingerprint", 64 * sum(per_mask.values()))
+        )
         settled.append(sized.where("count IS NULL").drop("count"))
         pending, masks = sized.where("count IS NOT NULL"), list(per_mask)
 

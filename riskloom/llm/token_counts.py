@@ -1,8 +1,8 @@
 """Exact BPE token counts, without building the ids of any document.
 
-The distinct pre-tokens of a batch lie end to end in one ragged array. In each round every one of them
-merges its own lowest-ranked pair, wherever that occurs in it. Those with nothing left to merge leave
-the array, and their surviving symbols are their tokens.
+The distinct pre-tokens of a batch lie end to end in one ragged array. In each round every one of
+them merges its own lowest-ranked pair, wherever that occurs in it. Those with nothing left to merge
+leave the array, and their surviving symbols are their tokens.
 """
 
 import numpy as np

@@ -1,8 +1,9 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-The evidence for a text is its toxic log-likelihood less its ordinary one, per word. A logistic curve,
-fitted on evidence from models that did not see the text, turns that into a probability. Fitting takes
-a bounded sample of the labelled documents; scoring reads every word and shuffles nothing.
+The evidence for a text is its toxic log-likelihood less its ordinary one, per word. A logistic
+curve, fitted on evidence from models that did not see the text, turns that into a probability.
+Fitting takes a bounded sample of the labelled documents; scoring reads every word and shuffles
+nothing.
 """
 
 from collections.abc import Iterator
@@ -81,11 +82,15 @@ def fit_toxicity(
         "count_if(label = 0)", "count_if(label = 1)", "coalesce(max(octet_length(string(id))), 0)"
     ).first()
     by_class = (labelled.where(F.col("label") == label) for label in (0, 1))
-    drawn = [rows.orderBy(F.xxhash64("id"), "id").limit(settings.max_per_class) for rows in by_class]
+    drawn = [
+        rows.orderBy(F.xxhash64("id"), "id").limit(settings.max_per_class) for rows in by_class
+    ]
     chosen = broadcast_if_small(
         reduce(DataFrame.union, drawn), 2 * settings.max_per_class * (id_bytes + 32)
     )
-    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).join(chosen, "id")
+    texts = docs.select(
+        column(id_col).alias("id"), column(text_col).alias("text")
+    ).join(chosen, "id")
     single = texts.groupBy("id", "label").agg(F.max(text_of("text")).alias("text"))
     # Copies share a fold, or one would vouch for the other.
     sample = checkpoint(single.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
@@ -93,7 +98,9 @@ def fit_toxicity(
     # Class 2 * k + label lacks fold k. The last two, k = _FOLDS, lack nothing.
     everywhere = sum(1 << 2 * k for k in range(_FOLDS + 1))
     membership = f"shiftleft({everywhere}L - shiftleft(1L, 2 * int(fold)), label) AS classes"
-    models = fit_class_models(sample.selectExpr("text", membership), 2 * _FOLDS + 2, settings.discount)
+    models = fit_class_models(
+        sample.selectExpr("text", membership), 2 * _FOLDS + 2, settings.discount
+    )
     slope, intercept = _fit_curve(*_held_out_strength(sample, models, settings), class_sizes)
     return ToxicityModel(_without_fold(models, _FOLDS), settings, slope, intercept)
 
@@ -128,7 +135,9 @@ def evidence(texts: pa.Array, classes: ClassModels, settings: ToxicitySettings)
 
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     shared = share(docs.sparkSession, model)
-    return map_slices(lambda texts: pa.array(shared.value.scores(texts)), text_of(text_col), "double")
+    return map_slices(
+        lambda texts: pa.array(shared.value.scores(texts)), text_of(text_col), "double"
+    )
 
 
 def _without_fold(models: ClassModels, fold: int) -> ClassModels:
@@ -143,7 +152,9 @@ def _held_out_strength(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold in pc.unique(batch["fold"]).to_pylist():
-                rows, others = batch.filter(pc.equal(batch["fold"], fold)), _without_fold(shared.value, fold)
+                rows, others = batch.filter(
+                    pc.equal(batch["fold"], fold)
+                ), _without_fold(shared.value, fold)
                 values = [evidence(texts, others, settings) for texts in slices(rows["text"])]
                 yield pa.record_batch({"evidence": np.concatenate(values), "label": rows["label"]})
 
@@ -154,7 +165,9 @@ def _held_out_strength(
     return _strength(ordered["evidence"].to_numpy()), ordered["label"].to_numpy()
 
 
-def _fit_curve(values: np.ndarray, labels: np.ndarray, class_sizes: list[int]) -> tuple[float, float]:
+def _fit_curve(
+    values: np.ndarray, labels: np.ndarray, class_sizes: list[int]
+) -> tuple[float, float]:
     """Platt's scaling, with each class weighted back to its share of all labels."""
     sampled = np.bincount(labels, minlength=2)
     if not sampled.all():

@@ -121,10 +121,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule``, its ``rule_kind`` and the ``verdict``.
 
-    The host follows the first ``://`` and has A to Z in lower case. A URL that no rule fits has a null
-    rule and the default verdict. One that is null or lacks ``://`` has an empty host and path; without
-    a host there is nothing to fetch, so it is blocked. The index is broadcast, and one beyond
-    ``sharing.MAX_SHARED_BYTES`` (over a million rules) is an error.
+    The host follows the first ``://`` and has A to Z in lower case. A URL that no rule fits has a
+    null rule and the default verdict. One that is null or lacks ``://`` has an empty host and path;
+    without a host there is nothing to fetch, so it is blocked. The index is broadcast, and one
+    beyond ``sharing.MAX_SHARED_BYTES`` (over a million rules) is an error.
     """
     urls = text_of(url_col)
     index = share(frame.sparkSession, RuleIndex(rules, _count_tokens(frame, urls, rules)))

@@ -14,7 +14,9 @@ from riskloom.sources.workspace import checkpoint, matching_paths
 # The standard's name for a revisit that found the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -28,10 +30,10 @@ def archive_pages(
 ) -> None:
     """Write one record per row to a folder that holds no archives yet. Ids are whole numbers.
 
-    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored as
-    a response, and the others as revisits that refer to it. A null html is an empty payload, and a
-    null URL or id is left out of the headers. A repeated row gives the same record again, and a null
-    id ranks below all others. Other columns are ignored.
+    Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored
+    as a response, and the others as revisits that refer to it. A null html is an empty payload, and
+    a null URL or id is left out of the headers. A repeated row gives the same record again, and a
+    null id ranks below all others. Other columns are ignored.
     """
     if matching_paths(pages.sparkSession, f"{path}/[^._]*"):
         raise FileExistsError(f"{path} is not empty")
@@ -41,7 +43,9 @@ def archive_pages(
         text_of(html_col).cast("binary").alias("payload"),
     )
     # Payloads are told apart by SHA-256, since colliding SHA-1 digests can be forged.
-    keyed = rows.withColumns({"size": F.length("payload"), "content": F.unhex(F.sha2("payload", 256))})
+    keyed = rows.withColumns(
+        {"size": F.length("payload"), "content": F.unhex(F.sha2("payload", 256))}
+    )
     groups = keyed.where(F.col("size") >= min_revisit_bytes).groupBy("content")
     counted = groups.agg(F.max("id").alias("original"), F.count("*").alias("n"))
     repeated = checkpoint(counted.where("n > 1").drop("n"))
@@ -50,7 +54,7 @@ def archive_pages(
 
 
 def list_pages(spark: SparkSession, path: str) -> DataFrame:
-    """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``url``.
+    """One row per record: its page, the size and digest of its payload, its type and its URL.
 
     The size and SHA-1 of a response are taken from its stored payload, so reading verifies it. A
     revisit has them in its headers, beside the id of the page that it refers to.
@@ -72,7 +76,9 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
             F.col("target_uri").alias("url"),
         )
 
-    stated = describe(revisits, number("payload-length"), F.substring_index("payload_digest", ":", -1))
+    stated = describe(
+        revisits, number("payload-length"), F.substring_index("payload_digest", ":", -1)
+    )
     return describe(responses, F.length("payload"), F.sha1("payload")).union(stated)
 
 
@@ -102,4 +108,6 @@ def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
 def _record_id(page: str) -> Column:
     """A name-based UUID of page and payload, so that a revisit can name its response unseen."""
     digest = F.md5(F.concat_ws(":", F.col(page).cast("string"), F.hex("content")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

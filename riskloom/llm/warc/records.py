@@ -20,7 +20,7 @@ _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
 class Record(NamedTuple):
-    """Headers by lower-case name. ``read_block`` works once, and before the next record is taken."""
+    """Headers by lower-case name. ``read_block`` works once, before the next record is taken."""
 
     headers: dict[str, str]
     read_block: Callable[[], bytes]

@@ -1,8 +1,8 @@
 """The ``warc`` data source: one row per record, read and written by the executors.
 
-Files are packed into partitions of similar size. Predicates on header columns are decided as soon as
-a record's headers are parsed, and its block is decoded only if it passes and a block column is wanted.
-Paths may lie on any file system that PyArrow reaches from the executors.
+Files are packed into partitions of similar size. Predicates on header columns are decided as soon
+as a record's headers are parsed, and its block is decoded only if it passes and a block column is
+wanted. Paths may lie on any file system that PyArrow reaches from the executors.
 """
 
 import io
@@ -70,8 +70,8 @@ def read_warc(
     """The records of one archive, or of all files in a folder whose names do not start with . or _.
 
     A header that a record lacks is null, and those without a column are in ``other_headers`` under
-    lower-case names. An HTTP message is parted into ``http_head`` and ``payload``; any other block is
-    all payload. Leave both out of ``columns`` to decode no block at all, and pass predicates as
+    lower-case names. An HTTP message is parted into ``http_head`` and ``payload``; any other block
+    is all payload. Leave both out of ``columns`` to decode no block at all, and pass predicates as
     ``where`` to have them pushed down. An empty folder gives no rows, and a damaged archive is an
     error that names it.
     """
@@ -101,7 +101,7 @@ def register(spark: SparkSession) -> None:
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: ``path``, ``min_partitions`` for reading, ``max_file_bytes`` and ``level`` for writing."""
+    """Options: ``path``, ``min_partitions`` to read, ``max_file_bytes`` and ``level`` to write."""
 
     @classmethod
     def name(cls) -> str:
@@ -219,7 +219,9 @@ def _archives(path: str) -> list[fs.FileInfo]:
     store, root = _locate(path)
     if (found := store.get_file_info(root)).is_file:
         return [found]
-    files = (file for file in store.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file)
+    files = (
+        file for file in store.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file
+    )
     visible = (
         file
         for file in files

@@ -74,12 +74,16 @@ def test_pieces_spell_documents_and_sequences(spark):
     expected = (library.encode(text or "", add_special_tokens=False).ids + [2] for text in texts)
     assert by_document == {n: np.array(ids, "<u4").tobytes() for n, ids in enumerate(expected)}
     assert by_sequence == {r.sequence_id: r.token_ids for r in assemble_sequences(pieces).collect()}
-    assert sorted(rows) == sorted(pack_documents(documents(spark, texts, 7), path, SMALL_SHARDS).collect())
+    assert sorted(rows) == sorted(
+        pack_documents(documents(spark, texts, 7), path, SMALL_SHARDS).collect()
+    )
 
 
 def test_a_row_repeated_beyond_a_shard_is_packed_every_time(spark):
     docs = table(spark, [(1, prose(0, 100))] * 300, "doc_id long, text string", 2)
-    rows = pack_documents(docs, tokenizer_paths()[1], replace(jobs.PACKING, shard_bytes=20_000)).collect()
+    rows = pack_documents(
+        docs, tokenizer_paths()[1], replace(jobs.PACKING, shard_bytes=20_000)
+    ).collect()
     assert sum(row.length for row in rows) == 300 * rows[0].doc_tokens
     assert len({(row.sequence_id, row.offset) for row in rows}) == len(rows)
 

@@ -15,20 +15,26 @@ def stages(spark, tmp_path_factory):
     source, folder = data_folder("sf0.01"), tmp_path_factory.mktemp("corpus")
     docs = spark.read.parquet(f"{source}/documents.parquet")
     labels = spark.read.parquet(f"{source}/labels.parquet")
-    good = docs.join(labels, "doc_id").where("quality = 1 AND toxic = 0 AND n_chars BETWEEN 900 AND 2000")
+    good = docs.join(labels, "doc_id").where(
+        "quality = 1 AND toxic = 0 AND n_chars BETWEEN 900 AND 2000"
+    )
     a, b, c, d, e = (" ".join(row.text.split()[::-1]) for row in good.orderBy("doc_id").take(5))
     insults = ["idiot", "stupid", "moron", "trash"]
     planted = [
         a,
         a.replace(" ", "  "),
-        " ".join(f"{word} {insults[n % 4]}" if n % 25 == 0 else word for n, word in enumerate(b.split())),
+        " ".join(
+            f"{word} {insults[n % 4]}" if n % 25 == 0 else word for n, word in enumerate(b.split())
+        ),
         c.replace(" ", " | "),
         f"{d} Write to jo@mail.example.org.",
         f"{e}\nAll rights reserved.",
         *ODD_TEXTS,
     ]
     rows = [(n, text, None, None, text and len(text) or 0) for n, text in enumerate(planted, CLEAN)]
-    docs.union(table(spark, rows + rows[:1], docs.schema)).write.parquet(f"{folder}/documents.parquet")
+    docs.union(table(spark, rows + rows[:1], docs.schema)).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     labels.write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), str(folder))
     names = ["documents", *dict(corpus_pipeline.STAGES)]
@@ -36,14 +42,18 @@ def stages(spark, tmp_path_factory):
 
 
 def test_each_stage_drops_its_own_cases(stages):
-    planted = {name: sorted(n for n in rows.doc_id if CLEAN <= n <= ODD) for name, rows in stages.items()}
+    planted = {
+        name: sorted(n for n in rows.doc_id if CLEAN <= n <= ODD) for name, rows in stages.items()
+    }
     assert planted["toxicity"] == [CLEAN, CLEAN, COPY, MENU, PRIVATE, NOTICE, ODD]
     assert planted["quality"] == [CLEAN, CLEAN, COPY, PRIVATE, NOTICE]
     assert planted["near_duplicates"] == planted["personal_data"] == [CLEAN, PRIVATE, NOTICE]
 
 
 def test_texts_change_only_where_they_must(stages):
-    before, after = (dict(zip(stages[n].doc_id, stages[n].text)) for n in ("documents", "personal_data"))
+    before, after = (
+        dict(zip(stages[n].doc_id, stages[n].text)) for n in ("documents", "personal_data")
+    )
     assert after[CLEAN] == before[CLEAN]
     assert after[PRIVATE].endswith(" Write to [EMAIL].")
     assert after[NOTICE] == before[NOTICE].removesuffix("\nAll rights reserved.")

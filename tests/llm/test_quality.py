@@ -55,14 +55,21 @@ def test_each_junk_line_is_removed_by_its_rule(spark):
     texts = [f"{first}\n{line}\n\n{last}" for line in JUNK_LINES]
     rows = sorted(assess_quality(documents(spark, texts)).collect())
     for row, rule in zip(rows, JUNK_LINES.values(), strict=True):
-        assert (row.kept, row.cleaned_text, row[f"n_{rule}_lines"]) == (True, f"{first}\n\n{last}", 1)
+        assert (row.kept, row.cleaned_text, row[f"n_{rule}_lines"]) == (
+            True, f"{first}\n\n{last}", 1
+        )
 
 
 def test_documents_that_lose_too_much_go(spark):
     article, menu = prose(1, 30), prose(2, 60).replace(" ", " | ")
     long_notice = f"{prose(3, 40)} Their privacy policy said so."
     refrain = "Sing it once more, now."
-    texts = [f"{menu}\n{article}", long_notice, f"{refrain}\nNo.\n{article}\nNo.\n{refrain}", prose(4, 19)]
+    texts = [
+        f"{menu}\n{article}",
+        long_notice,
+        f"{refrain}\nNo.\n{article}\nNo.\n{refrain}",
+        prose(4, 19),
+    ]
     cleaned = clean_documents(documents(spark, texts, 1))
     assert column_by_id(cleaned, "text") == [long_notice, f"{refrain}\nNo.\n{article}\nNo."]
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1

@@ -68,7 +68,9 @@ def test_every_latin_character_beside_letters_and_spaces(both):
 def test_very_long_words(both):
     draw = random.Random(0)
     lengths = (127, 128, 254, 255, 256, 257, 512, 20_000)
-    assert_as_library(both, ["".join(draw.choices("aeionst", k=n)) for n in lengths] + ["z" * 30_001])
+    assert_as_library(
+        both, ["".join(draw.choices("aeionst", k=n)) for n in lengths] + ["z" * 30_001]
+    )
 
 
 def test_decoding_any_ids():
@@ -111,7 +113,9 @@ def test_awkward_tables(awkward_docs):
 
 def test_a_tokenizer_that_splits_otherwise_is_refused(tmp_path):
     config = json.loads(Path(tokenizer_paths()[0]).read_text(encoding="utf-8"))
-    (tmp_path / "other.json").write_text(json.dumps(config | {"pre_tokenizer": {"type": "Whitespace"}}))
+    (tmp_path / "other.json").write_text(
+        json.dumps(config | {"pre_tokenizer": {"type": "Whitespace"}})
+    )
     with pytest.raises(ValueError, match="supported"):
         load_vocabulary(str(tmp_path / "other.json"))
 

@@ -54,7 +54,9 @@ def plain_likelihoods(own: list[str], everything: list[str], text: str) -> list[
         shared.insert(0, plain_level(longer, SHARED_DISCOUNT))
     pairs = Counter(gram[1:] for gram in {gram for other in own for gram in trigrams(other)})
     by_word = plain_level(pairs, 2)
-    by_letter = plain_level(Counter(g for _, word in pairs for g in letters(word, SPELLING_ORDER)), 2)
+    by_letter = plain_level(
+        Counter(g for _, word in pairs for g in letters(word, SPELLING_ORDER)), 2
+    )
 
     def spelled(word: str) -> float:
         product = 1.0
@@ -73,7 +75,9 @@ def model(spark):
     texts = [rude(n, 150) if n % 4 == 0 else prose(n, 150) for n in range(240)] + [None, ""]
     marks = [(n, int(n % 4 == 0 and n < 240)) for n in range(242)] + [(None, 1), (1, None), (2, 7)]
     labels = table(spark, marks * 2, "doc_id long, toxic int")
-    return fit_toxicity(documents(spark, texts), labels, settings=ToxicitySettings(max_per_class=150))
+    return fit_toxicity(
+        documents(spark, texts), labels, settings=ToxicitySettings(max_per_class=150)
+    )
 
 
 def test_likelihoods(spark):

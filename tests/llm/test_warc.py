@@ -34,8 +34,8 @@ PAGES = [
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n  line\r\ncontent-length: 4\r\n\r\n"
     b"info\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: 23\r\n\r\n"
-    b"HTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n"
+    b"Content-Length: 23\r\n\r\nHTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n",
 ]
 
 
@@ -67,7 +67,9 @@ def archive(pages, tmp_path_factory):
 
 def test_round_trip(spark, archive):
     expected = [listing(n, html, 9 if n in (1, 4, None) else None) for n, _, html in PAGES]
-    assert Counter(row[:5] for row in list_pages(spark, str(archive)).collect()) == Counter(expected)
+    assert Counter(
+        row[:5] for row in list_pages(spark, str(archive)).collect()
+    ) == Counter(expected)
 
 
 def test_the_shuffle_join_gives_the_same_archive(spark, pages, archive, tmp_path, monkeypatch):
@@ -78,7 +80,9 @@ def test_the_shuffle_join_gives_the_same_archive(spark, pages, archive, tmp_path
 
 
 def test_revisits_name_a_stored_response(spark, archive):
-    rows = read_here(archive, "record_type string, record_id string, refers_to string, payload binary")
+    rows = read_here(
+        archive, "record_type string, record_id string, refers_to string, payload binary"
+    )
     stored = {record_id: payload for kind, record_id, _, payload in rows if kind == "response"}
     revisits = [(stored[target], payload) for kind, _, target, payload in rows if kind == "revisit"]
     assert revisits == [(("é" * 500).encode(), b"")] * 3
@@ -113,8 +117,12 @@ def test_files_of_other_writers(spark, tmp_path, content):
 
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     # The end of the first record is corrupted on purpose.
-    broken = compress_record({"WARC-Type": "resource"}, prose(0, 5000).encode(), 6)[:-99] + bytes(99)
-    (tmp_path / "a.warc.gz").write_bytes(broken + compress_record({"WARC-Type": "metadata"}, b"ok", 6))
+    broken = compress_record(
+        {"WARC-Type": "resource"}, prose(0, 5000).encode(), 6
+    )[:-99] + bytes(99)
+    (tmp_path / "a.warc.gz").write_bytes(
+        broken + compress_record({"WARC-Type": "metadata"}, b"ok", 6)
+    )
     is_resource = ds.EqualTo(("record_type",), "resource")
     assert read_here(tmp_path, "payload binary", ds.Not(is_resource)) == [(b"ok",)]
     assert read_here(tmp_path, "record_type string") == [("resource",), ("metadata",)]
@@ -129,7 +137,8 @@ def test_pushed_predicates_mean_what_they_do_in_sql(spark, archive):
     for condition in (
         "target_uri NOT LIKE 'http://a%' AND content_length > 1000",
         "record_type IN ('revisit', 'request') AND target_uri IS NULL",
-        "target_uri LIKE '%.example%' AND target_uri != 'http://a.example/1' AND length(record_type) = 7",
+        "target_uri LIKE '%.example%' AND target_uri != 'http://a.example/1'"
+        " AND length(record_type) = 7",
     ):
         pushed = read_warc(spark, str(archive), columns, condition).collect()
         assert pushed and Counter(pushed) == Counter(copy.where(condition).collect())
@@ -137,7 +146,9 @@ def test_pushed_predicates_mean_what_they_do_in_sql(spark, archive):
 
 def test_one_frame_can_be_filtered_in_several_ways(spark, archive):
     records = read_warc(spark, str(archive), ["record_type"])
-    revisits, responses = (records.where(F.col("record_type") == k) for k in ("revisit", "response"))
+    revisits, responses = (
+        records.where(F.col("record_type") == k) for k in ("revisit", "response")
+    )
     assert [len(frame.collect()) for frame in (revisits, records)] == [3, 11]
     assert Counter(revisits.union(responses).collect()) == {("revisit",): 3, ("response",): 8}
 
