@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.ragged import Ragged, offsets_of
-from riskloom.llm.texts import column, map_slices, matches, split_words, text_of, with_fields
+from riskloom.llm.texts import column, matches, split_words, stream_slices, text_of, with_fields
 
 # Characters that prose hardly uses, marks that punctuate a sentence, and dividers of menu items.
 SYMBOL = r"[#*$%&|<>]"
@@ -96,7 +96,7 @@ def assess_quality(
     Blank lines stay. ``lost_share`` is the share of ``word_chars`` removed, and a document is kept
     unless it failed the base rules or lost more than ``max_lost_share``.
     """
-    return with_fields(docs, map_slices(partial(_assess, rules), text_of(text_col), _ASSESSMENT))
+    return with_fields(docs, stream_slices(partial(_assess, rules), text_of(text_col), _ASSESSMENT))
 
 
 def clean_documents(

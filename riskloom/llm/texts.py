@@ -43,6 +43,24 @@ def map_slices(
     return F.arrow_udf(apply, result_type)(values)
 
 
+def stream_slices(
+    function: Callable[[pa.Array], pa.Array],
+    values: Column,
+    result_type: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """``map_slices`` for results as large as the texts: each slice's is sent back at once.
+
+    In exchange, Spark gives every such column a Python process of its own.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, slices(batch, slice_bytes))
+
+    return F.arrow_udf(apply, result_type)(values)
+
+
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
