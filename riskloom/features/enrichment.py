@@ -9,7 +9,7 @@ from riskloom.features.history import history_levels
 from riskloom.features.table import build_features
 from riskloom.operators.levels import Level
 from riskloom.sources.tables import SideTables
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import stage
 from riskloom.transforms.stage import Learner, Stage
 
 
@@ -27,7 +27,7 @@ class EnrichmentModel(Stage):
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         sides = SideTables(self.profiles, self.payments, self.history)
-        return checkpoint(build_features(frame, sides, [Level(*level) for level in self.levels]))
+        return stage(build_features(frame, sides, [Level(*level) for level in self.levels]))
 
 
 @dataclass(eq=False)

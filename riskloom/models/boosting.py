@@ -4,11 +4,11 @@ Spark's own booster has no leaf penalty, no gaps and no early stopping on AUC, a
 level of every tree of every fold. Here one pass over the data serves all models at once, and
 growth is staggered: each pass starts a tree, adds a level to the unfinished ones and gives the
 oldest its leaves. A split is therefore chosen a few trees early, but leaf values always come from
-the current gradients. One pass finishes one tree per model.
+the current gradients. With a lookahead as deep as the trees, one pass finishes one tree per model.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,13 +24,18 @@ from riskloom.models.stopping import Curve, early_stop
 from riskloom.models.trees import MAX_DEPTH, Node, Tree
 from riskloom.session import run_together
 
+# The fewest and the most trees that are grown between two measurements of the AUC.
+_ROUND_TREES = (4, 64)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown. The defaults are those of the final credit model.
 
-    Each level considers a seeded random ``feature_fraction`` of the features. Rows are spread over
-    more tasks once each would hold ``shard_rows``; that affects speed, never the model.
+    ``bins`` applies to numbers; a category has a bin per level. A tree is begun while at most
+    ``lookahead`` earlier ones are unfinished: 0 is plain boosting, at ``depth + 1`` passes a tree.
+    A ``feature_fraction`` below 1 offers each level a seeded random share of the features. Rows are
+    spread over more tasks once each would hold ``shard_rows``; that affects speed, never the model.
     """
 
     max_trees: int = 2000
@@ -40,12 +45,18 @@ class BoostingSettings:
     l2: float = 20.0
     patience: int = 50
     seed: int = 44452
-    feature_fraction: float = 0.2
+    lookahead: int = 6
+    feature_fraction: float = 1.0
     shard_rows: int = 32_768
 
     def __post_init__(self) -> None:
         positive = ("max_trees", "learning_rate", "l2", "patience", "shard_rows")
-        limits = {"depth": (1, MAX_DEPTH), "bins": (2, 255), "feature_fraction": (0.001, 1)}
+        limits = {
+            "depth": (1, MAX_DEPTH),
+            "bins": (2, 255),
+            "lookahead": (0, MAX_DEPTH),
+            "feature_fraction": (0.001, 1),
+        }
         for name in positive:
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
@@ -77,31 +88,38 @@ def fit_boosters(
     trials: Sequence[Trial],
     settings: BoostingSettings,
     track_train_auc: bool = False,
+    coded: Collection[str] = (),
 ) -> list[Fit]:
     """Fit all trials together. ``part`` is an expression that numbers each row's part, 0 to 255.
 
-    Text columns are unordered categories, other columns are numbers, and gaps may go either way.
+    Text columns are unordered categories, ``coded`` columns ordered ones, and the others numbers.
+    Gaps may go either way.
     """
     offered = set().union(*(trial.columns for trial in trials))
     columns = [column for column in frame.columns if column in offered]
     train_parts = {number for trial in trials for number in trial.train_parts}
+    training = frame.where(F.expr(part).isin(*train_parts))
     classes, bins = run_together(
         frame.sparkSession,
         lambda: _class_sizes(frame, label, part),
-        lambda: fit_bins(frame.where(F.expr(part).isin(*train_parts)), columns, settings.bins),
+        lambda: fit_bins(training, columns, settings.bins, coded),
     )
     boosters = [_Booster(trial, columns, classes, settings) for trial in trials]
     rows = TrainingRows(
-        pack_blocks(frame, columns, bins, settings.bins, label, part),
+        pack_blocks(frame, columns, bins, label, part, len(trials)),
+        widths=np.array([feature.width for feature in bins], int),
         is_text=np.array([feature.levels is not None for feature in bins], bool),
         n_rows=int(classes.sum()),
+        n_models=len(trials),
         shard_rows=settings.shard_rows,
     )
     try:
         while active := [booster for booster in boosters if booster.trees_wanted()]:
-            count = max(booster.trees_wanted() for booster in active)
+            wanted = np.clip(max(booster.trees_wanted() for booster in active), *_ROUND_TREES)
+            count = min(int(wanted), settings.max_trees - len(active[0].trees))
             _grow(rows, boosters, active, count, settings)
-            _measure(rows, active, count, track_train_auc)
+            _measure(rows, boosters, active, count, track_train_auc)
+            rows.carry_margins([booster.trees for booster in boosters])
     finally:
         rows.release()
     return [booster.result(bins) for booster in boosters]
@@ -118,7 +136,7 @@ class _Booster:
             raise ValueError("there are no rows to train on")
         self.trial = trial
         self.settings = settings
-        self.features = np.array(sorted(map(columns.index, trial.columns)), np.intp)
+        self.features = np.isin(columns, trial.columns)
         # The prior log-odds, until the first tree has taken them into its leaves.
         self.start = math.log((positives + 0.5) / (negatives + 0.5))
         self.trees: list[SymmetricTree] = []
@@ -135,9 +153,10 @@ class _Booster:
 
     def order(self, active: bool) -> Order:
         """Start another tree, and ask for the next level of every unfinished one."""
+        trees_left = self.settings.max_trees - len(self.trees)
         if not active:
             self.growing.clear()
-        elif len(self.trees) + len(self.growing) < self.settings.max_trees:
+        elif len(self.growing) < min(self.settings.lookahead + 1, trees_left):
             self.growing.append([])
         requests = [self._request(*entry) for entry in enumerate(self.growing, len(self.trees))]
         return self.trial.train_parts, self.start, list(self.trees), requests
@@ -164,9 +183,12 @@ class _Booster:
         splits = list(filter(None, levels))
         if len(levels) == self.settings.depth:
             return splits, None
+        if self.settings.feature_fraction == 1:
+            return splits, self.features
         seed = [self.settings.seed % 2**64, self.trial.valid_part, tree_number, len(levels)]
-        count = math.ceil(self.settings.feature_fraction * len(self.features))
-        return splits, np.sort(np.random.default_rng(seed).choice(self.features, count, False))
+        count = math.ceil(self.settings.feature_fraction * self.features.sum())
+        drawn = np.random.default_rng(seed).choice(np.flatnonzero(self.features), count, False)
+        return splits, np.isin(np.arange(len(self.features)), drawn)
 
     def _finish(
         self, levels: list, residual: np.ndarray, curvature: np.ndarray, covers: np.ndarray
@@ -195,16 +217,23 @@ def _grow(
     target = len(active[0].trees) + count
     while len(active[0].trees) < target:
         orders = [booster.order(booster in active) for booster in boosters]
-        for booster, answers in zip(boosters, rows.answer(orders, settings.bins, settings.l2)):
+        for booster, answers in zip(boosters, rows.answer(orders, settings.l2)):
             booster.advance(answers)
 
 
-def _measure(rows: TrainingRows, active: Sequence[_Booster], count: int, on_train: bool) -> None:
+def _measure(
+    rows: TrainingRows,
+    boosters: Sequence[_Booster],
+    active: Sequence[_Booster],
+    count: int,
+    on_train: bool,
+) -> None:
     """Extend the curves by the exact AUC after each of the last ``count`` trees."""
-    watched = [(each.trees, [each.trial.valid_part], each.valid_auc) for each in active]
+    watched = [(each, [each.trial.valid_part], each.valid_auc) for each in active]
     if on_train:
-        watched += [(each.trees, each.trial.train_parts, each.train_auc) for each in active]
-    measured = rows.staged_auc([(trees, parts) for trees, parts, _ in watched], count)
+        watched += [(each, each.trial.train_parts, each.train_auc) for each in active]
+    series = [(boosters.index(each), parts) for each, parts, _ in watched]
+    measured = rows.staged_auc([booster.trees for booster in boosters], series, count)
     for (*_, curve), values in zip(watched, measured):
         curve.extend(values)
 

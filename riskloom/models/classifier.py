@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.scoring import PROBABILITY, predicted_label, with_probability
 from riskloom.models.trees import Ensemble, load_model, trees_table
-from riskloom.models.validation import Validation, cross_validate, validate_on_holdout
+from riskloom.models.validation import (
+    HOLDOUT_SHARES,
+    Validation,
+    cross_validate,
+    validate_on_holdout,
+)
 from riskloom.operators.columns import columns_except
 from riskloom.transforms.stage import Learner, Stage
 
@@ -48,7 +53,8 @@ class BoostedClassifierModel(Stage):
 class BoostedClassifier(Learner):
     """Cross-validates over ``folds``, or with fewer than two validates one model on a hold-out.
 
-    The features are ``columns``, by default all but the key and the label.
+    The features are ``columns``, by default all but the key and the label. ``shares`` are those of
+    the hold-out's train, valid and test parts.
     """
 
     key: str
@@ -56,6 +62,7 @@ class BoostedClassifier(Learner):
     settings: BoostingSettings = BoostingSettings()
     folds: int = 5
     columns: Sequence[str] | None = None
+    shares: Sequence[float] = HOLDOUT_SHARES
 
     def _fit(self, frame: DataFrame) -> BoostedClassifierModel:
         columns = self.columns or columns_except(frame, self.key, self.label)
@@ -69,6 +76,6 @@ class BoostedClassifier(Learner):
         validations = (
             cross_validate(*arguments, self.folds)
             if self.folds > 1
-            else validate_on_holdout(*arguments)
+            else validate_on_holdout(*arguments, self.shares)
         )
         return [BoostedClassifierModel(each.ensemble, each) for each in validations]

@@ -1,6 +1,6 @@
 """Cross-validation and hold-out validation of boosted trees, and the metrics they record."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from riskloom.operators.auc import roc_auc
 from riskloom.operators.splits import FOLD, SPLIT, assign_folds, holdout_split
 
 FOLD_SEED = 1234123
+HOLDOUT_SHARES = (0.7, 0.2, 0.1)
 
 # The decimal places to which a metric is recorded. The others are not rounded.
 _PLACES = {"fold_auc": 5, "valid_auc": 4, "test_auc": 4}
@@ -70,11 +71,10 @@ def validate_on_holdout(
     label: str,
     column_sets: Sequence[Sequence[str]],
     settings: BoostingSettings,
-    train_share: float = 0.7,
-    test_share: float = 0.1,
+    shares: Sequence[float] = HOLDOUT_SHARES,
 ) -> list[Validation]:
     """For each set of columns, one model: fitted on train, stopped on valid, and tried on test."""
-    split = holdout_split(frame, key, settings.seed, train_share, test_share)
+    split = split_by_shares(frame, key, settings.seed, shares)
 
     def validated(ensemble: Ensemble) -> Validation:
         scored = with_probability(split, ensemble).select(*quoted([key, label]), SPLIT, PROBABILITY)
@@ -86,16 +86,24 @@ def validate_on_holdout(
     return [validated({1: fit.trees}) for fit in fit_on_split(split, label, column_sets, settings)]
 
 
+def split_by_shares(frame: DataFrame, key: str, seed: int, shares: Sequence[float]) -> DataFrame:
+    """Add ``split_name`` by the shares of train, valid and test. Two shares leave out the test."""
+    if len(shares) not in (2, 3) or abs(sum(shares) - 1) > 1e-9:
+        raise ValueError(f"give two or three shares that add up to 1, not {shares}")
+    return holdout_split(frame, key, seed, shares[0], sum(shares[2:]))
+
+
 def fit_on_split(
     split: DataFrame,
     label: str,
     column_sets: Sequence[Sequence[str]],
     settings: BoostingSettings,
     track_train_auc: bool = False,
+    coded: Collection[str] = (),
 ) -> list[Fit]:
     """Fit on the rows whose ``split_name`` is train, stopping early on those where it is valid."""
     trials = [Trial(columns, train_parts=[1], valid_part=2) for columns in column_sets]
-    return fit_boosters(split, label, _SPLIT_NUMBER, trials, settings, track_train_auc)
+    return fit_boosters(split, label, _SPLIT_NUMBER, trials, settings, track_train_auc, coded)
 
 
 def metrics_table(evidence: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from riskloom.features.table import build_features, build_named_features
 from riskloom.models.trees import Ensemble, load_model, used_features
 from riskloom.sources.tables import DataFolder, SideTables
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import stage
 
 SEED = 44452
 
 
 def labelled_features(data: DataFolder) -> DataFrame:
     """The feature table of the labelled applications, computed once for several passes."""
-    return checkpoint(build_features(data.train, data.sides))
+    return stage(build_features(data.train, data.sides))
 
 
 def all_features(data: DataFolder) -> DataFrame:
     """The feature table of both datasets, computed once for several passes."""
-    return checkpoint(build_features(data.applications, data.sides))
+    return stage(build_features(data.applications, data.sides))
 
 
 def model_features(

@@ -4,6 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +43,18 @@ def stage(frame: DataFrame) -> DataFrame:
 
     The folder is new, and is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    file_system, path = _hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store_anew(frame)[0]
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a ``with`` block, after which the folder is removed."""
+    table, file_system, path = _store_anew(frame)
+    try:
+        yield table
+    finally:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -63,6 +71,15 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _store_anew(frame: DataFrame) -> tuple:
+    spark = frame.sparkSession
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder), file_system, path
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
     file_system, path = _hadoop_path(spark, pattern)
     return list(file_system.globStatus(path) or [])

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from riskloom.models import binning, boosting, passes
 from riskloom.models.binning import fit_bins
 from riskloom.models.boosting import BoostingSettings, Trial, fit_boosters
 from riskloom.models.classifier import BoostedClassifier, BoostedClassifierModel
 from riskloom.models.passes import TrainingRows
+from riskloom.models.scoring import with_probability
 from riskloom.models.selection import FeatureSelector, kept_count, rank_features
 from riskloom.models.validation import metrics_table, validate_on_holdout
 from riskloom.transforms.impute import Imputer
@@ -132,6 +134,65 @@ def test_losing_the_cached_rows_changes_nothing(frame, fit, monkeypatch):
     assert fit_boosters(frame, "label", "id % 3", [TRIAL], SETTINGS, True) == [fit]
 
 
+def test_margins_carried_through_checkpoints_give_the_same_model(frame, fit, monkeypatch):
+    newer, reapplied = TrainingRows._newer, []
+
+    def watched(self, forests):
+        reapplied.extend(map(len, newer(self, forests)))
+        return newer(self, forests)
+
+    monkeypatch.setattr(TrainingRows, "_newer", watched)
+    monkeypatch.setattr(passes, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "_ROUND_TREES", (1, 2))
+    assert fit_boosters(frame, "label", "id % 3", [TRIAL], SETTINGS, True) == [fit]
+    assert max(reapplied) == 4
+
+
+def test_staggered_growth_fits_nearly_as_well_as_plain_boosting(frame, rows):
+    def log_loss(lookahead: int) -> float:
+        settings = BoostingSettings(max_trees=20, learning_rate=0.1, depth=3, lookahead=lookahead)
+        (fit,) = fit_boosters(frame, "label", "0", [Trial(FEATURES, [0], 0)], settings)
+        margins = np.array([plain_trees.margin(fit.trees, row) for row in rows])
+        return np.mean(np.logaddexp(0, margins) - margins * [row["label"] for row in rows])
+
+    plain, staggered = log_loss(0), log_loss(3)
+    assert plain < 0.5 and staggered == pytest.approx(plain, rel=0.02)
+
+
+@pytest.mark.parametrize("n_levels", [100, 300])
+def test_a_signal_in_rare_levels_is_learnt_and_exported_exactly(spark, n_levels):
+    random = np.random.default_rng(3)
+    levels = np.r_[random.integers(20, size=6000), random.integers(20, n_levels, size=12_000)]
+    labels = random.random(len(levels)) < np.where(levels < 20, 0.5, 0.05 + 0.9 * (levels % 2))
+    made = [(n, int(label), f"l{level}") for n, (label, level) in enumerate(zip(labels, levels))]
+    frame = table(spark, made, "id int, label int, kind string")
+    trial = TRIAL._replace(columns=["kind"])
+    (fit,) = fit_boosters(frame, "label", "id % 3", [trial], BoostingSettings(max_trees=2, depth=2))
+    scored = with_probability(frame.where("id % 3 = 2"), {1: fit.trees}).toPandas()
+    assert max(fit.valid_auc) > 0.85
+    assert pairwise_auc(scored.label, scored.probability) == pytest.approx(max(fit.valid_auc))
+
+
+def test_codes_get_a_bin_each_and_too_many_levels_are_an_error(frame, monkeypatch):
+    assert fit_bins(frame, ["id"], 20, coded=["id"])[0].edges == list(range(1499))
+    monkeypatch.setattr(binning, "MAX_LEVELS", 25)
+    with pytest.raises(ValueError, match="colour has more than 25 levels"):
+        fit_bins(frame, ["slope", "empty", "colour"], 20)
+
+
+@pytest.mark.parametrize(
+    ("shares", "sizes"),
+    [
+        ((0.5, 0.3, 0.2), {"train": 750, "valid": 450, "test": 300}),
+        ((0.9, 0.1), {"train": 1350, "valid": 150}),
+    ],
+)
+def test_the_caller_sets_the_holdout_shares(frame, shares, sizes):
+    stump = replace(SETTINGS, max_trees=1, depth=1)
+    model = BoostedClassifier("id", "label", stump, folds=1, shares=shares).fit(frame)
+    assert dict(model.validation.scored.groupBy("split_name").count().collect()) == sizes
+
+
 def test_training_stops_when_patience_runs_out(frame):
     settings = replace(SETTINGS, max_trees=2000, patience=3)
     (fit,) = fit_boosters(frame, "label", "id % 3", [TRIAL._replace(columns=["noise"])], settings)
@@ -145,11 +206,11 @@ def test_features_that_cannot_split_give_single_leaves(frame):
     assert [[node.cover for node in tree.nodes] for tree in fit.trees] == [[1000]]
 
 
-def test_bins_are_balanced_and_few(frame, rows):
+def test_numbers_get_balanced_bins_and_categories_one_per_level(frame, rows):
     slope, colour, constant = fit_bins(frame, ["slope", "colour", "constant"], 20)
     sizes = np.bincount(np.searchsorted(slope.edges, [row["slope"] for row in rows]))
     assert len(sizes) == 20 and 60 < sizes.min() and sizes.max() < 90
-    assert len(colour.levels) == 19 and "c1" in colour.levels
+    assert set(colour.levels) == {row["colour"] for row in rows} - {None}
     assert constant.edges == []
 
 
