@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.scalars import finite
 from riskloom.functions.sql import array, constants, double, quoted
-from riskloom.operators.columns import require_columns, with_columns
-from riskloom.operators.group_stats import Packed, Stat, group_stats, packed_stats
+from riskloom.operators.columns import columns_except, require_columns, with_columns
+from riskloom.operators.group_stats import Packed, Stat, estimated_stats, group_stats, packed_stats
 from riskloom.operators.levels import Level, as_categories, find_levels, sort_levels
-from riskloom.sources.schemas import HISTORY_AMOUNTS, HISTORY_DAYS, KEY
+from riskloom.sources.schemas import HISTORY_AMOUNTS, HISTORY_DAYS, KEY, LOAN_KEY
+from riskloom.transforms.kinds import FeatureKinds
 
 PREFIX = "ah_"
 ROW_COUNT = "ah_prev_application_number_count"
@@ -50,7 +51,8 @@ _SLICE_STATS = tuple(
     for measure in MEASURES
     for suffix, function in STATISTICS.items()
 )
-FIXED_FEATURES = (ROW_COUNT, *(stat.name for stat in _SLICE_STATS))
+STATS = (_COUNT_ROWS, *_SLICE_STATS)
+FIXED_FEATURES = tuple(stat.name for stat in STATS)
 
 
 def prepare_history(history: DataFrame) -> DataFrame:
@@ -61,6 +63,12 @@ def prepare_history(history: DataFrame) -> DataFrame:
     return with_columns(as_categories(history, CATEGORIES), measures)
 
 
+def find_categories(history: DataFrame) -> Sequence[str]:
+    """The columns that are text or have fewer than ten distinct values, ids and arrival aside."""
+    columns = columns_except(history, KEY, LOAN_KEY, "received_at")
+    return FeatureKinds(columns).fit(history).categorical
+
+
 def history_levels(history: DataFrame) -> list[Level]:
     """The ordered levels of the counted categories, over the whole table."""
     return find_levels(prepare_history(history), CATEGORIES)
@@ -95,7 +103,7 @@ def history_stats(
     ``only`` narrows the work to some applications, and ``features`` to some statistics.
     """
     counts = [Stat(count_column(level), "count", where=level.condition) for level in levels]
-    stats = [s for s in [_COUNT_ROWS, *_SLICE_STATS] if features is None or s.name in features]
+    stats = [stat for stat in STATS if features is None or stat.name in features]
     return packed_stats(prepare_history(history), [KEY], [*counts, *stats], PREFIX, only)
 
 
@@ -105,9 +113,9 @@ def level_counts(history: DataFrame, levels: Sequence[Level]) -> DataFrame:
 
 
 def estimated_medians(history: DataFrame) -> DataFrame:
-    """The key, the row count and the 39 medians; those of very long histories from a sketch."""
+    """The key, the row count and the 39 medians, each from a sketch."""
     medians = [stat for stat in _SLICE_STATS if stat.function == "median"]
-    return group_stats(prepare_history(history), [KEY], [_COUNT_ROWS, *medians], exact=False)
+    return estimated_stats(prepare_history(history), [KEY], [_COUNT_ROWS, *medians])
 
 
 def stats_by_category(history: DataFrame, category: str) -> DataFrame:

@@ -43,14 +43,14 @@ def _summaries(quantity: str, *functions: str) -> list[Stat]:
     return [Stat(f"{PREFIX}{quantity}_{function}", function, value) for function in functions]
 
 
-_STATS = (
+STATS = (
     *_summaries("amt_payment", "min", "max", "mean", "median"),
     *_summaries("diff_days", "min", "max", "count"),
     *(Stat(PREFIX + flag, "count", where=on) for flag, on in _FLAG_CONDITIONS.items()),
     *_summaries("ratio_overdue_debt", "mean", "min", "max"),
     *_summaries("overdue_debt", "mean"),
 )
-FEATURES = tuple(stat.name for stat in _STATS)
+FEATURES = tuple(stat.name for stat in STATS)
 
 
 def mark_payments(payments: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def mark_payments(payments: DataFrame) -> DataFrame:
     An instalment without a recorded payment has no delay and no shortfall, so it is not flagged.
     """
     flags = {flag: f"IF({condition}, 1, 0)" for flag, condition in _FLAG_CONDITIONS.items()}
-    return with_columns(_with_deltas(payments), {**_DEBTS, **flags})
+    return with_columns(with_deltas(payments), {**_DEBTS, **flags})
 
 
 def payment_stats(
@@ -69,11 +69,12 @@ def payment_stats(
 
     ``only`` narrows the work to some applications, and ``features`` to some features.
     """
-    stats = [stat for stat in _STATS if features is None or stat.name in features]
-    return packed_stats(_with_deltas(payments), [KEY], stats, PREFIX, only)
+    stats = [stat for stat in STATS if features is None or stat.name in features]
+    return packed_stats(with_deltas(payments), [KEY], stats, PREFIX, only)
 
 
-def _with_deltas(payments: DataFrame) -> DataFrame:
+def with_deltas(payments: DataFrame) -> DataFrame:
+    """Finite inputs, and the delay and shortfall that ``STATS`` are made from."""
     require_columns(payments, REQUIRED_COLUMNS, "payments")
     cleaned = with_columns(payments, {column: finite(double(column)) for column in _INPUTS})
     return with_columns(cleaned, _DELTAS)

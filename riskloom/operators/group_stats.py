@@ -2,8 +2,8 @@
 
 A median needs all of a group's values. A count of the keys first finds the groups that are too
 large for that. Every other group is small by proof, and is sorted where it lands. The rows of a hot
-group are never shuffled by key: they are pre-aggregated where they are read, and their medians come
-from ``operators.medians``.
+group are never shuffled by key: they are set aside once and pre-aggregated where they are read, and
+their medians come from ``operators.medians``. The input is scanned at most three times.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.arrays import SUMMARY, sorted_summary
 from riskloom.functions.scalars import finite, settled_mean
 from riskloom.functions.sql import array, quote, quoted
+from riskloom.operators.bounded import broadcast_if_small, measured_bytes
 from riskloom.operators.cells import finite_cells
-from riskloom.operators.joins import hot_keys
-from riskloom.operators.medians import approx_medians, exact_medians
+from riskloom.operators.columns import columns_except
+from riskloom.operators.joins import hot_keys, hot_keys_among
+from riskloom.operators.medians import SKETCH_ACCURACY, exact_medians
+from riskloom.sources.workspace import checkpoint, staged
 
 MAX_GROUP_ROWS = 100_000
 
@@ -26,6 +29,7 @@ _AGGREGATES = {
     "min": "min({0})",
     "max": "max({0})",
     "mean": settled_mean("avg({0})", "min({0})", "max({0})"),
+    "median": f"percentile_approx({{0}}, 0.5D, {SKETCH_ACCURACY})",
     "var": "IF(min({0}) = max({0}) AND count({0}) > 1, 0D, " + finite("var_samp({0})") + ")",
 }
 
@@ -42,6 +46,16 @@ class Stat(NamedTuple):
     value: str = "1"
     where: str | None = None
 
+    @property
+    def input(self) -> str:
+        """The value, or null in the rows that do not count."""
+        return _only_where(self.where, self.value)
+
+    @property
+    def aggregate(self) -> str:
+        """The statistic as a mergeable aggregate. A median is then only an estimate."""
+        return _AGGREGATES[self.function].format(self.input)
+
 
 class Packed(NamedTuple):
     """Many values per key in a few columns, and the expression that unpacks each by name.
@@ -65,14 +79,19 @@ def group_stats(
     rows: DataFrame,
     keys: Sequence[str],
     stats: Sequence[Stat],
-    exact: bool = True,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per non-null key, with a column per statistic.
+    """One row per non-null key, with a column per statistic."""
+    return packed_stats(rows, keys, stats, max_group_rows=max_group_rows).unpack(keys)
+
 
-    With ``exact=False`` the medians of hot groups are read from a sketch, which saves a pass.
+def estimated_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
+    """``group_stats`` with every median from a sketch, within its rank error.
+
+    That is one scan and one aggregate, in which a hot key is summed up where its rows are read.
     """
-    return packed_stats(rows, keys, stats, exact=exact, max_group_rows=max_group_rows).unpack(keys)
+    aggregates = [f"{stat.aggregate} AS {quote(stat.name)}" for stat in stats]
+    return _aggregate(rows.dropna(subset=list(keys)), keys, aggregates)
 
 
 def packed_stats(
@@ -81,7 +100,6 @@ def packed_stats(
     stats: Sequence[Stat],
     tag: str = "_",
     only: DataFrame | None = None,
-    exact: bool = True,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> Packed:
     """``group_stats`` in columns whose names start with ``tag``, for all keys or ``only`` some."""
@@ -97,10 +115,13 @@ def packed_stats(
     elif (hot := hot_keys(rows, keys, max_group_rows)) is None:
         table = _small_groups(wanted(rows), keys, layout)
     else:
-        table = _small_groups(wanted(rows.join(hot.table, keys, "left_anti")), keys, layout)
-        if large := hot if only is None else hot.among(only, keys):
-            hot_rows = rows.join(large.table, keys, "left_semi")
-            table = table.unionByName(_hot_groups(hot_rows, keys, layout, large.size, exact))
+        # An empty row keeps a hot key's place, so that the result stays partitioned by key.
+        others = rows.join(hot, keys, "left_anti")
+        placed = others.unionByName(hot.select(*keys), allowMissingColumns=True)
+        table = _small_groups(wanted(placed), keys, layout)
+        if (large := hot if only is None else hot_keys_among(hot, only, keys)) is not None:
+            with staged(rows.join(large, keys, "left_semi")) as hot_rows:
+                table = _overlay(table, checkpoint(_hot_groups(hot_rows, keys, layout)), keys)
     return Packed(table, {stat.name: layout.place_of(stat) for stat in stats})
 
 
@@ -127,10 +148,8 @@ class _Layout:
         self.mergeable = {column: members for column, members in mergeable.items() if members}
 
     def mergeable_aggregates(self) -> list[str]:
-        def aggregate(stat: Stat) -> str:
-            return _AGGREGATES[stat.function].format(_only_where(stat.where, stat.value))
-
-        return [f"{array(map(aggregate, own))} AS {name}" for name, own in self.mergeable.items()]
+        columns = self.mergeable.items()
+        return [f"{array(stat.aggregate for stat in own)} AS {name}" for name, own in columns]
 
     def place_of(self, stat: Stat) -> str:
         for column, members in self.mergeable.items():
@@ -168,9 +187,15 @@ def _small_groups(rows: DataFrame, keys: Sequence[str], layout: _Layout) -> Data
     return grouped.selectExpr(*quoted(keys), *layout.mergeable, *summaries)
 
 
-def _hot_groups(
-    rows: DataFrame, keys: list[str], layout: _Layout, n_keys: int, exact: bool
-) -> DataFrame:
+def _overlay(table: DataFrame, better: DataFrame, keys: list[str]) -> DataFrame:
+    """The table, with the rows of a few keys replaced."""
+    packed = better.selectExpr(*quoted(keys), "struct(*) AS _better")
+    joined = table.join(broadcast_if_small(packed, measured_bytes(packed)), keys, "left")
+    values = (f"IF(_better IS NULL, {c}, _better.{c}) AS {c}" for c in columns_except(table, *keys))
+    return joined.selectExpr(*quoted(keys), *values)
+
+
+def _hot_groups(rows: DataFrame, keys: list[str], layout: _Layout) -> DataFrame:
     slots, summaries = [], []
     for column, where, values in layout.slices:
         own = f"sequence({len(slots)}, {len(slots) + len(values) - 1})"
@@ -178,10 +203,7 @@ def _hot_groups(
         slots += [_only_where(where, value) for value in values]
     cells = finite_cells(rows, slots, keys)
     moments = [f"{_AGGREGATES[f].format('value')} AS {f}" for f in SUMMARY if f != "median"]
-    if exact:
-        per_slot = exact_medians(cells, [*keys, "slot"], n_keys * len(slots), moments)
-    else:
-        per_slot = approx_medians(cells, [*keys, "slot"], moments)
+    per_slot = exact_medians(cells, [*keys, "slot"], moments)
     by_slot = f"map_from_entries(collect_list(struct(slot, {array(SUMMARY)}))) AS _by_slot"
     per_key = _aggregate(per_slot, keys, [by_slot]).selectExpr(*quoted(keys), *summaries)
     return _aggregate(rows, keys, layout.mergeable_aggregates()).join(per_key, keys, "left")

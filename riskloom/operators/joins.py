@@ -3,39 +3,31 @@
 import heapq
 from collections.abc import Callable, Sequence
 from itertools import batched, chain, pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote, quoted
-from riskloom.operators.bounded import collect_at_most, is_small, local_table
+from riskloom.operators.bounded import broadcast_if_small, is_small, measured_bytes
 from riskloom.operators.columns import columns_except, require_columns
 from riskloom.sources.workspace import checkpoint
 
 MAX_KEY_ROWS = 100_000
-MAX_BROADCAST_KEYS = 200_000
 MAX_PUSHED_RANGES = 64
 _KEY_CELLS = 4_096
 
 
-class HotKeys(NamedTuple):
-    """Keys with very many rows: a table of them with their ``_rows``, and how many there are."""
-
-    table: DataFrame
-    size: int
-
-    def among(self, wanted: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
-        """Those of the keys that ``wanted`` holds; ``None`` if there are none."""
-        return _measured(self.table.join(wanted.select(*keys), list(keys), "left_semi"))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> HotKeys | None:
-    """The keys with over ``max_rows`` rows, from a pre-aggregated count; ``None`` if none has."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with over ``max_rows`` rows, and their ``_rows``; ``None`` if there are none."""
     counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     return _measured(counts.where(f"_rows > {max_rows}"))
 
 
+def hot_keys_among(hot: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Those of the hot keys that ``wanted`` holds; ``None`` if there are none."""
+    return _measured(hot.join(wanted.select(*keys), list(keys), "left_semi"))
+
+
 def rows_of_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_key_rows: int = MAX_KEY_ROWS
 ) -> DataFrame:
@@ -45,9 +37,9 @@ def rows_of_keys(
     hot = hot_keys(rows, keys, max_key_rows)
     if hot is None:
         return rows.join(wanted, keys, "left_semi")
-    small = rows.join(hot.table, keys, "left_anti").join(wanted, keys, "left_semi")
-    large = hot.among(wanted, keys)
-    return small.union(rows.join(large.table, keys, "left_semi")) if large else small
+    small = rows.join(hot, keys, "left_anti").join(wanted, keys, "left_semi")
+    large = hot_keys_among(hot, wanted, keys)
+    return small if large is None else small.union(rows.join(large, keys, "left_semi"))
 
 
 def key_filter(wanted: DataFrame, key: str) -> str:
@@ -99,15 +91,10 @@ def lookup_join(
     return result.transform(transform) if transform else result
 
 
-def _measured(counts: DataFrame) -> HotKeys | None:
-    """Few hot keys are broadcast. More are stored, and their joins left to adaptive execution."""
-    found = collect_at_most(counts, MAX_BROADCAST_KEYS)
-    if found is None:
-        stored = checkpoint(counts)
-        return HotKeys(stored, stored.count())
-    if not found:
-        return None
-    return HotKeys(F.broadcast(local_table(counts.sparkSession, found, counts.schema)), len(found))
+def _measured(counts: DataFrame) -> DataFrame | None:
+    """Hot keys that measure small are broadcast. Other joins are left to adaptive execution."""
+    stored = checkpoint(counts)
+    return broadcast_if_small(stored, n_bytes) if (n_bytes := measured_bytes(stored)) else None
 
 
 def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,10 +109,10 @@ def _salted_left_join(
 ) -> DataFrame:
     hot_left, hot_right = hot_keys(left, keys, max_rows), hot_keys(right, keys, max_rows)
     on = list(keys)
-    if hot_left:
+    if hot_left is not None:
         left, right = _salt(left, right, keys, hot_left, max_rows, "_left_salt")
         on.append("_left_salt")
-    if not hot_right:
+    if hot_right is None:
         return _left_join(left, right, on)
     right, left = _salt(right, left, keys, hot_right, max_rows, "_right_salt")
     joined = _left_join(left, right.withColumn("_matched", F.lit(True)), [*on, "_right_salt"])
@@ -134,14 +121,14 @@ def _salted_left_join(
 
 
 def _salt(
-    heavy: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, max_rows: int, name: str
+    heavy: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, limit: int, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows into slices, and copy the other side's rows to all of them."""
-    slices = f"(_rows DIV {max_rows} + 1)"
+    slices = f"(_rows DIV {limit} + 1)"
     # Content and input split, not row order, decide the slice, so that a retried task agrees.
     draw = f"xxhash64({', '.join(quoted(heavy.columns))}, spark_partition_id())"
-    dealt = _left_join(heavy.withColumn(name, F.expr(draw)), hot.table, keys)
-    copied = _left_join(other, hot.table, keys)
+    dealt = _left_join(heavy.withColumn(name, F.expr(draw)), hot, keys)
+    copied = _left_join(other, hot, keys)
     return (
         dealt.withColumn(name, F.expr(f"pmod({name}, {slices})")).drop("_rows"),
         copied.withColumn(name, F.expr(f"explode_outer(sequence(0L, {slices} - 1))")).drop("_rows"),

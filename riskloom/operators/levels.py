@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.scalars import fill, number_as_text
+from riskloom.functions.scalars import fill, finite, number_as_text
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.bounded import collect_at_most, local_table
-from riskloom.operators.cells import explode_values
+from riskloom.operators.cells import explode_values, to_cells
 from riskloom.operators.columns import column_name, number_columns, with_columns
+from riskloom.operators.ranking import running_total
 
 MISSING_LEVEL = "MISSING"
 MAX_LEVELS = 10_000
@@ -67,6 +68,23 @@ def find_levels(
     return sort_levels((Level(columns[row.slot], row.value) for row in found), columns)
 
 
+def level_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows at every level of some columns, however many levels they have.
+
+    A level is a ``text_value`` or a ``number_value``. ``level_no`` counts them within the column by
+    code point or size, with the missing level last.
+    """
+    numbers = f"{finite('number_value')} + 0D AS number_value"
+    cells = to_cells(frame, columns, []).selectExpr("feature AS column_name", "text_value", numbers)
+    texts = f"IF(number_value IS NULL, {fill('text_value', MISSING_LEVEL)}, NULL)"
+    counted = with_columns(cells, {"text_value": texts}).groupBy(*cells.columns).count()
+    marked = counted.selectExpr("*", f"text_value <=> '{MISSING_LEVEL}' AS is_missing")
+    order = ["is_missing", "text_value", "number_value"]
+    return running_total(marked, ["column_name"], order, "1", "level_no").selectExpr(
+        "column_name", "int(level_no) AS level_no", "text_value", "number_value", "count AS n_rows"
+    )
+
+
 def sort_levels(levels: Iterable[Level], columns: Sequence[str]) -> list[Level]:
     """The distinct levels by column, then by code point, with the missing level last."""
     return sorted(

@@ -6,28 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import constants
-from riskloom.operators.bounded import broadcast_if_small
+from riskloom.operators.bounded import broadcast_if_small, measured_bytes
 from riskloom.operators.ranking import running_total
 from riskloom.sources.workspace import checkpoint
 
 # A sketch of this accuracy is wrong by at most one ten-thousandth of the ranks.
 SKETCH_ACCURACY = 10_000
-_BRACKET = (0.5 - 4 / SKETCH_ACCURACY, 0.5 + 4 / SKETCH_ACCURACY)
-_BRACKET_ROW_BYTES = 100
+BRACKET = (0.5 - 4 / SKETCH_ACCURACY, 0.5 + 4 / SKETCH_ACCURACY)
 
 
-def approx_medians(cells: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """The ``median`` of ``value`` per group within the sketch's rank error, in one pass.
-
-    ``also`` lists further named aggregates to compute in that pass.
-    """
+def approx_medians(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``median`` of ``value`` per group within the sketch's rank error, in one pass."""
     median = f"percentile_approx(value, 0.5D, {SKETCH_ACCURACY}) AS median"
-    return cells.groupBy(*keys).agg(*map(F.expr, [*also, median]))
+    return cells.groupBy(*keys).agg(F.expr(median))
 
 
-def exact_medians(
-    cells: DataFrame, keys: Sequence[str], max_groups: int, also: Sequence[str] = ()
-) -> DataFrame:
+def exact_medians(cells: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """The exact ``median`` of the finite ``value`` per group, with the middle pair averaged.
 
     A first pass sketches a narrow bracket around each middle, and computes the aggregates in
@@ -35,20 +29,25 @@ def exact_medians(
     before the shuffle. Only about a thousandth of the rows is left to rank, spread over ranges.
     """
     keys = list(keys)
-    bracket = f"percentile_approx(value, {constants(_BRACKET)}, {SKETCH_ACCURACY}) AS _bracket"
+    bracket = f"percentile_approx(value, {constants(BRACKET)}, {SKETCH_ACCURACY}) AS _bracket"
     aggregates = map(F.expr, [*also, "count(*) AS _n", bracket])
     sketched = checkpoint(cells.groupBy(*keys).agg(*aggregates))
-    brackets = broadcast_if_small(
-        sketched.select(*keys, "_n", "_bracket"), max_groups * _BRACKET_ROW_BYTES
-    )
+    medians = medians_within(cells, sketched.select(*keys, "_n", "_bracket"), keys)
+    return sketched.drop("_n", "_bracket").join(medians, keys) if also else medians
+
+
+def medians_within(
+    cells: DataFrame, brackets: DataFrame, keys: list[str], weight: str = "1"
+) -> DataFrame:
+    """The exact ``median`` of each group whose size ``_n`` and ``_bracket`` are stored."""
     collapsed = (
         "CASE WHEN value < _bracket[0] THEN double('-inf')"
         " WHEN value > _bracket[1] THEN double('inf') ELSE value END AS value"
     )
     counts = (
-        cells.join(brackets, keys)
+        cells.join(broadcast_if_small(brackets, measured_bytes(brackets)), keys)
         .groupBy(*keys, "_n", F.expr(collapsed))
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr(f"sum({weight}) AS _rows"))
     )
     median = " + ".join(
         f"min(IF(_rank >= {place}, value, NULL)) / 2"
@@ -56,5 +55,4 @@ def exact_medians(
     )
     checked = f"IF(abs({median}) < double('inf'), {median}, raise_error('median outside bracket'))"
     ranked = running_total(counts, keys, ["value"], "_rows", "_rank")
-    medians = ranked.groupBy(*keys).agg(F.expr(f"{checked} AS median"))
-    return sketched.drop("_n", "_bracket").join(medians, keys) if also else medians
+    return ranked.groupBy(*keys).agg(F.expr(f"{checked} AS median"))

@@ -9,8 +9,8 @@ from riskloom.functions.scalars import finite
 from riskloom.functions.sql import array, quoted
 from riskloom.operators.cells import explode_values, feature_of_slot, to_cells
 from riskloom.operators.columns import columns_except
-from riskloom.operators.group_stats import Packed, Stat, group_stats
-from riskloom.operators.levels import levels_table
+from riskloom.operators.group_stats import Packed, Stat, estimated_stats
+from riskloom.operators.levels import as_categories, level_frequencies, levels_table
 from riskloom.sources.schemas import DATASET, KEY, LOAN_KEY
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import DataFolder
@@ -54,9 +54,20 @@ def instalment_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every earlier application with its categories as they are counted: text, gaps as MISSING."""
+    """Every earlier application with the categories that its data shows: text, gaps as MISSING."""
     rows = DataFolder(spark, data_dir).table("applications_history")
-    return history.prepare_history(rows).select(KEY, LOAN_KEY, *history.CATEGORIES)
+    categories = history.find_categories(rows)
+    return as_categories(rows, categories).select(KEY, LOAN_KEY, *quoted(categories))
+
+
+def history_levels_by_rule(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the history's categories from its data and store it with them as text; count levels."""
+    rows = DataFolder(spark, data_dir).table("applications_history")
+    categories = history.find_categories(rows)
+    write_table(as_categories(rows, categories), output_folder(spark, output_dir), "history")
+    return level_frequencies(rows, categories)
 
 
 def history_level_counts(
@@ -91,14 +102,14 @@ def history_stats_by_slice(
 
 
 def approx_payment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's median payment, read from a sketch where the payments are very many."""
+    """Each applicant's median payment, read from a sketch."""
     amount = finite("double(amt_payment)")
     stats = [Stat("n_values", "count", amount), Stat("amt_payment_median", "median", amount)]
-    return group_stats(DataFolder(spark, data_dir).table("payments"), [KEY], stats, exact=False)
+    return estimated_stats(DataFolder(spark, data_dir).table("payments"), [KEY], stats)
 
 
 def approx_history_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each applicant's 39 history medians, read from sketches where the history is very long."""
+    """Each applicant's 39 history medians, read from sketches."""
     return history.estimated_medians(DataFolder(spark, data_dir).table("applications_history"))
 
 

@@ -285,13 +285,42 @@ SELECT application_number, prev_application_number, num_instalment, diff_days, d
 FROM marked
 """
 
+# For a history in which every measure has at least ten values.
 HISTORY_CATEGORIES = f"""
 WITH {STORED_INPUTS}, {HISTORY}
 SELECT application_number, prev_application_number,
-    {each("coalesce({0}::VARCHAR, 'MISSING') AS {0}", CATEGORIES)}
+    coalesce(COLUMNS('{"|".join(CATEGORIES.split())}')::VARCHAR, 'MISSING')
 FROM history
 """
 
+_TEXT_CATEGORIES = CATEGORIES.removesuffix("nflag_insured_on_approval")
+_HISTORY_NUMBERS = f"nflag_insured_on_approval {AMOUNTS} {DAYS}"
+
+HISTORY_LEVEL_FREQUENCIES = f"""
+WITH texts AS (
+    SELECT column_name, coalesce(level, 'MISSING') AS text_value, NULL::DOUBLE AS number_value
+    FROM applications_history
+    UNPIVOT INCLUDE NULLS (level FOR column_name IN ({each("{0}", _TEXT_CATEGORIES)}))
+),
+numbers AS (
+    SELECT column_name, if(isfinite(level), NULL, 'MISSING') AS text_value,
+        if(isfinite(level), level + 0, NULL) AS number_value
+    FROM applications_history
+    UNPIVOT INCLUDE NULLS (level FOR column_name IN ({each("{0}", _HISTORY_NUMBERS)}))
+),
+counted AS (
+    SELECT column_name, text_value, number_value, count(*) AS n_rows
+    FROM (FROM texts UNION ALL FROM numbers) GROUP BY column_name, text_value, number_value
+    QUALIFY count(number_value) OVER (PARTITION BY column_name) < 10
+)
+SELECT column_name, (row_number() OVER levels)::INTEGER AS level_no,
+    text_value, number_value, n_rows
+FROM counted WINDOW levels AS (
+    PARTITION BY column_name
+    ORDER BY text_value IS NOT DISTINCT FROM 'MISSING', text_value, number_value
+)
+"""
+
 HISTORY_LEVEL_COUNTS = f"""
 WITH {STORED_INPUTS}, {HISTORY}
 SELECT application_number, feature, n_rows FROM level_counts

@@ -68,7 +68,7 @@ def _means(frame: DataFrame, columns: Sequence[str]) -> dict[int, Any]:
 
 
 def _medians(frame: DataFrame, columns: Sequence[str]) -> dict[int, Any]:
-    return dict(exact_medians(number_cells(frame, columns), ["slot"], len(columns)).collect())
+    return dict(exact_medians(number_cells(frame, columns), ["slot"]).collect())
 
 
 def _approx_medians(frame: DataFrame, columns: Sequence[str]) -> dict[int, Any]:

@@ -5,11 +5,11 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from riskloom.operators import bounded, joins
-from riskloom.operators.group_stats import Stat, group_stats, packed_stats
+from riskloom.operators import bounded
+from riskloom.operators.group_stats import Stat, estimated_stats, group_stats, packed_stats
 from riskloom.operators.medians import exact_medians
 from riskloom.operators.ranking import running_total
-from tests.support import by_key, table
+from tests.support import by_key, physical_plan, table
 
 STATS = [
     *(Stat(f"x_{f}", f, "x") for f in ("count", "min", "max", "mean", "median", "var")),
@@ -77,7 +77,6 @@ def test_statistics_do_not_depend_on_which_groups_count_as_hot(frame, rows, max_
 
 
 def test_too_many_hot_keys_to_broadcast(frame, rows, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
     assert_matches(group_stats(frame, ["key"], STATS, max_group_rows=100), brute_force(rows))
 
@@ -89,6 +88,22 @@ def test_only_the_wanted_keys_are_summarised(spark, frame, rows, wanted):
     assert_matches(result, {key: brute_force(rows)[key] for key in wanted})
 
 
+def test_hot_keys_cost_two_more_scans_and_leave_the_result_partitioned(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("greatest(id, 500) AS key", "double(id) AS x", "1D AS y")
+    result = group_stats(rows.mapInArrow(counted, rows.schema), ["key"], STATS, max_group_rows=100)
+    regrouped = result.groupBy("key").max("x_median")
+    assert physical_plan(regrouped).count("Exchange hashpartitioning") == 1
+    assert by_key(regrouped)[500] == (250,)
+    assert seen.value == 3000
+
+
 def test_values_that_cancel_have_a_mean_of_zero_in_any_order(spark):
     orders = permutations([-1.0, 0.6405278563332857, 0.35947214366671437])
     rows = [(key, value, value) for key, order in enumerate(orders) for value in order]
@@ -99,7 +114,9 @@ def test_values_that_cancel_have_a_mean_of_zero_in_any_order(spark):
 
 def test_a_sketched_median_is_within_its_rank_error(frame, rows):
     stats = [Stat("median", "median", "x")]
-    medians = by_key(group_stats(frame, ["key"], stats, exact=False, max_group_rows=100))
+    result = estimated_stats(frame, ["key"], stats)
+    plan, medians = physical_plan(result), by_key(result)
+    assert (plan.count("Scan"), plan.count("Exchange"), "collect_list" in plan) == (1, 1, False)
     values = sorted(x for key, x, _ in rows if key == 0)
     assert values[14_990] <= medians[0][0] <= values[15_010]
     assert (medians[2], medians[3], medians[5]) == ((0.1,), (None,), (1.0,))
@@ -110,7 +127,7 @@ def test_exact_median_of_millions_of_distinct_values(spark):
     cells = spark.range(size, numPartitions=16).selectExpr(
         "0 AS key", f"double(id * 7919 % {size}) AS value"
     )
-    assert by_key(exact_medians(cells, ["key"], 1)) == {0: ((size - 1) / 2,)}
+    assert by_key(exact_medians(cells, ["key"])) == {0: ((size - 1) / 2,)}
 
 
 def test_running_total_crosses_buckets(spark):
