@@ -40,6 +40,7 @@ def approx_roc_auc(
     Only pairs that share a bin with unequal scores can be misjudged, each by a half. That bound is
     checked; if it is too wide the bins are narrowed, and in the end the exact AUC is taken.
     """
+    scored = checkpoint(scored.select(*quoted([*by, label, score])))
     for bits in _ESTIMATE_BITS:
         mixed = "min(_score) < max(_score) AS mixed"
         bins = checkpoint(

@@ -6,6 +6,7 @@ scores where it computes them and ships one packed tally per series and range of
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import constants, quoted
 from riskloom.operators.auc import auc_of_ranges
+from riskloom.sources.workspace import checkpoint
 
 # From a batch of rows: for each series its number, and the scores and 0/1 labels of its rows.
 SeriesScorer = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
 MAX_RANGE_ROWS = 1_000_000
-_MAX_CUTS = 4_000_000
+MAX_CUTS = 4_000_000
 _POINTS_PER_BATCH = 16
 _TALLY = np.dtype([("score", "f8"), ("positives", "u4"), ("negatives", "u4")])
 
@@ -32,7 +34,37 @@ def series_auc(
     max_range_rows: int = MAX_RANGE_ROWS,
 ) -> DataFrame:
     """The exact ``auc`` per ``series``, over a frame that stands for about ``n_rows`` rows."""
-    n_ranges = min(math.ceil(n_rows / max_range_rows), _MAX_CUTS // max(n_series, 1))
+    n_ranges = max(math.ceil(n_rows / max_range_rows), 1)
+    at_once = max(MAX_CUTS // n_ranges, 1)
+    if n_series <= at_once:
+        return _ranged_auc(frame, scorer, n_ranges)
+
+    def some_series(first: int, batch: pa.RecordBatch) -> Iterator[tuple]:
+        return (scored for scored in scorer(batch) if first <= scored[0] < first + at_once)
+
+    # Ranges never outgrow their limit. If their bounds get too many, the series take turns.
+    turns = (partial(some_series, first) for first in range(0, n_series, at_once))
+    return reduce(DataFrame.union, (checkpoint(_ranged_auc(frame, s, n_ranges)) for s in turns))
+
+
+def column_auc(frame: DataFrame, label: str, columns: Sequence[str], digits: int = 9) -> DataFrame:
+    """The AUC of each column of a stored table over its non-null rows; ``series`` is its place.
+
+    Values are compared at some significant digits, and magnitudes under ``10 ** -digits`` count as
+    0, so that rounding noise in computed features does not break ties.
+    """
+
+    def each_column(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        *values, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        for series, scores in enumerate(values):
+            present = np.isfinite(scores)
+            yield series, _round_significant(scores[present].astype(float), digits), labels[present]
+
+    rows = frame.selectExpr(*quoted([*columns, label]))
+    return series_auc(rows, each_column, len(columns), rows.count())
+
+
+def _ranged_auc(frame: DataFrame, scorer: SeriesScorer, n_ranges: int) -> DataFrame:
     cuts = _range_cuts(frame, scorer, n_ranges) if n_ranges > 1 else {}
 
     def ship_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,23 +88,6 @@ def series_auc(
     return auc_of_ranges(ranges, ["series"])
 
 
-def column_auc(frame: DataFrame, label: str, columns: Sequence[str], digits: int = 9) -> DataFrame:
-    """The AUC of each column of a stored table over its non-null rows; ``series`` is its place.
-
-    Values are compared at some significant digits, and magnitudes under ``10 ** -digits`` count as
-    0, so that rounding noise in computed features does not break ties.
-    """
-
-    def each_column(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        *values, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        for series, scores in enumerate(values):
-            present = np.isfinite(scores)
-            yield series, _round_significant(scores[present].astype(float), digits), labels[present]
-
-    rows = frame.selectExpr(*quoted([*columns, label]))
-    return series_auc(rows, each_column, len(columns), rows.count())
-
-
 def _round_significant(values: np.ndarray, digits: int) -> np.ndarray:
     smallest = 10.0**-digits
     shift = digits - 1 - np.floor(np.log10(np.abs(values).clip(min=smallest)))

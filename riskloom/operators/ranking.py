@@ -14,8 +14,8 @@ from riskloom.functions.sql import literal, quote
 from riskloom.operators.bounded import local_table
 from riskloom.sources.workspace import checkpoint
 
-_BUCKET_BITS = 12
-DRAW_BUCKETS = 2**_BUCKET_BITS
+MAX_BUCKET_ROWS = 1_000_000
+_MIN_BUCKET_BITS = 8
 
 
 def random_draw(key: str, seed: int, purpose: str) -> str:
@@ -23,16 +23,22 @@ def random_draw(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64({literal(f'{purpose}:{seed}')}, {quote(key)})"
 
 
-def draw_bucket(draw: str) -> str:
-    """One of ``DRAW_BUCKETS`` equally likely, ordered ranges of draws."""
-    return f"shiftright({draw}, {64 - _BUCKET_BITS})"
+def bucket_bits(n_rows: int) -> int:
+    """How many leading bits of a draw it takes for buckets of about ``MAX_BUCKET_ROWS`` at most."""
+    return max(_MIN_BUCKET_BITS, (n_rows // MAX_BUCKET_ROWS).bit_length())
+
+
+def draw_bucket(draw: str, bits: int) -> str:
+    """One of ``2 ** bits`` equally likely, ordered ranges of draws."""
+    return f"shiftright({draw}, {64 - bits})"
 
 
 def random_rank(frame: DataFrame, key: str, seed: int, purpose: str, name: str) -> DataFrame:
     """Number the rows from 1 in a random order that depends only on the unique key and the seed."""
     draw = random_draw(key, seed, purpose)
-    drawn = frame.selectExpr("*", f"{draw} AS _draw", f"{draw_bucket(draw)} AS _bucket")
-    # At most DRAW_BUCKETS rows, whatever the size of the table.
+    bucket = draw_bucket(draw, bucket_bits(frame.count()))
+    drawn = frame.selectExpr("*", f"{draw} AS _draw", f"{bucket} AS _bucket")
+    # A few hundred rows, or two for every million of a huge table.
     sizes = dict(sorted(drawn.groupBy("_bucket").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = local_table(frame.sparkSession, starts, "_bucket bigint, _offset bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import constants, literal, quote, quoted
 from riskloom.operators.bounded import collect_at_most
 from riskloom.operators.columns import with_columns
-from riskloom.operators.ranking import DRAW_BUCKETS, draw_bucket, random_draw, random_rank
+from riskloom.operators.ranking import bucket_bits, draw_bucket, random_draw, random_rank
 
 SPLIT = "split_name"
 FOLD = "fold"
@@ -113,13 +113,14 @@ def _unstratified(
 
 def _part_number(frame: DataFrame, key: str, draw: str, stratum: str, sizes: _Sizes) -> str:
     """The expression for a row's part, from 0: the number of cuts that come before it."""
+    bits = bucket_bits(frame.count())
     draws = frame.selectExpr(
         f"{stratum} AS _stratum",
-        f"{draw_bucket(draw)} AS _bucket",
+        f"{draw_bucket(draw, bits)} AS _bucket",
         f"{draw} AS _draw",
         f"{quote(key)} AS _key",
     )
-    histograms = _bucket_sizes(draws)
+    histograms = _bucket_sizes(draws, 2**bits)
     totals = {value: sum(buckets.values()) for value, buckets in histograms.items()}
     cuts = [
         (value, *_locate(histograms[value], rank))
@@ -139,9 +140,9 @@ def _part_number(frame: DataFrame, key: str, draw: str, stratum: str, sizes: _Si
     return "(" + " + ".join(["0", *(f"IF({is_after(cut)}, 1, 0)" for cut in cuts)]) + ")"
 
 
-def _bucket_sizes(draws: DataFrame) -> dict[Any, dict[int, int]]:
+def _bucket_sizes(draws: DataFrame, n_buckets: int) -> dict[Any, dict[int, int]]:
     counts = draws.groupBy("_stratum", "_bucket").count()
-    rows = collect_at_most(counts, _MAX_STRATA * DRAW_BUCKETS)
+    rows = collect_at_most(counts, _MAX_STRATA * n_buckets)
     histograms: dict[Any, dict[int, int]] = defaultdict(dict)
     for value, bucket, size in rows or []:
         histograms[value][bucket] = size

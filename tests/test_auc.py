@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from riskloom.models.stopping import early_stop
+from riskloom.operators import auc_series
 from riskloom.operators.auc import approx_roc_auc, roc_auc
 from riskloom.operators.auc_series import column_auc, series_auc
 from tests.support import INF, NAN, by_key, pairwise_auc, table
@@ -63,7 +64,9 @@ def test_ties_gaps_and_absent_classes(spark):
 
 
 @pytest.mark.parametrize("max_range_rows", [1_000_000, 50])
-def test_series_auc_does_not_depend_on_its_ranges(scored, cases, max_range_rows):
+def test_series_auc_does_not_depend_on_its_ranges(scored, cases, max_range_rows, monkeypatch):
+    monkeypatch.setattr(auc_series, "MAX_CUTS", 24)
+
     def three_series(batch):
         labels, scores = batch["label"].to_numpy(), batch["score"].to_numpy()
         return [(0, scores, labels), (1, scores.round(), labels), (2, scores * 0, labels)]

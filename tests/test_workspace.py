@@ -3,7 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskloom.sources.workspace import checkpoint, output_folder, shared_folder
+from riskloom.operators import splits
+from riskloom.sources.workspace import checkpoint, output_folder, shared_folder, stage, staged
+from tests.support import physical_plan
 
 
 def test_checkpoints_and_outputs_go_to_the_configured_folder(spark):
@@ -16,6 +18,26 @@ def test_checkpoints_and_outputs_go_to_the_configured_folder(spark):
     assert output_folder(spark, "/runs/7") == "/runs/7"
 
 
+def test_a_split_of_a_staged_table_reads_only_key_and_label(spark, monkeypatch):
+    count, plans = splits._bucket_sizes, []
+
+    def watched(draws, n_buckets):
+        plans.append(physical_plan(draws))
+        return count(draws, n_buckets)
+
+    monkeypatch.setattr(splits, "_bucket_sizes", watched)
+    wide = stage(spark.range(50).selectExpr("id", "id % 2 AS label", "-id AS a", "string(id) AS b"))
+    splits.stratified_split(wide, "id", "label", 0.8, seed=1)
+    assert "ReadSchema: struct<id:bigint,label:bigint>" in plans[0]
+
+
+def test_a_table_staged_for_a_block_is_gone_after_it(spark):
+    with staged(spark.range(3)) as rows:
+        folder = Path.from_uri(rows.inputFiles()[0]).parent
+        assert rows.count() == 3 and folder.parent == Path(shared_folder(spark))
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
