@@ -4,6 +4,8 @@ Spark's CSV reader repairs broken quoting and accepts numbers such as ``15d``. A
 be judged line by line instead, so these rules are stated as regular expressions.
 """
 
+from collections.abc import Sequence
+
 from riskloom.functions.sql import literal
 
 # The spellings of a missing value.
@@ -27,9 +29,9 @@ def split_line(line: str) -> str:
     )
 
 
-def null_if_token(field: str) -> str:
+def null_if_token(field: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
     """The field, with every spelling of a missing value as null."""
-    return f"IF({field} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {field})"
+    return f"IF({field} IN ({', '.join(map(literal, tokens))}), NULL, {field})"
 
 
 def fits(field: str, data_type: str) -> str:

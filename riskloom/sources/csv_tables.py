@@ -1,46 +1,74 @@
-"""Well-formed CSV files as tables, with types declared or inferred from every row."""
+"""CSV exports as tables, whichever tool wrote them, with types declared or inferred from every row.
 
-from collections.abc import Mapping, Sequence
+These rules are lenient about spelling and strict about content: a field that does not fit is an
+error. ``sources.deliveries`` has a fixed grammar instead, and sets bad lines aside.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import csv_fields
 from riskloom.functions.sql import array, literal, quote, quoted
-from riskloom.operators.columns import lowercase_columns, scrub_non_finite, with_columns
+from riskloom.operators.columns import lowercase_columns, require_columns, with_columns
+
+# What spreadsheets, databases and data frame libraries write for a missing value.
+NULL_SPELLINGS = (
+    *("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None"),
+    *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+_INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
+_ZERO_FRACTION = r"(?<=[0-9])\.0*+ *+\z"
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """Read CSV with a header: names in lower case, and every spelling of "missing" as null.
+    """Read a file, or a folder of files with the same columns in any order and case.
 
-    Columns absent from ``types`` are inferred in one extra pass. A field that does not fit its
-    declared type is an error; use ``sources.deliveries`` to set bad lines aside instead. With
-    ``multiline`` a quoted field may span lines, but a file can no longer be read in parallel.
+    Names come out in lower case, and every spelling of "missing" as null. A whole number may end in
+    ``.0`` and keeps all its digits; infinities stay infinite. Columns absent from ``types`` are
+    inferred in one extra pass. By default only the files that have a quoted line break are read as
+    ``multiline``, since such a file cannot be shared among tasks.
     """
-    raw = lowercase_columns(
-        spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multiline)
-    )
-    text = with_columns(raw, {c: csv_fields.null_if_token(quote(c)) for c in raw.columns})
-    known = {column: kind for column, kind in (types or {}).items() if column in text.columns}
-    unknown = [column for column in text.columns if column not in known]
+    layouts = _files_by_layout(spark, path, multiline)
+    parts = {files[0]: _read_alike(spark, files, spans) for (_, spans), files in layouts.items()}
+    if not parts:
+        raise ValueError(f"{path} holds no CSV file with a header")
+    found = list(dict.fromkeys(column for part in parts.values() for column in part.columns))
+    known = {column: kind for column, kind in (types or {}).items() if column in found}
+    unknown = [column for column in found if column not in known]
+    complete = (require_columns(part, found, file) for file, part in parts.items())
+    raw = reduce(DataFrame.unionByName, complete).select(*quoted([*known, *unknown]))
+
+    text = with_columns(raw, {c: csv_fields.null_if_token(quote(c), NULL_SPELLINGS) for c in found})
     if unknown:
         fields = text.selectExpr(f"posexplode({array(quoted(unknown))}) AS (slot, field)")
-        for row in infer_types(fields, ["slot"]).collect():
+        for row in infer_types(fields, ["slot"], _fits).collect():
             known[unknown[row.slot]] = row.inferred_type
-    numbers = {column: _checked(column, kind) for column, kind in known.items() if kind != "string"}
-    return scrub_non_finite(with_columns(text, numbers))
+    typed = {column: _checked(column, kind) for column, kind in known.items() if kind != "string"}
+    return with_columns(text, typed)
 
 
-def infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
+def infer_types(
+    fields: DataFrame, by: Sequence[str], fits: Callable[[str, str], str] = csv_fields.fits
+) -> DataFrame:
     """The narrowest of bigint, double and string that holds every ``field`` of each group.
 
     A group with no filled field is double. Also gives ``n_rows`` and ``n_filled``.
     """
     width = (
-        f"CASE WHEN field IS NULL THEN NULL WHEN {csv_fields.fits('field', 'bigint')} THEN 0"
-        f" WHEN {csv_fields.fits('field', 'double')} THEN 1 ELSE 2 END"
+        f"CASE WHEN field IS NULL THEN NULL WHEN {fits('field', 'bigint')} THEN 0"
+        f" WHEN {fits('field', 'double')} THEN 1 ELSE 2 END"
     )
     return fields.groupBy(*by).agg(
         F.expr(f"array('bigint', 'double', 'string')[coalesce(max({width}), 1)] AS inferred_type"),
@@ -49,8 +77,46 @@ def infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _files_by_layout(
+    spark: SparkSession, path: str, multiline: bool | None
+) -> dict[tuple[int, bool], list[str]]:
+    """The files, by their header and by whether any of their lines leaves a quote open."""
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
+        "xxhash64(value) AS content",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
+    )
+    # One row per file, as in the listing that Spark itself keeps.
+    surveyed = lines.groupBy("file").agg(F.min_by("content", "place"), F.max("is_open")).collect()
+    layouts = defaultdict(list)
+    for file, header, spans_lines in sorted(surveyed):
+        layouts[header, spans_lines if multiline is None else multiline].append(unquote(file))
+    return layouts
+
+
+def _read_alike(spark: SparkSession, files: Sequence[str], multiline: bool) -> DataFrame:
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    options = {"header": True, "escape": '"', "mode": "FAILFAST"}
+    names = spark.read.csv(patterns[0], **options).schema
+    return lowercase_columns(spark.read.csv(patterns, names, multiLine=multiline, **options))
+
+
+def _plain(field: str, data_type: str) -> str:
+    is_whole = data_type.endswith("int")
+    return f"regexp_replace({field}, {literal(_ZERO_FRACTION)}, '')" if is_whole else field
+
+
+def _fits(field: str, data_type: str) -> str:
+    if data_type.endswith("int"):
+        return csv_fields.fits(_plain(field, data_type), data_type)
+    if data_type in ("double", "float"):
+        return f"({csv_fields.fits(field, 'double')} OR {field} RLIKE {literal(_INFINITY)})"
+    return f"({field} IS NULL OR try_cast({field} AS {data_type}) IS NOT NULL)"
+
+
 def _checked(column: str, data_type: str) -> str:
     field = quote(column)
     complaint = f"concat({literal(f'{column} is not a {data_type}: ')}, {field})"
-    value = f"try_cast({field} AS {data_type})"
-    return f"IF(NOT {csv_fields.fits(field, data_type)}, raise_error({complaint}), {value})"
+    value = f"try_cast({_plain(field, data_type)} AS {data_type})"
+    return f"IF(NOT {_fits(field, data_type)}, raise_error({complaint}), {value})"
