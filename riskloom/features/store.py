@@ -1,62 +1,71 @@
-"""A stored feature table that is kept current as payments and history rows arrive."""
+"""Stored results that are kept current as their inputs change.
+
+Every stored row carries a checksum of all that it was computed from. A refresh recomputes the
+applications whose checksum has moved, so it needs no arrival times, misses no late or corrected
+row, and finds nothing to do when it is repeated.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.features import history
 from riskloom.features.table import build_features, levels_of
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import quote, quoted
 from riskloom.operators.columns import with_columns
 from riskloom.operators.levels import sort_levels
 from riskloom.sources.batches import BatchTable
 from riskloom.sources.schemas import KEY
 from riskloom.sources.tables import SideTables
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import stage
+
+CHECKSUM = "input_checksum"
 
 
-def touched_applications(applications: DataFrame, *arrivals: DataFrame) -> DataFrame:
-    """The applications that any of the newly arrived rows belongs to."""
-    keys = arrivals[0].select(KEY)
-    for rows in arrivals[1:]:
-        keys = keys.union(rows.select(KEY))
-    return checkpoint(applications.join(keys.distinct(), KEY, "left_semi").to(applications.schema))
+def stale_applications(applications: DataFrame, sides: SideTables, stored: BatchTable) -> DataFrame:
+    """The applications, with their checksum, that are absent from a stored table or out of date."""
+    inputs = (applications, sides.profiles, sides.payments, sides.history)
+    # Every term is positive, so an added row always changes the sum.
+    term = "CAST(shiftrightunsigned(xxhash64({}), 1) AS DECIMAL(20)) + 1 AS term"
+    terms = (t.selectExpr(KEY, term.format(", ".join(_hashed_fields(t)))) for t in inputs)
+    checksums = reduce(DataFrame.union, terms).groupBy(KEY).agg(F.sum("term").alias(CHECKSUM))
+    stale = applications.join(checksums, KEY)
+    if stored.batches():
+        stale = stale.join(stored.current([KEY]), [KEY, CHECKSUM], "left_anti")
+    return stage(stale.select(*quoted(applications.columns), CHECKSUM))
 
 
 class FeatureStore:
-    """The first batch holds every application. Each later one holds only those it touches."""
+    """The first batch holds every application. Each later one holds only those that changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path)
 
-    def build(self, applications: DataFrame, sides: SideTables) -> None:
-        """Store the first feature table, unless there is one."""
-        if not self.table.batches():
-            self.table.write(0, build_features(applications, sides))
-
-    def refresh(
-        self,
-        batch: int,
-        applications: DataFrame,
-        sides: SideTables,
-        new_payments: DataFrame,
-        new_history: DataFrame,
-    ) -> None:
-        """Upsert the applications that a numbered batch touches; repeating a batch does nothing.
-
-        ``sides`` already include the new rows. A median cannot be merged from old results, so the
-        touched applications, and only they, are recomputed from all their rows.
+    def refresh(self, applications: DataFrame, sides: SideTables) -> None:
+        """Upsert the stale applications, and add a count column for every new level.
+
+        A median cannot be merged from old results, so those applications, and only they, are
+        recomputed from all their rows.
         """
-        if batch in self.table.batches():
-            return
-        known = levels_of(self.table.rows())
-        levels = sort_levels([*known, *history.history_levels(new_history)], history.CATEGORIES)
-        touched = touched_applications(applications, new_payments, new_history)
-        self.table.write(batch, build_features(touched, sides, levels))
+        is_new = not self.table.batches()
+        known = [] if is_new else levels_of(self.table.rows())
+        levels = sort_levels([*known, *history.history_levels(sides.history)], history.CATEGORIES)
+        stale = stale_applications(applications, sides, self.table)
+        if is_new or levels != known or not stale.isEmpty():
+            self.table.write(self.table.next_batch(), build_features(stale, sides, levels))
+            self.table.compact_if_due([KEY], upserts=True)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``batch`` that last wrote it."""
-        table = self.table.current([KEY])
+        table = self.table.current([KEY]).drop(CHECKSUM)
         first_counted = set(levels_of(self.table.batch(self.table.batches()[0])))
         # A row written before a level first appeared has none of it.
         none_so_far = f"IF({history.ROW_COUNT} IS NULL, NULL, 0)"
         added = (history.count_column(lv) for lv in levels_of(table) if lv not in first_counted)
         return with_columns(table, {c: f"coalesce({quote(c)}, {none_so_far})" for c in added})
+
+
+def _hashed_fields(table: DataFrame) -> list[str]:
+    """A hash skips nulls, so each column also says whether it is one."""
+    return [f"{column}, {column} IS NULL" for column in quoted(sorted(table.columns))]

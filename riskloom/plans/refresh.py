@@ -1,18 +1,18 @@
 """Jobs that bring stored features and predictions up to date.
 
-Both store the state as of ``cutoff`` first, and then apply the payment and history rows received
-since as one batch. A rerun on the same location does only what is still missing.
+A first run stores the state as of ``cutoff``. Every run then upserts the applications whose inputs
+differ from what their stored row was computed from, so it may be repeated as often as data arrives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.store import FeatureStore, touched_applications
+from riskloom.features.store import CHECKSUM, FeatureStore, stale_applications
 from riskloom.features.table import IDENTIFIERS, fixed_features_of
 from riskloom.functions.sql import literal
 from riskloom.models.classifier import FINAL
+from riskloom.models.scoring import with_probability
 from riskloom.operators.cells import to_cells
-from riskloom.plans.inputs import stored_model
-from riskloom.plans.scoring import predict
+from riskloom.plans.inputs import model_features, stored_model
 from riskloom.sources.batches import BATCH, BatchTable
 from riskloom.sources.schemas import KEY, LABEL
 from riskloom.sources.tables import DataFolder, SideTables
@@ -26,10 +26,10 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Upsert the features of applications with new rows; return the current table by cell."""
     data = DataFolder(spark, data_dir)
-    earlier, arrived = _split_at(data.sides, cutoff)
     store = FeatureStore(spark, f"{output_folder(spark, output_dir)}/features")
-    store.build(data.applications, earlier)
-    store.refresh(1, data.applications, data.sides, *arrived)
+    if not store.table.batches():
+        store.refresh(data.applications, _as_of(data.sides, cutoff))
+    store.refresh(data.applications, data.sides)
     table = store.read()
     cells = to_cells(table, fixed_features_of(table.drop(BATCH)), [*IDENTIFIERS, BATCH])
     return cells.selectExpr(
@@ -43,20 +43,24 @@ def prediction_refresh(
     """Rescore the test applications with new rows; return each one's first and current score."""
     data = DataFolder(spark, data_dir)
     ensemble = stored_model(data, FINAL)
-    earlier, arrived = _split_at(data.sides, cutoff)
     stored = BatchTable(spark, f"{output_folder(spark, output_dir)}/predictions")
+
+    def rescore(sides: SideTables) -> None:
+        stale = stale_applications(data.test, sides, stored)
+        if not stored.batches() or not stale.isEmpty():
+            scored = with_probability(model_features(stale, sides, [ensemble]), ensemble, LABEL)
+            stored.write(stored.next_batch(), scored.select(KEY, LABEL, CHECKSUM))
+            stored.compact_if_due([KEY], upserts=True)
+
     if not stored.batches():
-        stored.write(0, predict(data.test, earlier, ensemble))
-    if 1 not in stored.batches():
-        stored.write(1, predict(touched_applications(data.test, *arrived), data.sides, ensemble))
-    first = stored.batch(0).withColumnRenamed(LABEL, "old_target")
+        rescore(_as_of(data.sides, cutoff))
+    rescore(data.sides)
+    first = stored.batch(0).selectExpr(KEY, f"{LABEL} AS old_target")
     both = stored.current([KEY]).join(first, KEY, "left")
     return both.selectExpr(KEY, "old_target", LABEL, f"{BATCH} > 0 AS rescored")
 
 
-def _split_at(sides: SideTables, cutoff: str) -> tuple[SideTables, tuple[DataFrame, DataFrame]]:
-    """The side tables as they were, and the payments and history received from ``cutoff`` on."""
-    since = f"received_at >= {literal(cutoff)}"
-    before = f"received_at IS NULL OR NOT ({since})"
-    earlier = SideTables(sides.profiles, sides.payments.where(before), sides.history.where(before))
-    return earlier, (sides.payments.where(since), sides.history.where(since))
+def _as_of(sides: SideTables, cutoff: str) -> SideTables:
+    """The side tables without the payments and history received from ``cutoff`` on."""
+    before = f"received_at IS NULL OR received_at < {literal(cutoff)}"
+    return SideTables(sides.profiles, sides.payments.where(before), sides.history.where(before))
