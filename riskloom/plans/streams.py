@@ -15,57 +15,76 @@ from riskloom.sources.workspace import matching_paths, output_folder
 from riskloom.streaming.deliveries import follow_folder, follow_lines
 from riskloom.streaming.features import current_features, follow_history, follow_payments
 from riskloom.streaming.overdue import current_periods, follow_overdue
-from riskloom.streaming.runner import table_stream
+from riskloom.streaming.runner import FILES_PER_BATCH, table_stream
 from riskloom.streaming.scoring import all_predictions, follow_applications
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load CSV files, or the table of their lines, as they land; count each file's verdicts."""
     output_dir = output_folder(spark, output_dir)
     if matching_paths(spark, f"{data_dir}/csv_lines.parquet"):
-        follow_lines(table_stream(spark, data_dir, "csv_lines"), output_dir).awaitTermination()
+        lines = table_stream(spark, data_dir, "csv_lines", files_per_batch)
+        follow_lines(lines, output_dir).awaitTermination()
     else:
-        follow_folder(spark, data_dir, output_dir).awaitTermination()
+        follow_folder(spark, data_dir, output_dir, None, files_per_batch).awaitTermination()
     return DeliveryStore(spark, output_dir).report()
 
 
 def stream_payment_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each applicant's 16 payment features current as payments arrive."""
     output_dir = output_folder(spark, output_dir)
-    follow_payments(table_stream(spark, data_dir, "payments"), output_dir).awaitTermination()
+    payments = table_stream(spark, data_dir, "payments", files_per_batch)
+    follow_payments(payments, output_dir).awaitTermination()
     return current_features(spark, output_dir)
 
 
 def stream_history_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each applicant's history statistics current; return them by slice and measure."""
     output_dir = output_folder(spark, output_dir)
-    reports = table_stream(spark, data_dir, "applications_history")
+    reports = table_stream(spark, data_dir, "applications_history", files_per_batch)
     follow_history(reports, output_dir).awaitTermination()
     return stats_by_row(current_features(spark, output_dir), [KEY])
 
 
 def stream_overdue_by_period(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track overdue instalments by 30-day due period, correcting old periods for late arrivals."""
     output_dir = output_folder(spark, output_dir)
-    follow_overdue(table_stream(spark, data_dir, "payments"), output_dir).awaitTermination()
+    payments = table_stream(spark, data_dir, "payments", files_per_batch)
+    follow_overdue(payments, output_dir).awaitTermination()
     return current_periods(spark, output_dir)
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score applications as they arrive, against standing side tables and the stored ensemble."""
     output_dir = output_folder(spark, output_dir)
     data = DataFolder(spark, data_dir)
     ensemble = stored_model(data, FINAL, model_path)
-    applications = table_stream(spark, data_dir, "test_applications")
+    applications = table_stream(spark, data_dir, "test_applications", files_per_batch)
     follow_applications(applications, data.sides, ensemble, output_dir).awaitTermination()
     return all_predictions(spark, output_dir)

@@ -5,14 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.deliveries import DeliveryStore
 from riskloom.sources.delivery_files import number_lines, raw_lines
-from riskloom.streaming.runner import start_batches
+from riskloom.streaming.runner import FILES_PER_BATCH, start_batches
 
 # Each batch has its own range of line ids, so that a later delivery has higher ones.
 _IDS_PER_BATCH = 2**40
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load every CSV file that is moved into a folder, once."""
     store = DeliveryStore(spark, output_dir)
@@ -20,7 +24,8 @@ def follow_folder(
     def handle(raw: DataFrame, batch: int) -> None:
         store.load_batch(batch, number_lines(raw, batch * _IDS_PER_BATCH))
 
-    return start_batches(raw_lines(spark, spark.readStream, folder), handle, output_dir, interval)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return start_batches(raw_lines(spark, reader, folder), handle, output_dir, interval)
 
 
 def follow_lines(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

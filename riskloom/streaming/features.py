@@ -1,37 +1,48 @@
 """Per-applicant features that follow a stream of side rows.
 
-An exact median needs all of a key's values, and one key may hold a third of them: too much for one
-entry of a state store. The rows are therefore kept in a ledger of key-sorted Parquet batches. Each
-batch recomputes only the keys it touches, with the same skew-proof aggregation as the batch job.
+Spark's state store keeps each applicant's mergeable totals and one bounded sketch per median, so a
+batch touches only its own applicants, however scattered they are. A sketch that has seen few values
+still holds them all, and gives the exact median. For a heavier applicant it only brackets the
+median, which is then found among that applicant's stored value counts. Those counts begin from a
+key-sorted ledger of values, which is read only in the batch in which an applicant turns heavy.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.features import history, payments
-from riskloom.operators.group_stats import Packed
+from riskloom.functions.sql import array, constants, quote, quoted
+from riskloom.operators.bounded import broadcast_if_small, measured_bytes
+from riskloom.operators.columns import with_columns
+from riskloom.operators.group_stats import Stat
 from riskloom.operators.joins import key_filter
+from riskloom.operators.medians import BRACKET, SKETCH_ACCURACY, medians_within
 from riskloom.sources.batches import BATCH, BatchTable
 from riskloom.sources.schemas import KEY
+from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.runner import start_batches
 
+# Up to this many values, a sketch's error is under a quarter of a rank: none at all.
+MAX_LIGHT_ROWS = SKETCH_ACCURACY // 4
+# The shares of the values at which the lower and the upper of the middle pair lie.
+_MIDDLE = (0.5, 0.5 + 1e-9)
+
 
 def follow_payments(
     stream: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the 16 payment features of every applicant current."""
-    rows = stream.select(*payments.REQUIRED_COLUMNS)
-    return _follow(rows, payments.payment_stats, output_dir, interval)
+    return _follow(payments.with_deltas(stream), payments.STATS, output_dir, interval)
 
 
 def follow_history(
     stream: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the row count and the 195 history statistics of every applicant current."""
-    rows = stream.select(*history.REQUIRED_COLUMNS)
-    return _follow(rows, history.history_stats, output_dir, interval)
+    return _follow(history.prepare_history(stream), history.STATS, output_dir, interval)
 
 
 def current_features(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -39,26 +50,68 @@ def current_features(spark: SparkSession, output_dir: str) -> DataFrame:
     return BatchTable(spark, f"{output_dir}/features").current([KEY]).drop(BATCH)
 
 
-def compact(spark: SparkSession, output_dir: str) -> None:
-    """Merge the batches so far into sorted snapshots. It may run while the stream does."""
-    BatchTable(spark, f"{output_dir}/ledger").compact([KEY], upserts=False)
-    BatchTable(spark, f"{output_dir}/features").compact([KEY], upserts=True)
-
-
 def _follow(
-    stream: DataFrame, summarise: Callable[..., Packed], output_dir: str, interval: str | None
+    stream: DataFrame, stats: Sequence[Stat], output_dir: str, interval: str | None
 ) -> StreamingQuery:
-    ledger = BatchTable(stream.sparkSession, f"{output_dir}/ledger")
-    features = BatchTable(stream.sparkSession, f"{output_dir}/features")
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        ledger.write(batch, rows.sortWithinPartitions(KEY))
-        arrived = ledger.batch(batch)
-        if ledger.batches() == [batch]:
-            summary = summarise(arrived)
-        else:
-            touched = arrived.select(KEY).distinct()
-            summary = summarise(ledger.rows().where(key_filter(touched, KEY)), only=touched)
-        features.write(batch, summary.unpack([KEY]))
-
-    return start_batches(stream.where(f"{KEY} IS NOT NULL"), handle, output_dir, interval)
+    medians = [stat for stat in stats if stat.function == "median"]
+    shares = constants([*_MIDDLE, *BRACKET])
+    sketches = (f"percentile_approx({s.input}, {shares}, {SKETCH_ACCURACY})" for s in medians)
+    rows = stream.where(f"{KEY} IS NOT NULL")
+    totals = rows.groupBy(KEY).agg(
+        *(F.expr(s.aggregate).alias(s.name) for s in stats if s not in medians),
+        F.expr("count(*) AS _rows"),
+        F.expr(f"{array(f'count({stat.input})' for stat in medians)} AS _sizes"),
+        F.expr(f"{array(sketches)} AS _points"),
+    )
+    values = rows.selectExpr(KEY, f"{array(stat.input for stat in medians)} AS _values")
+    ledger, counts, features = (
+        BatchTable(stream.sparkSession, f"{output_dir}/{name}")
+        for name in ("ledger", "value_counts", "features")
+    )
+
+    def handle(output: DataFrame, batch: int) -> None:
+        # Storing the output also advances the state, which even a replayed batch must do.
+        stored = checkpoint(output)
+        changed = stored.where("_rows IS NOT NULL")
+        arrived = stored.where("_rows IS NULL").select(KEY, "_values")
+        ledger.write(batch, arrived.sortWithinPartitions(KEY))
+        found = {
+            s.name: f"_points[{n}][0] / 2 + _points[{n}][1] / 2" for n, s in enumerate(medians)
+        }
+        if (heavy := changed.where(f"_rows > {MAX_LIGHT_ROWS}")).count():
+            counts.write(batch, _new_counts(heavy, ledger, batch))
+            counts.compact_if_due([KEY, "slot", "value"], summed="count")
+            changed = changed.join(_exact_medians(heavy, counts.rows()), KEY, "left")
+            found = {
+                name: f"coalesce(try_element_at(_exact, {slot}), {middle})"
+                for slot, (name, middle) in enumerate(found.items())
+            }
+        current = with_columns(changed, found).select(KEY, *quoted(s.name for s in stats))
+        features.write(batch, current)
+        features.compact_if_due([KEY], upserts=True)
+        ledger.compact_if_due([KEY])
+
+    both = totals.unionByName(values, allowMissingColumns=True)
+    return start_batches(both, handle, output_dir, interval, "update")
+
+
+def _new_counts(heavy: DataFrame, ledger: BatchTable, batch: int) -> DataFrame:
+    """The uncounted values of heavy applicants: this batch's, or all of one that just turned."""
+    arrived = ledger.batch(batch)
+    was_heavy = f"_rows - count > {MAX_LIGHT_ROWS} AS was_heavy"
+    keys = checkpoint(heavy.join(arrived.groupBy(KEY).count(), KEY).selectExpr(KEY, was_heavy))
+    listed = broadcast_if_small(keys, measured_bytes(keys))
+    rows = arrived.join(listed, KEY, "left_semi")
+    if (turned := listed.where("NOT was_heavy")).count():
+        earlier = ledger.rows().where(f"{BATCH} < {batch}").where(key_filter(turned, KEY))
+        rows = rows.union(earlier.drop(BATCH).join(turned, KEY, "left_semi"))
+    cells = rows.selectExpr(KEY, "posexplode(_values) AS (slot, value)").dropna()
+    return cells.groupBy(*cells.columns).count()
+
+
+def _exact_medians(heavy: DataFrame, counts: DataFrame) -> DataFrame:
+    """The key, and ``_exact``: a map from slot to median."""
+    sketched = heavy.selectExpr(KEY, "_sizes", "posexplode(_points) AS (slot, _own)")
+    brackets = sketched.selectExpr(KEY, "slot", "_sizes[slot] _n", "slice(_own, 3, 2) _bracket")
+    medians = medians_within(counts, checkpoint(brackets), [KEY, "slot"], quote("count"))
+    return medians.groupBy(KEY).agg(F.expr("map_from_entries(collect_list((slot, median))) _exact"))

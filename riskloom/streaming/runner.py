@@ -7,14 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.columns import lowercase_columns
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1000
+
 
 def table_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A Parquet table as a stream of the files that it has and those that are added to it."""
     reader = spark.readStream.schema(spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a pattern or a directory, and the table may be a single file.
     return lowercase_columns(reader.parquet(f"{data_dir}/{{{name}}}.parquet"))
 
