@@ -83,6 +83,34 @@ def model_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(
+    spark: SparkSession, data_dir: str, bands: int = 10, model_path: str | None = None
+) -> DataFrame:
+    """Predicted against observed default rates, in equally wide bands of the ensemble's scores.
+
+    A positive ``calibration_gap`` means that risk is underestimated. Empty bands are listed too.
+    """
+    if bands < 1:
+        raise ValueError("there must be at least one band")
+    data = DataFolder(spark, data_dir)
+    ensemble = stored_model(data, FINAL, model_path)
+    scored = with_probability(model_features(data.train, data.sides, [ensemble]), ensemble)
+    # Comparing with the bounds themselves keeps rounding from moving a score across one.
+    lower_bounds = constants(band / bands for band in range(bands))
+    band = f"size(filter({lower_bounds}, _bound -> _bound <= {PROBABILITY})) AS band"
+    unscored = local_table(spark, zip(range(1, bands + 1)), "band int")
+    rows = scored.selectExpr(band, LABEL, PROBABILITY).unionByName(unscored, True)
+    return rows.groupBy("band").agg(
+        F.expr(f"(band - 1) / {bands} AS lower_bound"),
+        F.expr(f"band / {bands} AS upper_bound"),
+        F.expr(f"count({PROBABILITY}) AS n_scored"),
+        F.expr(f"count_if({LABEL} = 1) AS n_defaults"),
+        F.expr(f"avg({PROBABILITY}) AS mean_probability"),
+        F.expr(f"avg({LABEL}) AS default_rate"),
+        F.expr(f"avg({LABEL}) - avg({PROBABILITY}) AS calibration_gap"),
+    )
+
+
 def early_stopping_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

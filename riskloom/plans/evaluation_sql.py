@@ -58,6 +58,19 @@ WITH RECURSIVE {STORED_INPUTS}, {SCORES}
 {_auc(_BY_REGION, "region_code", "avg(score) AS mean_probability,")}
 """
 
+SCORE_CALIBRATION = f"""
+WITH RECURSIVE {STORED_INPUTS}, {SCORES},
+bands AS (
+    SELECT band::INTEGER AS band, (band - 1) / 10 AS lower_bound, band / 10 AS upper_bound
+    FROM range(1, 11) AS numbers(band)
+)
+SELECT band, lower_bound, upper_bound, count(score) AS n_scored,
+    count(*) FILTER (target = 1) AS n_defaults, avg(score) AS mean_probability,
+    avg(target) AS default_rate, default_rate - mean_probability AS calibration_gap
+FROM bands LEFT JOIN ({_BY_REGION}) ON score >= lower_bound AND (score < upper_bound OR band = 10)
+GROUP BY band, lower_bound, upper_bound
+"""
+
 EARLY_STOPPING_CURVE = f"""
 WITH RECURSIVE {STORED_INPUTS}, {SCORES},
 records AS (

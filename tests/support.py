@@ -31,7 +31,9 @@ TABLES = (
 
 
 def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return str(Path(root) / name)
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
