@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``, with ``n_chars`` brought up to date where they change a text.
-Null and empty texts go at the quality stage, repeated rows at the near-duplicate stage, and nulls in
-other columns pass through. No documents give no pieces.
+Null and empty texts go at the quality stage, repeated rows at the near-duplicate stage, and nulls
+in other columns pass through. No documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
