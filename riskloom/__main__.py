@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,15 +18,15 @@ from riskloom.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function in ``riskloom.plans`` that takes a session and a data folder."""
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """Every public function that takes a session and a data folder, by default in ``plans``."""
+    names = (f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__))
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
+    for module in modules or map(importlib.import_module, names):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[f"{found.name}.{name}"] = function
+                jobs[f"{module.__name__.rpartition('.')[2]}.{name}"] = function
     return jobs
 
 
@@ -44,9 +45,9 @@ def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job, and show or store its result."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="riskloom",
