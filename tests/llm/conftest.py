@@ -5,7 +5,8 @@ from tests.llm.support import prose
 from tests.support import table
 
 CLASHING_NAMES = """id row identity fingerprint component_id mask key count stays score label
-    fold kept cleaned_text n_words spans token_ids decoded n_tokens shard draw start length""".split()
+    fold kept cleaned_text n_words spans token_ids decoded n_tokens shard draw
+    start length""".split()
 
 
 @pytest.fixture(scope="session")
