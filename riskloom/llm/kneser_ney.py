@@ -12,6 +12,7 @@ Copies of a document, shared passages and words repeated for filler therefore co
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ SHARED_DISCOUNT = 0.75
 # The shared orders, lowest first, then those of each class.
 _SHARED_LEVELS = (1, 2, 3)
 _SPELLING, _WORDS = SPELLING_ORDER, 0
+_CHARACTER_LEVELS = (*_SHARED_LEVELS, _SPELLING)
+_TRIGRAM = "first long, context long, gram long, word string, classes long"
 _ALPHABET_SIZE = 256
 _LOWEST_LOG = -300
 _MULTIPLIER = np.int64(-0x61C8864680B583EB)
@@ -85,16 +88,15 @@ class ClassModels:
         keys = Ragged(_word_keys(spellings)[numbers.values], numbers.offsets)
         before = _previous(keys)
         spelled = np.exp(logs.clip(min=2 * _LOWEST_LOG)).take(numbers.values, axis=0)
-        return Ragged(
-            self.words.interpolate(before, _extend(before, keys.values), spelled), keys.offsets
-        )
+        in_context = self.words.interpolate(before, _extend(before, keys.values), spelled)
+        return Ragged(in_context, keys.offsets)
 
     def spelling_log_likelihoods(self, spellings: list[str]) -> np.ndarray:
         """The log-likelihood of spelling each word and then ending it, under every class."""
         characters = _characters(spellings)
         grams = _character_grams(characters)
         likelihoods = np.full((len(characters.values), 1), 1 / _ALPHABET_SIZE)
-        for order, level in zip((*_SHARED_LEVELS, _SPELLING), (*self.shared, self.spelling)):
+        for order, level in zip(_CHARACTER_LEVELS, (*self.shared, self.spelling)):
             likelihoods = level.interpolate(*grams[order], likelihoods)
         return np.add.reduceat(np.log(likelihoods), characters.offsets[:-1])
 
@@ -106,46 +108,39 @@ def fit_class_models(samples: DataFrame, n_classes: int, discount: float) -> Cla
     than ``MAX_SHARED_BYTES`` are an error.
     """
     names = [f"n{k}" for k in range(n_classes)]
-    pairs = samples.mapInArrow(
-        _word_trigrams, "first long, context long, gram long, word string, classes long"
-    )
-    in_any = F.bit_or("classes").alias("classes")
     tallies = [F.sum(F.getbit("classes", F.lit(k))).alias(name) for k, name in enumerate(names)]
-    trigrams = pairs.groupBy("first", "context", "gram", "word").agg(in_any)
-    bigrams = checkpoint(trigrams.groupBy("context", "gram", "word").agg(in_any, *tallies))
+    in_any, bigram = F.bit_or("classes").alias("classes"), ("context", "gram", "word")
+    trigrams = samples.mapInArrow(_word_trigrams, _TRIGRAM).groupBy("first", *bigram).agg(in_any)
+    bigrams = checkpoint(trigrams.groupBy(*bigram).agg(in_any, *tallies))
     words = bigrams.groupBy("word").agg(*tallies)
 
-    keys = [
-        f"{part}{order}" for order in (*_SHARED_LEVELS, _SPELLING) for part in ("context", "gram")
-    ]
-    spelled = words.mapInArrow(_spelled_out, ", ".join(f"{c} long" for c in (*keys, *names)))
-    characters = checkpoint(spelled.groupBy(keys).agg(*(F.sum(n).alias(n) for n in names)))
-
-    def level(order: int, rows: DataFrame, suffix: int | str, counts: Sequence[str]) -> DataFrame:
-        chosen = rows.select(F.lit(order), f"context{suffix}", f"gram{suffix}", *counts)
-        return chosen.toDF("level", "context", "gram", *names)
-
-    counted = level(_WORDS, bigrams, "", names).union(
-        level(_SPELLING, characters, _SPELLING, names)
-    )
-    for order in reversed(_SHARED_LEVELS):
-        characters = characters.groupBy(keys[: 2 * order]).count()
-        counted = counted.union(level(order, characters, order, ["count"] * n_classes))
-
+    word_counts = bigrams.select(F.lit(_WORDS).alias("level"), "context", "gram", *names)
+    counted = reduce(DataFrame.union, _character_counts(words, names), word_counts)
     discounts = F.when(F.col("level").isin(*_SHARED_LEVELS), SHARED_DISCOUNT).otherwise(discount)
     levels = _collect_levels(counted, names, discounts)
     shared = tuple(levels[order].select([0]) for order in _SHARED_LEVELS)
     return ClassModels(levels[_WORDS], levels[_SPELLING], shared)
 
 
+def _character_counts(words: DataFrame, names: Sequence[str]) -> Iterator[DataFrame]:
+    """Level, context, gram and counts: of each class's spelling, then of each shared order."""
+    keys = [f"{part}{order}" for order in _CHARACTER_LEVELS for part in ("context", "gram")]
+    spelled = words.mapInArrow(_spelled_out, ", ".join(f"{c} long" for c in (*keys, *names)))
+    grams = checkpoint(spelled.groupBy(keys).agg(*(F.sum(n).alias(n) for n in names)))
+    yield grams.select(F.lit(_SPELLING), *keys[-2:], *names)
+    for order in reversed(_SHARED_LEVELS):
+        keys = keys[:-2]
+        grams = grams.groupBy(keys).count()
+        yield grams.select(F.lit(order), *keys[-2:], *["count"] * len(names))
+
+
 def _collect_levels(counted: DataFrame, names: Sequence[str], discount: Column) -> dict[int, Level]:
     matters = F.greatest(*names, F.lit(0)) > discount
     discounted = F.array(*(F.greatest(F.col(n) - discount, F.lit(0)) for n in names))
     grams = counted.where(matters).select("level", F.lit(False), "gram", discounted)
     sums = F.array(*map(F.sum, names), *(F.sum(F.least(n, discount)) for n in names))
-    contexts = counted.groupBy("level", "context").agg(
-        sums.alias("sums"), F.max(matters).alias("any")
-    )
+    by_context = counted.groupBy("level", "context")
+    contexts = by_context.agg(sums.alias("sums"), F.max(matters).alias("any"))
     both = grams.union(contexts.where("any").select("level", F.lit(True), "context", "sums"))
     entries = both.toDF("level", "is_context", "key", "values")
     entries = checkpoint(entries.withColumn("values", F.col("values").cast("array<float>")))
@@ -163,10 +158,8 @@ def _collect_levels(counted: DataFrame, names: Sequence[str], discount: Column)
         known, values = part(order, True, 2 * len(names))
         totals, freed = np.hsplit(values, 2)
         # A context that a class never saw hands everything to the lower order.
-        unseen = totals == 0
-        levels[order] = Level(
-            *part(order, False, len(names)), known, totals + unseen, freed + unseen
-        )
+        totals, freed = totals + (totals == 0), freed + (totals == 0)
+        levels[order] = Level(*part(order, False, len(names)), known, totals, freed)
     return levels
 
 
@@ -222,7 +215,7 @@ def _character_grams(characters: Ragged) -> dict[int, tuple[np.ndarray, np.ndarr
     contexts = np.zeros_like(characters.values)
     for order in range(1, SPELLING_ORDER + 1):
         grams = _extend(contexts, characters.values)
-        if order in (*_SHARED_LEVELS, _SPELLING):
+        if order in _CHARACTER_LEVELS:
             found[order] = contexts, grams
         contexts = _previous(Ragged(grams, characters.offsets))
     return found

@@ -198,9 +198,7 @@ def _spans(text: Column, recognisers: Sequence[Recogniser], threshold: float) ->
     found = _joined([F.when(text.rlike(t), _joined(kinds)) for t, kinds in by_trigger.items()])
     accepted = F.sort_array(F.filter(found, lambda span: span["score"] >= threshold))
     fields = ("kind", "start", "end", "score")
-    return F.transform(
-        accepted, lambda span: F.struct(*(span[name].alias(name) for name in fields))
-    )
+    return F.transform(accepted, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
 
 
 def _proposals(text: Column, recogniser: Recogniser, order: int) -> Column:
@@ -248,11 +246,9 @@ def _masked(text: Column, spans: Column) -> Column:
 
     def rebuild(wide: Column, reached: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, start * 4 + 1, (end - start) * 4)
             # Without a byte order mark of our own, the decoder would swallow one in the text.
-            marked = F.concat(
-                F.lit(_UTF32_MARK), F.substring(wide, start * 4 + 1, (end - start) * 4)
-            )
-            return F.decode(marked, "UTF-32")
+            return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
 
         def up_to(span: Column, n: Column) -> Column:
             start = F.coalesce(F.get(reached, n - 1), F.lit(0))
@@ -270,12 +266,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running sums or maxima of a non-empty array of positions, by doubling the reach."""
 
     def widen(partial: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(
-            partial, lambda value, n: combine(
-                value, F.coalesce(F.get(partial, n - reach), F.lit(0))
-            )
-        )
+        def earlier(n: Column) -> Column:
+            return F.coalesce(F.get(partial, n - F.pow(2, power).cast("int")), F.lit(0))
+
+        return F.transform(partial, lambda value, n: combine(value, earlier(n)))
 
     def scan(items: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items)).cast("int")), items, widen)

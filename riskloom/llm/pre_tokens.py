@@ -65,11 +65,10 @@ def pre_tokenize(texts: pa.Array, vocabulary: Vocabulary) -> PreTokens:
     ids[last] = vocabulary.last_byte_ids[spelled.values[last]]
 
     order = np.concatenate([np.flatnonzero(kind) for kind in (is_special, is_word, is_mixed)])
+    renumbered = np.argsort(order)[numbered.indices.to_numpy()]
     alone = Ragged(np.array(specials, np.int32), np.arange(len(specials) + 1))
     return PreTokens(
-        texts=Ragged(
-            np.argsort(order)[numbered.indices.to_numpy()], np.searchsorted(cuts, raw.offsets)
-        ),
+        texts=Ragged(renumbered, np.searchsorted(cuts, raw.offsets)),
         fragment_bounds=offsets_of([1] * (len(specials) + len(words)) + list(map(len, mixed))),
         symbols=Ragged.stack([alone, Ragged(ids, spelled.offsets)]),
     )

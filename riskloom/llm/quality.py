@@ -157,9 +157,8 @@ class _Lines:
 def _is_navigation(lines: _Lines, rules: QualityRules) -> np.ndarray:
     n_dividers = lines.count(DIVIDER)
     is_menu = (n_dividers >= 2) & (n_dividers > rules.max_divider_share * lines.n_words)
-    return is_menu | matches(
-        lines.texts, rf"(?i)^[^\pL\pN]*({'|'.join(NAVIGATION_LABELS)})[^\pL\pN]*$"
-    )
+    bare_label = rf"(?i)^[^\pL\pN]*({'|'.join(NAVIGATION_LABELS)})[^\pL\pN]*$"
+    return is_menu | matches(lines.texts, bare_label)
 
 
 def _is_badly_punctuated(lines: _Lines, rules: QualityRules) -> np.ndarray:
@@ -186,9 +185,8 @@ def _assess(rules: QualityRules, texts: pa.Array) -> pa.Array:
     lines = _Lines(texts)
     n_words, word_chars = lines.per_text(lines.n_words), lines.per_text(lines.n_chars)
     n_repeated = _repeated_words(lines.words.regroup(lines.bounds), rules.repeat_window)
-    base_failed = (n_words < rules.min_words) | (
-        100 * n_repeated > rules.max_repeat_percent * n_words
-    )
+    is_repetitive = 100 * n_repeated > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | is_repetitive
     fields = {
         "n_words": n_words,
         "word_chars": word_chars,

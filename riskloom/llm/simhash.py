@@ -83,14 +83,11 @@ def drop_near_duplicates(
     """Keep exactly one row of each component, with all its columns: that with the smallest id.
 
     A null id comes after all others. Different texts under one id count as different documents, and
-    of rows that repeat both id and text any one stays.
+    of rows that repeat both id and text any one stays. The list of rows to drop is broadcast if it
+    measures small; otherwise the documents are shuffled once, evenly, by their id.
     """
-    doc_id = column(id_col)
-    identity = F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(
-            column(text_col)
-        ).alias("text")
-    )
+    doc_id, digest = column(id_col), F.xxhash64(column(text_col))
+    identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), digest.alias("text"))
     keyed = docs.select(identity.alias("identity"), column(text_col).alias("text"))
     groups = near_duplicate_groups(keyed, "identity", "text", shingle_words, radius)
     counted = groups.groupBy("identity", F.expr("identity = component_id").alias("stays")).count()

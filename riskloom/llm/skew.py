@@ -20,8 +20,7 @@ def attach(
     """Left join to a lookup with unique keys.
 
     The rows of a key are dealt over all partitions by their ``spread`` column, and its lookup row
-    is copied to just those that got any. A lookup whose measured size is small is broadcast
-    instead.
+    is copied to just those that got any. A lookup that measures small is broadcast instead.
     """
     keys = list(keys)
     if lookup_bytes is not None and lookup_bytes <= MAX_BROADCAST_BYTES:

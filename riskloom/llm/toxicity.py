@@ -8,7 +8,6 @@ nothing.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,32 +74,15 @@ def fit_toxicity(
     id the greatest counts. Unless both classes occur there is nothing to compare: every text then
     scores 0.
     """
-    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
-    valid = marks.where("id IS NOT NULL AND label IN (0, 1)")
-    labelled = checkpoint(valid.groupBy("id").agg(F.max("label").alias("label")))
-    *class_sizes, id_bytes = labelled.selectExpr(
-        "count_if(label = 0)", "count_if(label = 1)", "coalesce(max(octet_length(string(id))), 0)"
-    ).first()
-    by_class = (labelled.where(F.col("label") == label) for label in (0, 1))
-    drawn = [
-        rows.orderBy(F.xxhash64("id"), "id").limit(settings.max_per_class) for rows in by_class
-    ]
-    chosen = broadcast_if_small(
-        reduce(DataFrame.union, drawn), 2 * settings.max_per_class * (id_bytes + 32)
+    sample, class_sizes = _draw_sample(
+        docs.select(column(id_col).alias("id"), column(text_col).alias("text")),
+        labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label")),
+        settings.max_per_class,
     )
-    texts = docs.select(
-        column(id_col).alias("id"), column(text_col).alias("text")
-    ).join(chosen, "id")
-    single = texts.groupBy("id", "label").agg(F.max(text_of("text")).alias("text"))
-    # Copies share a fold, or one would vouch for the other.
-    sample = checkpoint(single.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
-
     # Class 2 * k + label lacks fold k. The last two, k = _FOLDS, lack nothing.
     everywhere = sum(1 << 2 * k for k in range(_FOLDS + 1))
-    membership = f"shiftleft({everywhere}L - shiftleft(1L, 2 * int(fold)), label) AS classes"
-    models = fit_class_models(
-        sample.selectExpr("text", membership), 2 * _FOLDS + 2, settings.discount
-    )
+    classes = f"shiftleft({everywhere}L - shiftleft(1L, 2 * int(fold)), label) AS classes"
+    models = fit_class_models(sample.selectExpr("text", classes), 2 * _FOLDS + 2, settings.discount)
     slope, intercept = _fit_curve(*_held_out_strength(sample, models, settings), class_sizes)
     return ToxicityModel(_without_fold(models, _FOLDS), settings, slope, intercept)
 
@@ -133,11 +115,25 @@ def evidence(texts: pa.Array, classes: ClassModels, settings: ToxicitySettings)
     return totals / np.maximum(words.lengths + settings.prior_words, 1)
 
 
+def _draw_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, list[int]]:
+    """At most ``limit`` texts of each label, each with a fold, and the sizes of the two classes."""
+    valid = labels.where("id IS NOT NULL AND label IN (0, 1)")
+    labelled = checkpoint(valid.groupBy("id").agg(F.max("label").alias("label")))
+    *class_sizes, id_bytes = labelled.selectExpr(
+        "count_if(label = 0)", "count_if(label = 1)", "coalesce(max(octet_length(string(id))), 0)"
+    ).first()
+    by_class = (labelled.where(F.col("label") == label) for label in (0, 1))
+    ordinary, toxic = (rows.orderBy(F.xxhash64("id"), "id").limit(limit) for rows in by_class)
+    chosen = broadcast_if_small(ordinary.union(toxic), 2 * limit * (id_bytes + 32))
+    texts = docs.join(chosen, "id").groupBy("id", "label").agg(F.max(text_of("text")).alias("text"))
+    # Copies share a fold, or one would vouch for the other.
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    return checkpoint(texts.withColumn("fold", fold)), class_sizes
+
+
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
-    shared = share(docs.sparkSession, model)
-    return map_slices(
-        lambda texts: pa.array(shared.value.scores(texts)), text_of(text_col), "double"
-    )
+    shared, text = share(docs.sparkSession, model), text_of(text_col)
+    return map_slices(lambda texts: pa.array(shared.value.scores(texts)), text, "double")
 
 
 def _without_fold(models: ClassModels, fold: int) -> ClassModels:
@@ -152,9 +148,8 @@ def _held_out_strength(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold in pc.unique(batch["fold"]).to_pylist():
-                rows, others = batch.filter(
-                    pc.equal(batch["fold"], fold)
-                ), _without_fold(shared.value, fold)
+                rows = batch.filter(pc.equal(batch["fold"], fold))
+                others = _without_fold(shared.value, fold)
                 values = [evidence(texts, others, settings) for texts in slices(rows["text"])]
                 yield pa.record_batch({"evidence": np.concatenate(values), "label": rows["label"]})
 

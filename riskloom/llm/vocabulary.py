@@ -85,9 +85,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     source = Path(path).read_text(encoding="utf-8")
     config = json.loads(source)
     if not _is_supported(config):
-        raise ValueError(
-            f"{path} is not a byte-level BPE tokenizer with a supported way of splitting"
-        )
+        raise ValueError(f"{path} is not byte-level BPE with a supported way of splitting")
     model, tokenizer = config["model"], Tokenizer.from_str(source)
     ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
     merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -124,9 +122,8 @@ def _raw(token: str) -> bytes:
 
 
 def _is_supported(config: dict) -> bool:
-    model, normalizer, splitter = config["model"], config["normalizer"], config[
-        "pre_tokenizer"
-    ] or {}
+    model, normalizer = config["model"], config["normalizer"]
+    splitter = config["pre_tokenizer"] or {}
     *splits, to_bytes = splitter.get("pretokenizers") or [splitter]
     if to_bytes.get("use_regex", True):
         splits_as_known = not splits and normalizer is None

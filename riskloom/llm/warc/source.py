@@ -7,6 +7,7 @@ wanted. Paths may lie on any file system that PyArrow reaches from the executors
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -44,6 +45,7 @@ COLUMN_TYPES = dict.fromkeys(HEADER_COLUMNS, "string") | {
 }
 PARTITION_BYTES = 128 * 2**20
 
+_HIDDEN = re.compile(r"(^|/)[._]")
 _BLOCK_COLUMNS = {"http_head", "payload"}
 _FILTERED_COLUMNS = {(name,) for name in (*HEADER_COLUMNS, "content_length", "file")}
 _BATCH_BYTES = 4 * 2**20
@@ -219,14 +221,8 @@ def _archives(path: str) -> list[fs.FileInfo]:
     store, root = _locate(path)
     if (found := store.get_file_info(root)).is_file:
         return [found]
-    files = (
-        file for file in store.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file
-    )
-    visible = (
-        file
-        for file in files
-        if not any(part.startswith((".", "_")) for part in file.path.removeprefix(root).split("/"))
-    )
+    listed = store.get_file_info(fs.FileSelector(root, recursive=True))
+    visible = (f for f in listed if f.is_file and not _HIDDEN.search(f.path.removeprefix(root)))
     return sorted(visible, key=lambda file: (-file.size, file.path))
 
 
