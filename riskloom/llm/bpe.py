@@ -5,8 +5,7 @@ every adjacent pair, so its root is the leftmost merge of the lowest rank. A mer
 leaves, each in logarithmic time, until the root holds no merge. Pre-tokens of similar length do
 this side by side in NumPy.
 
-Ids are stored as binary, four little-endian bytes each, which a data loader maps straight to an
-array.
+Ids are stored as binary, four little-endian bytes each, which a data loader reads as an array.
 """
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.pre_tokens import BATCH_BYTES, pre_tokenize
 from riskloom.llm.ragged import Ragged, ranges
-from riskloom.llm.texts import as_binary, bytes_of, column, map_slices, text_of, with_fields
+from riskloom.llm.texts import as_binary, bytes_of, column, stream_slices, text_of, with_fields
 from riskloom.llm.vocabulary import NO_MERGE, Vocabulary, share_vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -39,7 +38,7 @@ def encode(
     def encode_slice(texts: pa.Array) -> pa.Array:
         return as_binary(encode_texts(texts, vocabulary.value))
 
-    ids = map_slices(encode_slice, text_of(text_col), "binary", BATCH_BYTES)
+    ids = stream_slices(encode_slice, text_of(text_col), "binary", BATCH_BYTES)
     return with_fields(docs, F.struct(ids.alias(ids_col)))
 
 
@@ -56,10 +55,23 @@ def decode(
     def decode_slice(packed: pa.Array) -> pa.Array:
         return decode_ids(_unpack(packed), vocabulary.value)
 
-    texts = map_slices(decode_slice, _packed_ids(ids_col), "string")
+    texts = stream_slices(decode_slice, _packed_ids(ids_col), "string")
     return with_fields(docs, F.struct(texts.alias(text_col)))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """``encode`` to ``token_ids`` and ``decode`` those to ``decoded``, in one Python process."""
+    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary.value)
+        fields = [as_binary(ids), decode_ids(ids, vocabulary.value)]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+    both = "token_ids binary, decoded string"
+    return with_fields(docs, stream_slices(there_and_back, text_of(text_col), both, BATCH_BYTES))
+
+
 def id_array(ids_col: str = "token_ids") -> Column:
     """Binary ids as an array of numbers, for reading them or working on them in SQL."""
 
@@ -67,7 +79,7 @@ def id_array(ids_col: str = "token_ids") -> Column:
         ids = _unpack(packed)
         return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values.astype(np.int32))
 
-    return map_slices(as_lists, _packed_ids(ids_col), "array<int>")
+    return stream_slices(as_lists, _packed_ids(ids_col), "array<int>")
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:

@@ -66,7 +66,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, with digests by which to verify both."""
     path = vocabulary_path(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), path), path).selectExpr(
+    return bpe.round_trip(_documents(spark, data_dir), path).selectExpr(
         "doc_id",
         f"length(token_ids) div {bpe.ID_TYPE.itemsize} AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
