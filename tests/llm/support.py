@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "line one\r\nline two\n\n\nline one\r\n",
     "It's the users' own; they'll say DON'T, we've 1234 of 5.67%",
     "ΟΔΟΣ Σίσυφος İstanbul STRAẞE ǅ ﬁne Ünïcödé",
-    "é combines, é does not; Å and 가",
-    "漢字とかな、한글。 emoji 👩‍👩‍👧 🎉🎉",
-    "no break   em　wide\x85next\x1cunit​zero﻿mark   x",
+    "e\u0301 combines, é does not; \u212b and \u1100\u1161",
+    "漢字とかな、한글。 emoji 👩\u200d👩\u200d👧 🎉🎉",
+    "no\u00a0break \u2003 em\u3000wide\x85next\x1cunit\u200bzero\ufeffmark \u00a0 x",
     "nul\x00byte and del\x7f",
     "<|endoftext|>",
     "a  <|endoftext|>  b<|startoftext|><|endoftext|>c <|ENDOFTEXT|> <|endof",
@@ -34,7 +34,7 @@ ODD_TEXTS = [
 
 texts_of_tricky_parts = st.lists(
     st.sampled_from(
-        [*"aAbst'1. \n\t\r!|<é́ Σİ字", "  ", "'ll", "'re", "the", "<|endoftext|>"]
+        [*"aAbst'1. \n\t\r!|<é\u0301\u00a0Σİ字", "  ", "'ll", "'re", "the", "<|endoftext|>"]
     )
     | st.characters(codec="utf-8"),
     max_size=30,

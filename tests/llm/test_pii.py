@@ -85,7 +85,8 @@ def test_long_runs_and_many_spans_take_no_time_or_stack(spark):
 
 def test_masking(spark):
     expected = {
-        "🎉 jo@ex.org,﻿ 10.0.0.1﻿é 4111-1111-1111-1111": "🎉 [EMAIL],﻿ [IP]﻿é [CARD]",
+        "🎉 jo@ex.org,\ufeff 10.0.0.1\ufeffé": "🎉 [EMAIL],\ufeff [IP]\ufeffé",
+        "é 4111-1111-1111-1111": "é [CARD]",
         "me@10.0.0.1.example.org or +44 20 7946 0958!": "[EMAIL] or [PHONE]!",
         "+1 222.33.44.55@ex.org.": "[PHONE].",
     } | {text: text for text in ODD_TEXTS}
