@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import SUMMARY, sorted_summary
 from riskloom.functions.scalars import finite, settled_mean
-from riskloom.functions.sql import array, quote, quoted
+from riskloom.functions.sql import array, constants, quote, quoted
 from riskloom.operators.bounded import broadcast_if_small, measured_bytes
 from riskloom.operators.cells import finite_cells
 from riskloom.operators.columns import columns_except
 from riskloom.operators.joins import hot_keys, hot_keys_among
-from riskloom.operators.medians import SKETCH_ACCURACY, exact_medians
+from riskloom.operators.medians import MIDDLE, SKETCH_ACCURACY, exact_medians
 from riskloom.sources.workspace import checkpoint, staged
 
 MAX_GROUP_ROWS = 100_000
 
+_MIDDLE_PAIR = f"percentile_approx({{0}}, {constants(MIDDLE)}, {SKETCH_ACCURACY})"
 _AGGREGATES = {
     "count": "count({0})",
     "min": "min({0})",
     "max": "max({0})",
     "mean": settled_mean("avg({0})", "min({0})", "max({0})"),
-    "median": f"percentile_approx({{0}}, 0.5D, {SKETCH_ACCURACY})",
+    "median": f"({_MIDDLE_PAIR}[0] / 2 + {_MIDDLE_PAIR}[1] / 2)",
     "var": "IF(min({0}) = max({0}) AND count({0}) > 1, 0D, " + finite("var_samp({0})") + ")",
 }
 

@@ -12,6 +12,8 @@ from riskloom.sources.workspace import checkpoint
 
 # A sketch of this accuracy is wrong by at most one ten-thousandth of the ranks.
 SKETCH_ACCURACY = 10_000
+# The shares of the values at which the lower and the upper of the middle pair lie.
+MIDDLE = (0.5, 0.5 + 1e-9)
 BRACKET = (0.5 - 4 / SKETCH_ACCURACY, 0.5 + 4 / SKETCH_ACCURACY)
 
 

@@ -19,7 +19,7 @@ from riskloom.operators.bounded import broadcast_if_small, measured_bytes
 from riskloom.operators.columns import with_columns
 from riskloom.operators.group_stats import Stat
 from riskloom.operators.joins import key_filter
-from riskloom.operators.medians import BRACKET, SKETCH_ACCURACY, medians_within
+from riskloom.operators.medians import BRACKET, MIDDLE, SKETCH_ACCURACY, medians_within
 from riskloom.sources.batches import BATCH, BatchTable
 from riskloom.sources.schemas import KEY
 from riskloom.sources.workspace import checkpoint
@@ -27,8 +27,6 @@ from riskloom.streaming.runner import start_batches
 
 # Up to this many values, a sketch's error is under a quarter of a rank: none at all.
 MAX_LIGHT_ROWS = SKETCH_ACCURACY // 4
-# The shares of the values at which the lower and the upper of the middle pair lie.
-_MIDDLE = (0.5, 0.5 + 1e-9)
 
 
 def follow_payments(
@@ -54,7 +52,7 @@ def _follow(
     stream: DataFrame, stats: Sequence[Stat], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     medians = [stat for stat in stats if stat.function == "median"]
-    shares = constants([*_MIDDLE, *BRACKET])
+    shares = constants([*MIDDLE, *BRACKET])
     sketches = (f"percentile_approx({s.input}, {shares}, {SKETCH_ACCURACY})" for s in medians)
     rows = stream.where(f"{KEY} IS NOT NULL")
     totals = rows.groupBy(KEY).agg(
