@@ -100,6 +100,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to a session, and let it hand predicates to Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks Python sources up in the calling thread's active session; a new thread has none.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcDataSource(ds.DataSource):

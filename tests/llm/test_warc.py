@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -162,6 +163,12 @@ def test_files_are_rolled_and_packed_into_partitions(spark, tmp_path):
     assert sum(sizes) == 40 and len(sizes) in (4, 5)
 
 
+def test_the_source_is_found_from_any_thread(spark, archive):
+    with ThreadPoolExecutor(1) as pool:
+        records = pool.submit(read_warc, spark, str(archive), ["record_type"]).result()
+    assert records.count() == len(PAGES)
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, pages, tmp_path):
     archive_pages(pages.limit(0), str(tmp_path / "none"))
     assert list_pages(spark, str(tmp_path / "none")).collect() == []
