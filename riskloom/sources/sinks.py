@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.sources.schemas import KEY, LABEL
-from riskloom.sources.workspace import replaceable
+from riskloom.sources.workspace import replacing
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store a frame as Parquet and return the stored table, so that nothing is computed twice."""
-    path = replaceable(frame.sparkSession, f"{output_dir}/{name}.parquet")
-    frame.write.mode("overwrite").parquet(path)
+    path = f"{output_dir}/{name}.parquet"
+    with replacing(frame.sparkSession, path) as target:
+        frame.write.parquet(target)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_predictions(predictions: DataFrame, output_dir: str) -> DataFrame:
     """Store probabilities as CSV headed ``APPLICATION_NUMBER,TARGET``; return the stored rows."""
-    path = replaceable(predictions.sparkSession, f"{output_dir}/predictions.csv")
+    path = f"{output_dir}/predictions.csv"
     rows = predictions.select(KEY, LABEL)
-    rows.toDF(KEY.upper(), LABEL.upper()).write.mode("overwrite").csv(path, header=True)
+    with replacing(rows.sparkSession, path) as target:
+        rows.toDF(KEY.upper(), LABEL.upper()).write.csv(target, header=True)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True)
 
 

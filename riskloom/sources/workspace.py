@@ -1,4 +1,4 @@
-"""The shared folder that holds checkpoints, and outputs for which no location was given."""
+"""Where jobs write: the shared folder for checkpoints, and outputs that a rerun replaces."""
 
 import re
 import tempfile
@@ -6,9 +6,12 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+REPLACED = "_replaced"
+
 _FIRST_USE = threading.Lock()
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|(metadata|stages)$")
 
@@ -62,13 +65,50 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """The path itself if it is free or holds an earlier output; anything else is never replaced."""
-    found = _statuses(spark, path)
-    names = (entry.getPath().getName() for entry in _statuses(spark, f"{path}/*"))
-    if found and (found[0].isFile() or not all(map(_WRITTEN_BY_SPARK.match, names))):
-        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    return path
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free location at which to write the output that is to lie at ``path``.
+
+    An earlier output stays in place until the new one is complete, and is then set aside. So a
+    rerun that fails loses nothing.
+    """
+    if not _holds_output(spark, path):
+        yield path
+        return
+    pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+    file_system, written = _hadoop_path(spark, pending)
+    try:
+        yield pending
+    except Exception:
+        file_system.delete(written, True)
+        raise
+    set_aside(spark, path)
+    _move(spark, pending, path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Keep the earlier output at ``path``, if any, in the folder ``_replaced`` beside it."""
+    if _holds_output(spark, path):
+        folder, _, name = path.rpartition("/")
+        _move(spark, path, f"{folder}/{REPLACED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+
+
+def _holds_output(spark: SparkSession, location: str) -> bool:
+    """Whether an earlier output lies there. Anything else that does is an error."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return False
+    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+    if file_system.getFileStatus(path).isFile() or not all(map(_WRITTEN_BY_SPARK.match, names)):
+        raise FileExistsError(f"{location} exists and is not the output of an earlier run")
+    return True
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _hadoop_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_hadoop_path(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def _store_anew(frame: DataFrame) -> tuple:

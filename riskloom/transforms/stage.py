@@ -12,7 +12,7 @@ from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritabl
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.bounded import local_table
-from riskloom.sources.workspace import replaceable
+from riskloom.sources.workspace import replacing
 
 
 class Learner(Estimator):
@@ -47,7 +47,8 @@ class Stage(Transformer, MLWritable, MLReadable):
 
 def save_stage(spark: SparkSession, stage: MLWritable, output_dir: str, name: str) -> None:
     """Save a fitted stage or chain inside a job's output location; a rerun replaces it."""
-    stage.write().overwrite().save(replaceable(spark, f"{output_dir}/{name}"))
+    with replacing(spark, f"{output_dir}/{name}") as target:
+        stage.save(target)
 
 
 class _StageWriter(MLWriter):

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.operators import splits
+from riskloom.sources.sinks import write_table
 from riskloom.sources.workspace import checkpoint, output_folder, shared_folder, stage, staged
-from tests.support import physical_plan
+from tests.support import by_key, physical_plan
 
 
 def test_checkpoints_and_outputs_go_to_the_configured_folder(spark):
@@ -38,6 +39,27 @@ def test_a_table_staged_for_a_block_is_gone_after_it(spark):
     assert not folder.exists()
 
 
+def test_a_rerun_replaces_an_output_and_keeps_the_earlier_ones(spark, tmp_path):
+    for n_rows in (1, 2, 3):
+        assert write_table(spark.range(n_rows), str(tmp_path), "rows").count() == n_rows
+    earlier = sorted((tmp_path / "_replaced" / "rows.parquet").iterdir())
+    assert [spark.read.parquet(str(folder)).count() for folder in earlier] == [1, 2]
+    assert {entry.name for entry in tmp_path.iterdir()} == {"rows.parquet", "_replaced"}
+
+
+def test_a_rerun_that_fails_leaves_the_earlier_output_in_place(spark, tmp_path):
+    stored = write_table(spark.range(3), str(tmp_path), "rows")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        failing = spark.range(9).where("assert_true(id < 5, 'stopped on purpose') IS NULL")
+        write_table(failing, str(tmp_path), "rows")
+    assert set(by_key(stored)) == {0, 1, 2}
+
+
+def test_an_output_can_be_computed_from_the_one_it_replaces(spark, tmp_path):
+    stored = write_table(spark.range(3), str(tmp_path), "rows")
+    assert set(by_key(write_table(stored.where("id > 0"), str(tmp_path), "rows"))) == {1, 2}
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
