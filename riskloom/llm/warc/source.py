@@ -1,16 +1,18 @@
 """The ``warc`` data source: one row per record, read and written by the executors.
 
-Files are packed into partitions of similar size. Predicates on header columns are decided as soon
-as a record's headers are parsed, and its block is decoded only if it passes and a block column is
-wanted. Paths may lie on any file system that PyArrow reaches from the executors.
+Large files are split and small ones packed, into partitions of similar size. Predicates on header
+columns are decided as soon as a record's headers are parsed, and its block is decoded only if it
+passes and a block column is wanted. Paths may lie on any file system that PyArrow reaches from the
+executors.
 """
 
-import io
+import gzip
 import operator
 import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
 from typing import Any
@@ -25,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.ragged import bounded_runs
 from riskloom.llm.warc.records import Record, compress_record, read_records, split_http
+from riskloom.llm.warc.splits import Split, open_split, split_file
 
 # The columns that stand for one WARC header each.
 HEADER_COLUMNS = {
@@ -44,12 +47,14 @@ COLUMN_TYPES = dict.fromkeys(HEADER_COLUMNS, "string") | {
     "payload": "binary",
 }
 PARTITION_BYTES = 128 * 2**20
+MIN_SPLIT_BYTES = 8 * 2**20
 
 _HIDDEN = re.compile(r"(^|/)[._]")
 _BLOCK_COLUMNS = {"http_head", "payload"}
 _FILTERED_COLUMNS = {(name,) for name in (*HEADER_COLUMNS, "content_length", "file")}
 _BATCH_BYTES = 4 * 2**20
 _HEADER_BYTES = 1024
+_MOVES_AT_ONCE = 32
 _COMPARISONS: dict[type, Callable[[Any, Any], bool]] = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -136,17 +141,17 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, since a record's start cannot be told from the middle of another's block."""
         files = _archives(self.path)
-        sizes = [file.size for file in files]
-        runs = bounded_runs(sizes, min(PARTITION_BYTES, sum(sizes) // self.min_partitions))
-        groups = [[file.path for file in files[run]] for run in runs]
-        return [ds.InputPartition(paths) for paths in groups or [[]]]
+        target = min(PARTITION_BYTES, sum(file.size for file in files) // self.min_partitions)
+        longest = max(target, MIN_SPLIT_BYTES)
+        splits = [split for file in files for split in split_file(file.path, file.size, longest)]
+        runs = bounded_runs([split.end - split.start for split in splits], target)
+        return [ds.InputPartition(splits[run]) for run in runs] or [ds.InputPartition([])]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self.schema)
         rows, n_bytes = [], 0
-        for row in chain.from_iterable(map(self._read_file, partition.value)):
+        for row in chain.from_iterable(map(self._read_split, partition.value)):
             rows.append(row)
             n_bytes += _HEADER_BYTES + len(row.get("payload", b""))
             if n_bytes >= _BATCH_BYTES:
@@ -155,16 +160,16 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _read_file(self, path: str) -> Iterator[dict[str, Any]]:
+    def _read_split(self, split: Split) -> Iterator[dict[str, Any]]:
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self.schema.names)
-        with _locate(self.path)[0].open_input_file(path) as file:
+        with _locate(self.path)[0].open_input_file(split.path) as file:
             try:
-                for record in read_records(io.BufferedReader(file, 2**18), file.size()):
-                    row = _header_columns(record) | {"file": path}
+                for record in read_records(*open_split(file, split)):
+                    row = _header_columns(record) | {"file": split.path}
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _block_columns(record) if wants_block else row
-            except (ValueError, EOFError, zlib.error) as error:
-                raise ValueError(f"{path} is damaged: {error}") from error
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+                raise ValueError(f"{split.path} is damaged: {error}") from error
 
 
 @dataclass
@@ -196,9 +201,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         store, folder = _locate(self.path)
         store.create_dir(folder)
-        for name in _written(messages):
+
+        def reveal(name: str) -> None:
             store.move(f"{folder}/.{name}", f"{folder}/{name}")
 
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(reveal, _written(messages)))
+
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         store, folder = _locate(self.path)
         for name in _written(messages):

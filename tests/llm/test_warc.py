@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm import jobs, skew
+from riskloom.llm.warc import source
 from riskloom.llm.warc.pages import archive_pages, list_pages
 from riskloom.llm.warc.records import compress_record
 from riskloom.llm.warc.source import WarcReader, read_warc, write_warc
@@ -53,6 +55,23 @@ def read_here(path, columns: str, *filters) -> list[tuple]:
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
 
 
+def payloads_by_partition(path, n_partitions: int) -> list[list[bytes]]:
+    reader = WarcReader(str(path), StructType.fromDDL("payload binary"), n_partitions)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(source, "MIN_SPLIT_BYTES", 1)
+        parts = map(reader.read, reader.partitions())
+    return [[row["payload"] for batch in part for row in batch.to_pylist()] for part in parts]
+
+
+def random_payloads(count: int, seed: int) -> list[bytes]:
+    draw = random.Random(seed)
+    return [draw.randbytes(draw.randrange(3000)) for _ in range(count)]
+
+
+def members_of(payloads: list[bytes], level: int = 6) -> list[bytes]:
+    return [compress_record({"WARC-Type": "resource"}, payload, level) for payload in payloads]
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = table(spark, PAGES, "page_id long, url string, html string", 3)
@@ -163,6 +182,47 @@ def test_files_are_rolled_and_packed_into_partitions(spark, tmp_path):
     assert sum(sizes) == 40 and len(sizes) in (4, 5)
 
 
+@pytest.mark.parametrize("n_partitions", [2, 7, 90])
+@pytest.mark.parametrize(
+    ("lay_out", "is_splittable"),
+    [
+        (b"".join, True),
+        (lambda members: b"".join(gzip.compress(gzip.decompress(m), 0) for m in members), True),
+        (lambda members: gzip.compress(gzip.decompress(b"".join(members))), False),
+        (lambda members: gzip.decompress(b"".join(members)), False),
+    ],
+    ids=["own", "a member per record", "one member", "plain"],
+)
+def test_the_splits_of_a_file_give_every_record_once(
+    spark, tmp_path, lay_out, is_splittable, n_partitions
+):
+    # Two payloads are archives themselves, and are stored verbatim.
+    small, large = (b"".join(members_of(random_payloads(count, 0))) for count in (5, 200))
+    payloads = [*random_payloads(90, 1), large, *random_payloads(90, 2), small]
+    (tmp_path / "a.warc.gz").write_bytes(lay_out(members_of(payloads, level=0)))
+    parts = payloads_by_partition(tmp_path, n_partitions)
+    assert sum(parts, []) == payloads
+    assert (sum(map(bool, parts)) > 1) == is_splittable
+
+
+def test_damage_beside_a_cut_is_not_skipped(spark, tmp_path):
+    content = bytearray(b"".join(members_of(random_payloads(200, 0))))
+    # One byte is corrupted on purpose.
+    content[len(content) // 2 + 5000] ^= 0xFF
+    (tmp_path / "a.warc.gz").write_bytes(content)
+    with pytest.raises(ValueError, match="a.warc.gz is damaged"):
+        payloads_by_partition(tmp_path, 2)
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    payloads = random_payloads(12_000, 0)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members_of(payloads, level=0)))
+    records = read_warc(spark, str(tmp_path), ["payload"])
+    digests, tasks = zip(*records.select(F.sha1("payload"), F.spark_partition_id()).collect())
+    assert Counter(digests) == Counter(hashlib.sha1(payload).hexdigest() for payload in payloads)
+    assert len(set(tasks)) == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_the_source_is_found_from_any_thread(spark, archive):
     with ThreadPoolExecutor(1) as pool:
         records = pool.submit(read_warc, spark, str(archive), ["record_type"]).result()
