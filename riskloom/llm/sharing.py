@@ -9,15 +9,21 @@ from pyspark.sql import SparkSession
 MAX_SHARED_BYTES = 256 * 2**20
 
 
-def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast an object together with its classes. One that measures too much is an error."""
+def share_if_small(spark: SparkSession, value: Any) -> Broadcast | None:
+    """Broadcast an object together with its classes, unless it measures too much."""
     pickled = cloudpickle.dumps(value)
     if len(pickled) > MAX_SHARED_BYTES:
-        kind = type(value).__name__
-        raise ValueError(f"a {kind} of {len(pickled)} bytes exceeds the {MAX_SHARED_BYTES} allowed")
+        return None
     return spark.sparkContext.broadcast(_Pickled(pickled))
 
 
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object that every task needs whole. One that measures too much is an error."""
+    if (shared := share_if_small(spark, value)) is None:
+        raise ValueError(f"a {type(value).__name__} exceeds the {MAX_SHARED_BYTES} bytes allowed")
+    return shared
+
+
 class _Pickled:
     """Unpickles as the object inside. Broadcasts alone would only name its classes."""
 

@@ -17,10 +17,10 @@ def attach(
     spread: str,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Left join to a lookup with unique keys.
+    """Left join to a lookup that has one row, or a few, per key.
 
-    The rows of a key are dealt over all partitions by their ``spread`` column, and its lookup row
-    is copied to just those that got any. A lookup that measures small is broadcast instead.
+    The rows of a key are dealt over all partitions by their ``spread`` column, and its lookup rows
+    are copied to just those that got any. A lookup that measures small is broadcast instead.
     """
     keys = list(keys)
     if lookup_bytes is not None and lookup_bytes <= MAX_BROADCAST_BYTES:

@@ -2,22 +2,27 @@
 
 Every rule is a regular expression plus the tokens that any URL it fits must hold. It is filed under
 the one of them that is rarest among the URLs at hand. A URL looks up its own tokens and runs only
-the rules filed there, so its cost hardly depends on the length of the list. Nothing is shuffled but
-the counts of those tokens.
+the rules filed there, so its cost hardly depends on the length of the list.
+
+An index that measures small is broadcast, and nothing is shuffled but the counts of its tokens. A
+larger one, or one of a table of rules, stays a table that the URLs' tokens are joined to.
 """
 
 import re
+import string
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.sharing import share
-from riskloom.llm.texts import map_slices, text_of, with_fields
-from riskloom.operators.bounded import broadcast_if_small, local_table
+from riskloom.llm.sharing import share_if_small
+from riskloom.llm.skew import attach, with_group_value
+from riskloom.llm.texts import column, map_slices, text_of, with_fields
+from riskloom.operators.bounded import broadcast_if_small, local_table, measured_bytes
+from riskloom.sources.workspace import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 SITE, PATTERN = "site", "pattern"
@@ -43,7 +48,10 @@ _TOKEN = "[A-Za-z0-9]+"
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)([^#]*)")
 _ANY_SUBDOMAIN = r"\A(?:[^/?]*\.)?"
 _WILDCARDS = {"*": "(?s:.*)", "^": r"(?:[^A-Za-z0-9]|\A|\Z)"}
-_VERDICT = "host string, path string, rule string, rule_kind string, verdict string"
+_RULE_FIELDS = ("rule", "rule_kind", "verdict")
+_VERDICT_FIELDS = ("host", "path", *_RULE_FIELDS)
+_RULE = "rule string, rule_kind string, verdict string"
+_VERDICT = f"host string, path string, {_RULE}"
 
 
 @dataclass(frozen=True)
@@ -86,6 +94,16 @@ def pattern_rule(verdict: str, pattern: str) -> Rule:
     return Rule(pattern, PATTERN, verdict, regex, _whole_tokens(pattern))
 
 
+def parse_rule(rule: str, kind: str, verdict: str) -> Rule:
+    """A rule as a list spells it: a pattern, or a site such as ``example.org/news/``."""
+    if kind == PATTERN:
+        return pattern_rule(verdict, rule)
+    if kind != SITE:
+        raise ValueError(f"a rule's kind is {SITE!r} or {PATTERN!r}, not {kind!r}")
+    host, slash, path = rule.partition("/")
+    return site_rule(verdict, host, slash + path)
+
+
 class RuleIndex:
     """Rules filed under their rarest token. Those without a token are tried on every URL."""
 
@@ -117,22 +135,34 @@ class RuleIndex:
 
 
 def judge_urls(
-    frame: DataFrame, rules: Sequence[Rule], url_col: str = "url", default: str = ALLOW
+    frame: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    url_col: str = "url",
+    default: str = ALLOW,
+    id_col: str = "page_id",
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule``, its ``rule_kind`` and the ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case. A URL that no rule fits has a
     null rule and the default verdict. One that is null or lacks ``://`` has an empty host and path;
-    without a host there is nothing to fetch, so it is blocked. The index is broadcast, and one
-    beyond ``sharing.MAX_SHARED_BYTES`` (over a million rules) is an error.
+    without a host there is nothing to fetch, so it is blocked.
+
+    Pass millions of rules as a table of ``rule``, ``rule_kind`` and ``verdict``; its rows with a
+    null are ignored. A table, or a list beyond ``sharing.MAX_SHARED_BYTES``, is joined instead of
+    broadcast, with the same result. Only then is ``id_col`` read, to spread the rows of one URL.
     """
-    urls = text_of(url_col)
-    index = share(frame.sparkSession, RuleIndex(rules, _count_tokens(frame, urls, rules)))
+    spark, urls = frame.sparkSession, text_of(url_col)
+    if isinstance(rules, DataFrame):
+        return _judge_by_joins(frame, rules, urls, default, id_col)
+    index = share_if_small(spark, RuleIndex(rules, _count_tokens(frame, urls, rules)))
+    if index is None:
+        listed = spark.createDataFrame([(r.name, r.kind, r.verdict) for r in rules], _RULE)
+        return _judge_by_joins(frame, listed, urls, default, id_col)
 
     def judge(batch: pa.Array) -> pa.Array:
         verdicts = [_judge(url, index.value, default) for url in batch.to_pylist()]
         fields = [pa.array(field, pa.string()) for field in zip(*verdicts)]
-        return pa.StructArray.from_arrays(fields, ["host", "path", "rule", "rule_kind", "verdict"])
+        return pa.StructArray.from_arrays(fields, _VERDICT_FIELDS)
 
     return with_fields(frame, map_slices(judge, urls, _VERDICT))
 
@@ -158,6 +188,69 @@ def _count_tokens(frame: DataFrame, urls: Column, rules: Sequence[Rule]) -> dict
     return dict(counts.join(wanted, "token", "left_semi").collect())
 
 
+def _judge_by_joins(
+    frame: DataFrame, rules: DataFrame, urls: Column, default: str, id_col: str
+) -> DataFrame:
+    host, path, query = (F.regexp_extract(urls, _PARTS.pattern, group) for group in (1, 2, 3))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    rows = frame.select(
+        F.struct("*").alias("row"),
+        column(id_col).alias("id"),
+        host.alias("host"),
+        path.alias("path"),
+        F.when(host != "", F.concat(host, path, query)).alias("address"),
+    )
+    addresses = checkpoint(rows.select("address").dropna().distinct())
+    decided = checkpoint(_strongest_rules(addresses, rules))
+    judged = attach(rows, decided, ["address"], "id", measured_bytes(decided))
+    unruled = F.when(F.col("host") == "", BLOCK).otherwise(default)
+    own = (F.col("row")[c].alias(c) for c in frame.columns if c.lower() not in _VERDICT_FIELDS)
+    return judged.withColumn("verdict", F.coalesce("verdict", unruled)).select(
+        *own, *_VERDICT_FIELDS
+    )
+
+
+def _strongest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding rule of each distinct address that any rule fits."""
+    found = F.transform(F.regexp_extract_all("address", F.lit(_TOKEN), 0), lambda t: F.lower(t))
+    tokens = addresses.withColumn("token", F.explode(F.array_union(found, F.lit([""]))))
+    candidates = attach(tokens, _filed_rules(rules, tokens), ["token"], "address").dropna()
+    fitting = candidates.where(F.arrow_udf(_fits, "boolean")("regex", "address"))
+    precedence = F.struct(
+        F.col("rule_kind") == SITE, F.length("rule"), F.col("verdict") == BLOCK, "rule"
+    )
+    strongest = F.max_by(F.struct(*_RULE_FIELDS), precedence).alias("strongest")
+    return fitting.groupBy("address").agg(strongest).select("address", "strongest.*")
+
+
+def _filed_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
+    """Each distinct rule with its ``regex`` and its rarest ``token``, empty if it has none."""
+    distinct = rules.select(*_RULE_FIELDS).dropna().distinct()
+    by_token = checkpoint(distinct.mapInArrow(_by_token, f"{_RULE}, regex string, token string"))
+    in_urls = url_tokens.groupBy("token").agg(F.count("*").alias("n_urls"))
+    in_rules = with_group_value(by_token, "token", "rule", F.count("*").alias("n_rules"))
+    counted = attach(in_rules, in_urls, ["token"], "rule").fillna({"n_urls": 0})
+    rarest = F.min_by("token", F.struct("n_urls", "n_rules", "token")).alias("token")
+    return checkpoint(counted.groupBy(*_RULE_FIELDS, "regex").agg(rarest))
+
+
+def _by_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rules = ((row, parse_rule(*row.values())) for row in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist(
+            [
+                row | {"regex": rule.regex, "token": token}
+                for row, rule in rules
+                for token in rule.tokens or [""]
+            ]
+        )
+
+
+def _fits(regexes: pa.Array, addresses: pa.Array) -> pa.Array:
+    pairs = zip(regexes.to_pylist(), addresses.to_pylist())
+    return pa.array([re.search(*pair) is not None for pair in pairs], pa.bool_())
+
+
 def _whole_tokens(pattern: str) -> frozenset[str]:
     """The tokens that a fitting URL cannot prolong, as it could beside a ``*`` or an open end."""
     enclosed = rf"(?<=[^A-Za-z0-9*]){_TOKEN}(?=[^A-Za-z0-9*])"

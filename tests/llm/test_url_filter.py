@@ -6,10 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import sharing
+from riskloom.llm import sharing, skew
 from riskloom.llm.jobs import CRAWL_RULES
 from riskloom.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls, pattern_rule, site_rule
-from tests.support import by_key, physical_plan, table
+from tests.support import assert_same_rows, by_key, physical_plan, table
 
 VERDICTS = {
     "https://example.org/es/5": ("example.org", "/es/5", "example.org/es/", BLOCK),
@@ -35,6 +35,11 @@ VERDICTS = {
 }
 
 
+def rule_table(spark, rules, *other_rows):
+    rows = [(rule.name, rule.kind, rule.verdict) for rule in rules]
+    return table(spark, [*rows, *other_rows], "rule string, rule_kind string, verdict string", 2)
+
+
 def test_verdicts(spark):
     judged = judge_urls(table(spark, zip(VERDICTS), "url string"), CRAWL_RULES)
     assert by_key(judged.drop("rule_kind")) == VERDICTS
@@ -78,7 +83,30 @@ def test_awkward_tables(spark):
     assert judge_urls(pages, [], default=BLOCK).first().verdict == BLOCK
 
 
-def test_an_index_too_large_to_broadcast_is_refused(spark, monkeypatch):
+def test_an_index_too_large_to_broadcast_is_joined(spark, monkeypatch):
     monkeypatch.setattr(sharing, "MAX_SHARED_BYTES", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     with pytest.raises(ValueError, match="RuleIndex"):
-        judge_urls(table(spark, [], "url string"), CRAWL_RULES)
+        sharing.share(spark, RuleIndex(CRAWL_RULES, {}))
+    judged = judge_urls(table(spark, enumerate(VERDICTS), "page_id long, url string"), CRAWL_RULES)
+    assert by_key(judged.drop("page_id", "rule_kind")) == VERDICTS
+
+
+def test_a_table_of_rules_decides_as_their_list_does(spark):
+    parts = ["a", "ab", ".", "/", "?", "é"]
+    bodies = list(map("".join, itertools.product([*parts, "^"], repeat=3)))[::5]
+    rules = [pattern_rule((ALLOW, BLOCK)[n % 2], body) for n, body in enumerate(bodies)]
+    rules += [site_rule(ALLOW, h, p) for h in ("a", "a.ab") for p in ("", "/", "/a", "/a/")]
+    rules += [site_rule(BLOCK, "A", "/a"), *rules[:3]]
+    urls = ("x://" + "".join(some) for some in itertools.product([*parts, "A"], repeat=4))
+    pages = table(spark, enumerate(urls), "page_id long, url string", 3)
+    listed = rule_table(spark, rules, (None, "site", BLOCK), ("ab", None, None))
+    assert_same_rows(judge_urls(pages, listed), judge_urls(pages, rules))
+
+
+def test_awkward_tables_with_a_table_of_rules(spark):
+    pages = table(spark, [(None, "http://x.com/de/")] * 2, "page_id long, url string")
+    pages = pages.withColumns({name: F.lit("mine") for name in ("Host", "address", "row", "a.b")})
+    judged = judge_urls(pages, rule_table(spark, []), default=BLOCK)
+    assert judged.collect() == judge_urls(pages, [], default=BLOCK).collect()
+    assert judge_urls(pages.limit(0), rule_table(spark, CRAWL_RULES)).collect() == []
