@@ -6,7 +6,7 @@ Patterns are possessive and start only where a match can, so their time is linea
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,12 @@ SUPPORT_BONUS = 0.35
 DOUBT_PENALTY = 0.2
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# How card numbers are printed: unbroken, in four groups of four, or in groups of 4, 6 and 5.
+_PRINTED_CARD = (
+    r"(?:[0-9]{13,19}"
+    r"|(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:[ -][0-9]{4}){3}"
+    r"|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+)
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -27,7 +33,7 @@ class Recogniser:
     """One kind of personal data. A text in which ``trigger`` is not found cannot hold any.
 
     A confirmed span starts at ``score``. The context words are alternatives of a regular
-    expression.
+    expression. The span is masked by the name of its kind, unless ``masked_as`` gives another.
     """
 
     kind: str
@@ -37,6 +43,11 @@ class Recogniser:
     score: float
     supporting_words: str
     doubting_words: str
+    masked_as: str | None = None
+
+    @property
+    def placeholder(self) -> str:
+        return f"[{(self.masked_as or self.kind).upper()}]"
 
 
 def passes_luhn(span: Column) -> Column:
@@ -79,47 +90,47 @@ def _needs_no_check(_: Column) -> Column:
     return F.lit(True)
 
 
-# Forms so telling that no context takes them below the default threshold.
-CERTAIN_KINDS = (
-    Recogniser(
-        kind="email",
-        trigger="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
-        r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        confirm=_needs_no_check,
-        score=0.9,
-        supporting_words="e-?mail|mailto|contact|write to|courriel|correo",
-        doubting_words="noreply|placeholder",
-    ),
-    Recogniser(
-        kind="ip",
-        trigger="[0-9]",
-        pattern=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        confirm=_has_octets,
-        score=0.75,
-        supporting_words="ip|address|host|client|server|login",
-        doubting_words="version|release|build|section",
-    ),
-    Recogniser(
-        kind="card",
-        trigger="[0-9]",
-        pattern=r"[0-9](?:[ -]?[0-9])++",
-        confirm=passes_luhn,
-        score=0.8,
-        supporting_words="card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
-        doubting_words="isbn|order|serial|tracking",
-    ),
-    Recogniser(
-        kind="phone",
-        trigger="[0-9]",
-        pattern=r"\+[0-9][ ().0-9-]+[0-9]",
-        confirm=_has_phone_length,
-        score=0.75,
-        supporting_words="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
-        doubting_words="total|balance|offset",
-    ),
+_EMAIL = Recogniser(
+    kind="email",
+    trigger="@",
+    pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+    r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    confirm=_needs_no_check,
+    score=0.9,
+    supporting_words="e-?mail|mailto|contact|write to|courriel|correo",
+    doubting_words="noreply|placeholder",
+)
+_IP = Recogniser(
+    kind="ip",
+    trigger="[0-9]",
+    pattern=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    confirm=_has_octets,
+    score=0.75,
+    supporting_words="ip|address|host|client|server|login",
+    doubting_words="version|release|build|section",
+)
+_CARD = Recogniser(
+    kind="card",
+    trigger="[0-9]",
+    pattern=r"[0-9](?:[ -]?[0-9])++",
+    confirm=passes_luhn,
+    score=0.8,
+    supporting_words="card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
+    doubting_words="isbn|order|serial|tracking",
+)
+_PHONE = Recogniser(
+    kind="phone",
+    trigger="[0-9]",
+    pattern=r"\+[0-9][ ().0-9-]+[0-9]",
+    confirm=_has_phone_length,
+    score=0.75,
+    supporting_words="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+    doubting_words="total|balance|offset",
 )
 
+# Forms so telling that no context takes them below the default threshold.
+CERTAIN_KINDS = (_EMAIL, _IP, _CARD, _PHONE)
+
 # Forms that other numbers share, so that the words around them can decide.
 CONTEXTUAL_KINDS = (
     Recogniser(
@@ -152,7 +163,28 @@ CONTEXTUAL_KINDS = (
         doubting_words="order|part|invoice|isbn",
     ),
 )
-RECOGNISERS = CERTAIN_KINDS + CONTEXTUAL_KINDS
+
+# Beside another number, such as an expiry date, a card or phone number runs into it, and the whole
+# run fails its check. These find the number within the run.
+ADJOINING_KINDS = (
+    replace(
+        _CARD,
+        kind="adjoining_card",
+        pattern=r"(?=[0-9])(?<![0-9])"
+        rf"(?:(?<=[0-9][ -]){_PRINTED_CARD}|{_PRINTED_CARD}(?=[ -][0-9]))",
+        score=0.6,
+        masked_as="card",
+    ),
+    replace(
+        _PHONE,
+        kind="adjoining_phone",
+        pattern=r"\+(?=(?:[ ().-]*+[0-9]){16})"
+        r"[0-9](?:[ ().-]{0,2}[0-9]){8,13}?[0-9](?![0-9]|[.-][0-9])",
+        score=0.55,
+        masked_as="phone",
+    ),
+)
+RECOGNISERS = CERTAIN_KINDS + CONTEXTUAL_KINDS + ADJOINING_KINDS
 
 
 def find_personal_data(
@@ -183,10 +215,12 @@ def mask_personal_data(
     Spans that overlap vanish together under the first one's name. A text without any, or a null,
     stays exactly as it is.
     """
+    by_kind = {recogniser.kind: recogniser.placeholder for recogniser in recognisers}
+    labels = F.map_from_arrays(F.lit(list(by_kind)), F.lit(list(by_kind.values())))
 
     def mask(text: Column) -> Column:
         found = _spans(text, recognisers, threshold)
-        return _let(found, lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
+        return _let(found, lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, labels)))
 
     return docs.withColumn(text_col, F.coalesce(_let(text_of(text_col), mask), column(text_col)))
 
@@ -241,7 +275,7 @@ def _score(recogniser: Recogniser, before: Column, after: Column) -> Column:
     return F.round(F.least(recogniser.score + bonus - penalty, F.lit(1.0)), 2)
 
 
-def _masked(text: Column, spans: Column) -> Column:
+def _masked(text: Column, spans: Column, labels: Column) -> Column:
     """In UTF-32 a stretch is found without walking the text, however many spans there are."""
 
     def rebuild(wide: Column, reached: Column) -> Column:
@@ -252,7 +286,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, n: Column) -> Column:
             start = F.coalesce(F.get(reached, n - 1), F.lit(0))
-            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            label = labels[span["kind"]]
             return F.when(span["start"] >= start, F.concat(stretch(start, span["start"]), label))
 
         tail = stretch(F.element_at(reached, -1), F.length(text))

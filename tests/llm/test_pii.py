@@ -38,6 +38,16 @@ def plain_spans(text: str | None) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def adjoining_cards(text: str) -> list[tuple]:
+    """The unbroken card numbers that are only a part of a run of numbers."""
+    return [
+        ("adjoining_card", run.start() + part.start(), run.start() + part.end())
+        for run in re.finditer(PLAIN["card"][0], text)
+        for part in re.finditer("[0-9]{13,}", run[0])
+        if part[0] != run[0] and is_card(part[0])
+    ]
+
+
 def found_in(spark, texts, **options) -> list[list]:
     return column_by_id(find_personal_data(documents(spark, texts), **options), "spans")
 
@@ -95,12 +105,35 @@ def test_masking(spark):
     assert not re.search("EvalPython|MapIn|Exchange", physical_plan(masked))
 
 
+def test_numbers_that_run_into_their_neighbours_are_masked(spark):
+    harmless = [
+        "years 2001 2002 2003 2004 2005 2006 2007 2008",
+        "4111 1111 1111 1112 12/26",
+        "order 4111111111111111 12",
+        "pi is +3.14159265358979323846",
+    ]
+    expected = {
+        "4111 1111 1111 1111 12/26": "[CARD] 12/26",
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "row 17 3782 822463 10005": "row 17 [CARD]",
+        "+1 (386) 555-3733 170.106.47.218": "[PHONE] [IP]",
+        "+44 20 7946 0958 4111111111111111": "[PHONE] [CARD]",
+        "Call +33 1 23 45 67 89. 12000 did.": "Call [PHONE]. 12000 did.",
+    } | {text: text for text in harmless}
+    masked = column_by_id(mask_personal_data(documents(spark, expected)), "text")
+    assert dict(zip(expected, masked)) == expected
+
+
 def test_job(spark):
+    def listed(spans: list[tuple]) -> str:
+        in_order = sorted(spans, key=lambda span: span[1])
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in in_order)
+
     def summary(text: str) -> tuple:
         spans = plain_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == certain.kind for span in spans) for certain in CERTAIN_KINDS)
-        return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        return *counts, digest, listed(spans + adjoining_cards(text))
 
     result = jobs.personal_data(spark, data_folder("sf0.01"))
     assert by_key(result) == dict(enumerate(map(summary, stored_texts("sf0.01"))))
