@@ -78,6 +78,10 @@ FROM headers LEFT JOIN ({_ALL_VERDICTS}) USING (file_name) GROUP BY ALL
 
 PARSED_PAYMENTS = f"WITH {_LINES} SELECT * EXCLUDE (file_name) FROM payments_lines"
 
+DELIVERED_LABELS = f"""
+WITH {_LINES} SELECT application_number, target FROM ({_loaded("train", latest_only=True)})
+"""
+
 MERGED_PROFILES = f"""
 WITH {_LINES}, {STORED_INPUTS}, {PROFILES},
 delivered AS ({_loaded("client_profile", latest_only=True)})

@@ -2,10 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskloom.operators import splits
 from riskloom.sources.sinks import write_table
 from riskloom.sources.workspace import checkpoint, output_folder, shared_folder, stage, staged
+from riskloom.transforms.basic import ColumnSelector
+from riskloom.transforms.stage import save_stage
 from tests.support import by_key, physical_plan
 
 
@@ -60,6 +63,13 @@ def test_an_output_can_be_computed_from_the_one_it_replaces(spark, tmp_path):
     assert set(by_key(write_table(stored.where("id > 0"), str(tmp_path), "rows"))) == {1, 2}
 
 
+def test_a_rerun_replaces_a_saved_chain(spark, tmp_path):
+    for name in ("a", "b"):
+        save_stage(spark, PipelineModel([ColumnSelector([name])]), str(tmp_path), "chain")
+    frame = spark.range(1).selectExpr("id AS a", "id AS b")
+    assert PipelineModel.load(f"{tmp_path}/chain").transform(frame).columns == ["b"]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
