@@ -21,6 +21,7 @@ from riskloom.operators.columns import feature_columns, text_columns
 
 PROBABILITY = "probability"
 ENSEMBLE_FOLD = 0
+MAX_DECISION_BYTES = 8 * 2**20
 
 
 class Lookup(NamedTuple):
@@ -31,7 +32,7 @@ class Lookup(NamedTuple):
 
 
 class Router:
-    """Sends one batch of rows down trees, deciding each distinct split once."""
+    """Sends one batch of rows down trees, and remembers a bounded number of their decisions."""
 
     def __init__(self, features: Sequence[str], columns: Sequence[pa.Array], n_rows: int):
         self.n_rows = n_rows
@@ -42,6 +43,8 @@ class Router:
     def goes_left(self, split: Node) -> np.ndarray:
         """Whether each row takes the split's left branch."""
         if (rule := split.rule) not in self._decisions:
+            if len(self._decisions) * self.n_rows >= MAX_DECISION_BYTES:
+                self._decisions.clear()
             self._decisions[rule] = self._decide(split)
         return self._decisions[rule]
 
@@ -56,21 +59,21 @@ class Router:
         """The value of the leaf that each row reaches."""
         if isinstance(tree, Lookup):
             return tree.values.take(self.patterns(tree.splits))
-
-        def leaf_below(index: int) -> np.ndarray:
-            node = tree.nodes[index]
-            if node.is_leaf:
-                return np.int16(index)
-            left, right = leaf_below(node.left_node), leaf_below(node.right_node)
-            return right + self.goes_left(node) * (left - right)
-
         values = np.array([node.leaf_value or 0.0 for node in tree.nodes])
-        return values.take(np.broadcast_to(leaf_below(0), self.n_rows))
+        return values.take(np.broadcast_to(self._leaf_below(tree, 0), self.n_rows))
 
     def margins(self, trees: Iterable[Tree | Lookup]) -> np.ndarray:
         """Each row's sum of leaf values, added in tree order so that equal paths tie exactly."""
         return sum(map(self.leaf_values, trees), np.zeros(self.n_rows))
 
+    def _leaf_below(self, tree: Tree, index: int) -> np.ndarray:
+        node = tree.nodes[index]
+        if node.is_leaf:
+            return np.int16(index)
+        left = self._leaf_below(tree, node.left_node)
+        right = self._leaf_below(tree, node.right_node)
+        return right + self.goes_left(node) * (left - right)
+
     def _decide(self, split: Node) -> np.ndarray:
         column = self._columns[split.feature]
         if split.threshold is None:
