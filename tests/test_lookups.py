@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.models import scoring
+from riskloom.models import scoring, shapley
 from riskloom.models.trees import Node, Tree
 from tests import plain_trees
 
@@ -31,3 +31,13 @@ def test_a_symmetric_tree_is_scored_from_one_table(tree, router):
     lookup = scoring.tabulated(tree)
     assert lookup.splits == SPLITS
     assert np.array_equal(router.margins([lookup]), [plain_trees.margin([tree], r) for r in ROWS])
+
+
+def test_a_symmetric_tree_is_explained_without_a_visit_to_its_leaves(tree, router, monkeypatch):
+    table = shapley._tabulated(tree)
+    monkeypatch.delattr(shapley, "_paths")
+    totals = {feature: np.zeros(len(ROWS)) for feature in ("a", "kind")}
+    shapley._add_tree(table, router, totals)
+    for place, row in enumerate(ROWS):
+        found = {feature: values[place] for feature, values in totals.items()}
+        assert found == pytest.approx(plain_trees.shapley({1: [tree]}, row), abs=1e-12)
