@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.models.stopping import early_stop
@@ -83,6 +84,18 @@ def test_series_auc_does_not_depend_on_its_ranges(scored, cases, max_range_rows,
     )
 
 
+@pytest.mark.parametrize("name", ["smooth", "tied", "crowded", "spread", "extreme"])
+def test_tallies_of_single_classes_merge_into_the_exact_count_of_pairs(cases, name):
+    labels, scores = cases
+    batches = zip(np.split(scores[name], 3), np.split(labels, 3))
+    tallies = [tally for batch in batches for tally in auc_series._tallies(*batch)]
+    assert not any(tally["positives"].any() and tally["negatives"].any() for tally in tallies)
+    pieces = pa.table({"tally": [tally.tobytes() for tally in tallies]})
+    (merged,) = auc_series._describe_range((pa.scalar(0), pa.scalar(0)), pieces).to_pylist()
+    auc = merged["wins"] / (merged["positives"] * merged["negatives"])
+    assert auc == pytest.approx(pairwise_auc(labels, scores[name]), abs=1e-12)
+
+
 def test_columns_are_compared_at_nine_significant_digits(spark):
     rows = [
         (1, 0.1 + 0.2, 123456789012.0, -9.9999999996, 1e-10, 1.00000001, None),
