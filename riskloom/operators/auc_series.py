@@ -7,6 +7,7 @@ scores where it computes them and ships a packed tally per series, class and ran
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ SeriesScorer = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.nda
 MAX_RANGE_ROWS = 1_000_000
 MAX_CUTS = 4_000_000
 _POINTS_PER_BATCH = 16
+_SHIPMENT_BYTES = 2**20
 _TALLY = np.dtype([("score", "f8"), ("positives", "u4"), ("negatives", "u4")])
 
 
@@ -66,20 +68,9 @@ def column_auc(frame: DataFrame, label: str, columns: Sequence[str], digits: int
 
 def _ranged_auc(frame: DataFrame, scorer: SeriesScorer, n_ranges: int) -> DataFrame:
     cuts = _range_cuts(frame, scorer, n_ranges) if n_ranges > 1 else {}
-
-    def ship_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = [
-                {"series": series, "position": position, "tally": piece.tobytes()}
-                for series, scores, labels in scorer(batch)
-                for tally in _tallies(scores, labels)
-                for position, piece in _cut(tally, cuts.get(series, ()))
-            ]
-            if pieces:
-                yield pa.RecordBatch.from_pylist(pieces)
-
+    ship = partial(_ship_tallies, scorer, cuts)
     ranges = (
-        frame.mapInArrow(ship_tallies, "series bigint, position bigint, tally binary")
+        frame.mapInArrow(ship, "series bigint, position bigint, tally binary")
         .groupBy("series", "position")
         .applyInArrow(
             _describe_range,
@@ -89,6 +80,25 @@ def _ranged_auc(frame: DataFrame, scorer: SeriesScorer, n_ranges: int) -> DataFr
     return auc_of_ranges(ranges, ["series"])
 
 
+def _ship_tallies(
+    scorer: SeriesScorer, cuts: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Tallies leave as they are made, so a task never holds those of all series at once."""
+    pieces, n_bytes = [], 0
+    for series, scores, labels in chain.from_iterable(map(scorer, batches)):
+        for tally in _tallies(scores, labels):
+            n_bytes += tally.nbytes
+            pieces += (
+                {"series": series, "position": position, "tally": piece.tobytes()}
+                for position, piece in _cut(tally, cuts.get(series, ()))
+            )
+        if n_bytes >= _SHIPMENT_BYTES:
+            yield pa.RecordBatch.from_pylist(pieces)
+            pieces, n_bytes = [], 0
+    if pieces:
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
 def _round_significant(values: np.ndarray, digits: int) -> np.ndarray:
     smallest = 10.0**-digits
     shift = digits - 1 - np.floor(np.log10(np.abs(values).clip(min=smallest)))

@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from riskloom.models.scoring import Router
 from riskloom.models.trees import Node, Tree
+from riskloom.operators import auc_series
 
 
 def stump(threshold):
@@ -39,3 +40,14 @@ def test_thousands_of_distinct_splits_take_bounded_memory():
         tracemalloc.stop()
     assert np.array_equal(margins, values.clip(max=2_000))
     assert peak < 16 * 2**20
+
+
+def test_the_tallies_of_a_learning_curve_leave_a_task_in_small_batches():
+    scores, labels = np.arange(40_000.0), np.arange(40_000) % 2
+
+    def curve(batch):
+        return ((series, scores, labels) for series in range(64))
+
+    sizes = [batch.nbytes for batch in auc_series._ship_tallies(curve, {}, [None])]
+    assert sum(sizes) >= 64 * 40_000 * 16
+    assert max(sizes) < 2 * 2**20
