@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.models import scoring, shapley
+from riskloom.models import permutation, scoring, shapley
 from riskloom.models.trees import Node, Tree
 from tests import plain_trees
 
@@ -41,3 +41,19 @@ def test_a_symmetric_tree_is_explained_without_a_visit_to_its_leaves(tree, route
     for place, row in enumerate(ROWS):
         found = {feature: values[place] for feature, values in totals.items()}
         assert found == pytest.approx(plain_trees.shapley({1: [tree]}, row), abs=1e-12)
+
+
+def test_shuffling_a_feature_decides_only_its_own_splits_again(tree, monkeypatch):
+    decide, decided = scoring.Router._decide, []
+
+    def watched(self, split):
+        decided.append(split)
+        return decide(self, split)
+
+    monkeypatch.setattr(scoring.Router, "_decide", watched)
+    folds, own, donated = [[scoring.tabulated(tree)]], pa.array(ROWS), pa.array(ROWS[::-1])
+    _, *variants = permutation._variant_probabilities(folds, ["a", "kind"], own, donated)
+    assert len(decided) == 2 * len(SPLITS)
+    for feature, found in zip(["a", "kind"], variants, strict=True):
+        rows = [row | {feature: donor[feature]} for row, donor in zip(ROWS, ROWS[::-1])]
+        assert found == pytest.approx([plain_trees.probability({1: [tree]}, row) for row in rows])
