@@ -9,7 +9,7 @@ from riskloom.models.binning import fit_bins
 from riskloom.models.boosting import BoostingSettings, Trial, fit_boosters
 from riskloom.models.classifier import BoostedClassifier, BoostedClassifierModel
 from riskloom.models.passes import TrainingRows
-from riskloom.models.scoring import with_probability
+from riskloom.models.scoring import fold_margins, own_fold_margin, with_probability
 from riskloom.models.selection import FeatureSelector, kept_count, rank_features
 from riskloom.models.validation import metrics_table, validate_on_holdout
 from riskloom.transforms.impute import Imputer
@@ -254,6 +254,15 @@ def test_cross_validation_scores_each_row_with_the_model_that_never_saw_it(frame
     assert_same_rows(loaded.transform(frame), model.transform(frame))
 
 
+def test_a_row_is_scored_by_its_own_fold_alone(frame, fit):
+    ensemble = {1: fit.trees[:1], 2: fit.trees, 3: fit.trees[1:]}
+    dealt = frame.selectExpr("*", "id % 2 + 1 AS fold")
+    own, every = own_fold_margin(dealt, ensemble, "fold"), fold_margins(dealt, [ensemble])
+    scored = dealt.select("fold", own, every).collect()
+    assert len(scored) == 1500
+    assert all(margin == margins[fold - 1] for fold, margin, margins in scored)
+
+
 @pytest.mark.parametrize("method", ["shap", "shap_ordinal", "permutation"])
 def test_selectors_keep_the_planted_signals(frame, method):
     model = FeatureSelector("id", "label", method, count=3, share=0.1, settings=SETTINGS).fit(frame)
