@@ -11,6 +11,7 @@ from riskloom.models.classifier import BoostedClassifier, BoostedClassifierModel
 from riskloom.models.passes import TrainingRows
 from riskloom.models.scoring import fold_margins, own_fold_margin, with_probability
 from riskloom.models.selection import FeatureSelector, kept_count, rank_features
+from riskloom.models.trees import Node
 from riskloom.models.validation import metrics_table, validate_on_holdout
 from riskloom.transforms.impute import Imputer
 from tests import plain_trees
@@ -295,6 +296,17 @@ def test_imputing_selecting_and_training_chain_into_one_saved_model(frame, tmp_p
     assert scored.where("prediction = int(probability > 0.5)").count() == 1500
 
 
+def test_a_tree_is_laid_out_from_plain_lists_without_its_empty_branches():
+    a, b = Node("a", 1.0, None, True), Node("b", None, ("x",), False)
+    assert boosting._nodes([a, b], [0.1, 0.2, 0.3, 0.4], [5.0, 0.0, 2.0, 1.0]) == [
+        a._replace(left_node=1, right_node=4, cover=8),
+        b._replace(left_node=2, right_node=3, cover=3),
+        Node(leaf_value=0.4, cover=1),
+        Node(leaf_value=0.3, cover=2),
+        Node(leaf_value=0.1, cover=5),
+    ]
+
+
 def test_limits_and_ties():
     assert kept_count(20, share=0.2) == 7
     assert kept_count(20, share=0.2, at_least=0) == 4
