@@ -35,6 +35,17 @@ def test_a_split_of_a_staged_table_reads_only_key_and_label(spark, monkeypatch):
     assert "ReadSchema: struct<id:bigint,label:bigint>" in plans[0]
 
 
+@pytest.mark.parametrize("n_rows", [0, 50])
+def test_a_wide_table_is_staged_as_orc_with_every_value(spark, n_rows):
+    odd = "array(NULL, double('nan'), double('-inf'), 1e-320D, 0.1D)[id % 5] AS `^A%20b`"
+    texts = "array(NULL, '', 'Größe ')[id % 3] AS text"
+    wide = spark.range(n_rows).selectExpr("id", odd, texts, *(f"id / 7 x{n}" for n in range(100)))
+    stored = stage(wide)
+    assert all(name.endswith(".orc") for name in stored.inputFiles())
+    assert stored.dtypes == wide.dtypes
+    assert repr(sorted(stored.collect())) == repr(wide.collect())
+
+
 def test_a_table_staged_for_a_block_is_gone_after_it(spark):
     with staged(spark.range(3)) as rows:
         folder = Path.from_uri(rows.inputFiles()[0]).parent
