@@ -61,6 +61,15 @@ def _follow(
         F.expr(f"{array(f'count({stat.input})' for stat in medians)} AS _sizes"),
         F.expr(f"{array(sketches)} AS _points"),
     )
+    middles = {s.name: f"_points[{n}][0] / 2 + _points[{n}][1] / 2" for n, s in enumerate(medians)}
+    names = quoted(stat.name for stat in stats)
+    # Totals share a table with the arriving rows, which would each carry an empty column per total.
+    packed = with_columns(totals, middles).selectExpr(
+        KEY,
+        "_rows",
+        f"struct({', '.join(names)}) AS _stats",
+        *(f"IF(_rows > {MAX_LIGHT_ROWS}, {own}, NULL) AS {own}" for own in ("_sizes", "_points")),
+    )
     values = rows.selectExpr(KEY, f"{array(stat.input for stat in medians)} AS _values")
     ledger, counts, features = (
         BatchTable(stream.sparkSession, f"{output_dir}/{name}")
@@ -70,26 +79,25 @@ def _follow(
     def handle(output: DataFrame, batch: int) -> None:
         # Storing the output also advances the state, which even a replayed batch must do.
         stored = checkpoint(output)
-        changed = stored.where("_rows IS NOT NULL")
+        current = stored.where("_rows IS NOT NULL").select(KEY, "_stats.*")
         arrived = stored.where("_rows IS NULL").select(KEY, "_values")
         ledger.write(batch, arrived.sortWithinPartitions(KEY))
-        found = {
-            s.name: f"_points[{n}][0] / 2 + _points[{n}][1] / 2" for n, s in enumerate(medians)
-        }
-        if (heavy := changed.where(f"_rows > {MAX_LIGHT_ROWS}")).count():
+        heavy = stored.where(f"_rows > {MAX_LIGHT_ROWS}").drop("_stats", "_values")
+        if (heavy := checkpoint(heavy.hint("rebalance"))).count():
             counts.write(batch, _new_counts(heavy, ledger, batch))
             counts.compact_if_due([KEY, "slot", "value"], summed="count")
-            changed = changed.join(_exact_medians(heavy, counts.rows()), KEY, "left")
+            exact = checkpoint(_exact_medians(heavy, counts.rows()))
+            joined = current.join(broadcast_if_small(exact, measured_bytes(exact)), KEY, "left")
             found = {
-                name: f"coalesce(try_element_at(_exact, {slot}), {middle})"
-                for slot, (name, middle) in enumerate(found.items())
+                name: f"coalesce(try_element_at(_exact, {slot}), {quote(name)})"
+                for slot, name in enumerate(middles)
             }
-        current = with_columns(changed, found).select(KEY, *quoted(s.name for s in stats))
+            current = with_columns(joined, found).drop("_exact")
         features.write(batch, current)
         features.compact_if_due([KEY], upserts=True)
         ledger.compact_if_due([KEY])
 
-    both = totals.unionByName(values, allowMissingColumns=True)
+    both = packed.unionByName(values, allowMissingColumns=True)
     return start_batches(both, handle, output_dir, interval, "update")
 
 
