@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -46,6 +47,16 @@ def test_a_wide_table_is_staged_as_orc_with_every_value(spark, n_rows):
     assert repr(sorted(stored.collect())) == repr(wide.collect())
 
 
+def test_a_wide_output_has_dictionaries_for_its_texts_only(spark, tmp_path):
+    numbers = (f"id % 3 / 7 AS x{n}" for n in range(100))
+    wide = spark.range(500, numPartitions=1).selectExpr("id", "string(id % 2) AS `^Text`", *numbers)
+    stored = write_table(wide, str(tmp_path), "wide")
+    (group,) = pq.read_metadata(Path.from_uri(stored.inputFiles()[0])).to_dict()["row_groups"]
+    coded = [c["path_in_schema"] for c in group["columns"] if "DICTIONARY" in str(c["encodings"])]
+    assert coded == ["^Text"]
+    assert by_key(stored) == by_key(wide)
+
+
 def test_a_table_staged_for_a_block_is_gone_after_it(spark):
     with staged(spark.range(3)) as rows:
         folder = Path.from_uri(rows.inputFiles()[0]).parent
