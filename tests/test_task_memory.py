@@ -10,6 +10,7 @@ import pyarrow as pa
 from riskloom.models.scoring import Router
 from riskloom.models.trees import Node, Tree
 from riskloom.operators import auc_series
+from riskloom.transforms import pca
 
 
 def stump(threshold):
@@ -51,3 +52,16 @@ def test_the_tallies_of_a_learning_curve_leave_a_task_in_small_batches():
     sizes = [batch.nbytes for batch in auc_series._ship_tallies(curve, {}, [None])]
     assert sum(sizes) >= 64 * 40_000 * 16
     assert max(sizes) < 2 * 2**20
+
+
+def test_a_batch_is_projected_without_a_copy_of_it():
+    values = np.arange(10_000.0)
+    columns = [pa.array(values, mask=values < 5)] * 200
+    tracemalloc.start()
+    try:
+        scores = pca._projected(columns, 5.0, np.ones(200), np.tile([1.0, -0.5], (200, 1)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(scores, np.outer([200, -100], values.clip(min=5) - 1))
+    assert peak < 20 * values.nbytes
