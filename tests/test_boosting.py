@@ -149,6 +149,29 @@ def test_margins_carried_through_checkpoints_give_the_same_model(frame, fit, mon
     assert max(reapplied) == 4
 
 
+def test_a_pass_applies_only_the_trees_that_the_cached_margins_lack(frame, fit, monkeypatch):
+    cached_tiles, lacking = TrainingRows._cached_tiles, []
+
+    def watched(self, forests):
+        assert len(self._tiles) <= 1
+        tiles = cached_tiles(self, forests)
+        lacking.append(len(forests[0]) - self._trees_in_tiles[0])
+        return tiles
+
+    monkeypatch.setattr(TrainingRows, "_cached_tiles", watched)
+    monkeypatch.setattr(passes, "TREES_PER_REFRESH", 3)
+    assert fit_boosters(frame, "label", "id % 3", [TRIAL], SETTINGS, True) == [fit]
+    assert max(lacking) == 2
+
+
+def test_the_rows_of_one_batch_are_dealt_evenly_to_the_shards(spark):
+    table = spark.range(0, 10_000, 1, 1).selectExpr("id", "id % 2 AS label")
+    packed = binning.pack_bins(table, ["id"], [binning.Bins("id", [5.0], None)], "label", "0")
+    shards = packed.repartition(4).selectExpr("spark_partition_id() shard", "length(matrix) / 3 n")
+    sizes = [size for _, size in shards.groupBy("shard").sum("n").collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 3_500
+
+
 def test_staggered_growth_fits_nearly_as_well_as_plain_boosting(frame, rows):
     def log_loss(lookahead: int) -> float:
         settings = BoostingSettings(max_trees=20, learning_rate=0.1, depth=3, lookahead=lookahead)
